@@ -12,10 +12,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.config import DEFAULT
+from fundflow.operators.reshape import union_all
+from fundflow.plans import audits as au
 from fundflow.plans import change_orders as co
 from fundflow.plans import lines as ln
 from fundflow.plans import targets as tg
 from fundflow.plans.outputs import Reconciliation
+from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, TARGET_SHEET, feed_type_report
 from fundflow.sources.tables import Feeds
 
 
@@ -138,3 +141,121 @@ def funding_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def variance_report(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).variance_report
+
+
+# -- audits -------------------------------------------------------------------
+def letting_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.letting_adjustments(r.adjusted, r.actuals, DEFAULT)
+
+
+def vanished_let_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return au.vanished_let_amounts(_run(spark, folder).adjusted_traced)
+
+
+def unmatched_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.unmatched_actuals(r.feeds.lettings, r.feeds.cost_overruns, r.eligible, r.actuals,
+                                DEFAULT)
+
+
+def collapsed_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.collapsed_duplicate_lines(r.adjusted, r.classified)
+
+
+def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.rule_coverage(r.classified_traced, r.feeds.category_rules)
+
+
+def rule_ties(spark: SparkSession, folder: str) -> DataFrame:
+    return au.rule_ties(_run(spark, folder).classified_traced)
+
+
+def funding_by_scope(spark: SparkSession, folder: str) -> DataFrame:
+    return au.funding_by_scope(_run(spark, folder).enriched)
+
+
+def target_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return au.target_gaps(_run(spark, folder).programmed_vs_target)
+
+
+def over_programmed(spark: SparkSession, folder: str) -> DataFrame:
+    return au.over_programmed(_run(spark, folder).balanced)
+
+
+def pool_conservation(spark: SparkSession, folder: str) -> DataFrame:
+    return au.pool_conservation(_run(spark, folder).balanced_traced, DEFAULT)
+
+
+def fold_carryover(spark: SparkSession, folder: str) -> DataFrame:
+    return au.fold_carryover(_run(spark, folder).programmed_vs_target, DEFAULT)
+
+
+def unmatched_change_order_districts(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.unmatched_change_order_districts(r.change_orders_by_label, r.balanced, DEFAULT)
+
+
+def summary_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return au.summary_key_duplicates(_run(spark, folder).totals_with_change_orders)
+
+
+def detail_summary_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.detail_summary_consistency(r.labelled, r.totals_with_change_orders)
+
+
+def rejected_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.rejected_by_reason(r.rejected.where(r.rejected["category"] != DEFAULT.dropped_category))
+
+
+def top_projects_per_label(spark: SparkSession, folder: str) -> DataFrame:
+    return au.top_projects_per_label(_run(spark, folder).labelled)
+
+
+def programmed_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    return au.programmed_by_district(_run(spark, folder).labelled)
+
+
+def delivery_method_share(spark: SparkSession, folder: str) -> DataFrame:
+    return au.delivery_method_share(_run(spark, folder).labelled, DEFAULT)
+
+
+def approx_distinct_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return au.approx_distinct_projects(_run(spark, folder).labelled)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return au.approx_amount_quantiles(_run(spark, folder).labelled)
+
+
+def impute_missing_mpo(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.impute_missing_mpo(r.enriched, r.feeds.mpo_lookup)
+
+
+def unknown_mpo_names(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.unknown_mpo_names(r.eligible, r.feeds.mpo_lookup)
+
+
+def check_reference_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds.from_folder(spark, folder)
+    return au.check_reference_constraints(f.mpo_lookup, f.category_rules)
+
+
+def supersede_rules(spark: SparkSession, folder: str, category: str = "12",
+                    at: _dt.datetime = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc),
+                    new_scope: str = "Statewide") -> DataFrame:
+    return au.supersede_rules(Feeds.from_folder(spark, folder).category_rules, category, at,
+                              new_scope)
+
+
+def check_feed_types(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds.from_folder(spark, folder)
+    return union_all(feed_type_report(f.target_sheet, TARGET_SHEET),
+                     feed_type_report(f.cost_overruns, COST_OVERRUNS),
+                     feed_type_report(f.lettings, LETTINGS))

@@ -137,9 +137,13 @@ class Reconciliation:
     def programmed_vs_target(self) -> DataFrame:
         return tg.programmed_vs_target(self.programmed, self.normal)
 
+    @cached_property
+    def balanced_traced(self) -> DataFrame:
+        return tg.balanced_totals_traced(self.programmed_vs_target, self.exceptions, self.cfg)
+
     @cached_property
     def balanced(self) -> DataFrame:
-        return tg.balanced_totals(self.programmed_vs_target, self.exceptions, self.cfg)
+        return self.balanced_traced.select(*tg.BALANCED_COLUMNS)
 
     # -- change orders --
     @cached_property

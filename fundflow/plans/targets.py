@@ -137,14 +137,10 @@ def _pool(cfg: Programme) -> Column:
     return cond
 
 
-def balanced_totals(pvt: DataFrame, exceptions: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
-    """Append exception targets and allocate the statewide pools.
-
-    Members of a pooled category (labels not starting with the statewide
-    prefix) get their programmed amount as target; the yearly total of those
-    targets is taken off each pool row of the category.  Computed with a
-    window over (category, year) instead of a self-join.
-    """
+def balanced_totals_traced(pvt: DataFrame, exceptions: DataFrame,
+                           cfg: Programme = DEFAULT) -> DataFrame:
+    """``balanced_totals`` plus ``_member``, ``_pool`` and ``_target_before``
+    (the target before pool allocation)."""
     ex = exceptions.select("category", "district_mpo_division", "fy",
                            F.lit(0.0).alias("total_authorized_amount"), "total_targets",
                            "carryovers")
@@ -152,18 +148,31 @@ def balanced_totals(pvt: DataFrame, exceptions: DataFrame, cfg: Programme = DEFA
     cat, label = F.col("category"), F.col("district_mpo_division")
     member = (cat.isin([c for c, _, _ in cfg.pools])
               & ~label.ilike(cfg.member_exclusion_prefix + "%"))
-    member = F.coalesce(member, F.lit(False))
-    target = F.when(member, F.col("total_authorized_amount")).otherwise(F.col("total_targets"))
-    rows = rows.withColumn("total_targets", target).withColumn("_member", member)
+    rows = rows.select("*", F.coalesce(member, F.lit(False)).alias("_member"),
+                       F.coalesce(_pool(cfg), F.lit(False)).alias("_pool"),
+                       F.col("total_targets").alias("_target_before"))
+    rows = rows.withColumn("total_targets", F.when(F.col("_member"), F.col(
+        "total_authorized_amount")).otherwise(F.col("total_targets")))
     w = Window.partitionBy("category", "fy")
     members_total = F.sum(F.when(F.col("_member"), to_money("total_targets"))).over(w)
     members_count = F.count(F.when(F.col("_member"), 1)).over(w)
-    adjusted = F.when(F.coalesce(_pool(cfg), F.lit(False)) & F.col("fy").isNotNull()
-                      & (members_count > 0),
+    adjusted = F.when(F.col("_pool") & F.col("fy").isNotNull() & (members_count > 0),
                       F.col("total_targets") - members_total.cast("double")
                       ).otherwise(F.col("total_targets"))
     out = rows.withColumn("total_targets", adjusted)
     return out.select(
         "category", "district_mpo_division", "fy", "total_authorized_amount", "total_targets",
         "carryovers",
-        (F.col("total_targets") + F.col("carryovers")).alias("targets_carryovers_combined"))
+        (F.col("total_targets") + F.col("carryovers")).alias("targets_carryovers_combined"),
+        "_member", "_pool", "_target_before")
+
+
+def balanced_totals(pvt: DataFrame, exceptions: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
+    """Append exception targets and allocate the statewide pools.
+
+    Members of a pooled category (labels not starting with the statewide
+    prefix) get their programmed amount as target; the yearly total of those
+    targets is taken off each pool row of the category.  Computed with a
+    window over (category, year) instead of a self-join.
+    """
+    return balanced_totals_traced(pvt, exceptions, cfg).select(*BALANCED_COLUMNS)
