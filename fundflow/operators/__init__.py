@@ -9,7 +9,7 @@ from fundflow.operators.filters import (
     keep_matching,
     quarantine,
 )
-from fundflow.operators.joins import lookup, reconcile, small_side
+from fundflow.operators.joins import lookup, reconcile
 from fundflow.operators.ranking import best_per_key, top_n_per_group
 from fundflow.operators.reshape import union_all, unpivot_periods
 from fundflow.operators.rules import first_match
@@ -25,7 +25,6 @@ __all__ = [
     "lookup",
     "quarantine",
     "reconcile",
-    "small_side",
     "top_n_per_group",
     "union_all",
     "unpivot_periods",

@@ -1,32 +1,20 @@
-"""Joins: size-checked lookups and full reconciliation of two keyed relations."""
+"""Joins: lookups and full reconciliation of two keyed relations.
+
+Lookups are left to the planner: a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and adaptive execution
+re-checks the real size at run time (converting a planned shuffle join when a
+derived lookup turns out small, and splitting skewed partitions otherwise).
+An explicit ``broadcast`` hint is only used for relations whose size is bounded
+by construction, such as the one-row result of a global aggregate.
+"""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-# Largest lookup (in rows) that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a reference relation for broadcast after checking its size.
-
-    Only for relations read from small reference tables, where counting is a
-    cheap scan.  Beyond ``max_rows`` the relation is returned unmarked and the
-    planner (with adaptive execution) chooses a shuffle join instead.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.warning("lookup of %d rows exceeds the broadcast limit; using a shuffle join", n)
-    return df
-
 
 def lookup(df: DataFrame, dim: DataFrame, on: Column, how: str = "left") -> DataFrame:
     """Join a fact relation to an already prepared (and possibly broadcast) lookup."""

@@ -14,10 +14,15 @@ from pyspark.sql import types as T
 
 from fundflow.config import DEFAULT, Programme
 from fundflow.functions.numbers import exact_sum, to_money
-from fundflow.operators.joins import small_side
 from fundflow.operators.ranking import top_n_per_group
 from fundflow.operators.reshape import union_all
-from fundflow.plans.lines import ACTUAL_KEY, LINE_KEY, active_rules, awarded_lettings
+from fundflow.plans.lines import (
+    ACTUAL_KEY,
+    LINE_KEY,
+    OVERRUN_KEY_COLUMNS,
+    active_rules,
+    awarded_lettings,
+)
 from fundflow.sources.feeds import COST_OVERRUNS, typed_view
 
 
@@ -63,7 +68,7 @@ def unmatched_actuals(lettings: DataFrame, cost_overruns: DataFrame, eligible: D
     let = awarded_lettings(lettings, cfg).select(
         "csj", F.col("funding_line_no").cast("string").alias("funding_line_number"),
         "category", "work_program")
-    ovr = typed_view(cost_overruns, COST_OVERRUNS).select(
+    ovr = typed_view(cost_overruns, COST_OVERRUNS, OVERRUN_KEY_COLUMNS).select(
         F.col("control_section_job_csj").alias("csj"),
         F.col("funding_line_number").cast("string").alias("funding_line_number"),
         F.col("funding_category").alias("category"),
@@ -266,8 +271,8 @@ def approx_amount_quantiles(detail: DataFrame, accuracy: int = 10000) -> DataFra
 # -- organisations ------------------------------------------------------------
 def impute_missing_mpo(enriched: DataFrame, mpo_lookup: DataFrame) -> DataFrame:
     """Propose an organisation for MPO-scoped lines without one, when their district has one."""
-    cands = small_side(mpo_lookup.groupBy(F.lower(F.trim("district")).alias("_d_key")).agg(
-        F.countDistinct("mpo_description").alias("_n"), F.min("mpo_description").alias("_desc")))
+    cands = mpo_lookup.groupBy(F.lower(F.trim("district")).alias("_d_key")).agg(
+        F.countDistinct("mpo_description").alias("_n"), F.min("mpo_description").alias("_desc"))
     lines = enriched.where((F.col("org_scope") == "MPO") & F.col("mpo_description").isNull())
     j = lines.join(cands, F.lower(F.trim(lines["district_division"])) == cands["_d_key"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("int")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fundflow.config import DEFAULT, Programme
 from fundflow.functions.numbers import exact_sum, is_plain_decimal, parse_decimal
 from fundflow.functions.text import full_match, ilike_any, initial_capital
-from fundflow.operators.joins import small_side
 from fundflow.operators.reshape import union_all
 from fundflow.operators.rules import first_match
 from fundflow.sources.store import ntz_literal
@@ -156,18 +155,25 @@ def snapshot(long: DataFrame, files: DataFrame, cfg: Programme = DEFAULT, rank:
 
 # -- mapping to categories and labels ----------------------------------------
 def _rolled_up(co: DataFrame, cfg: Programme) -> DataFrame:
+    """Renamed metrics with the families summed per district, in one aggregation.
+
+    Other metrics keep their own values (their repeats collapse, which the
+    final de-duplication of the labelled change orders does anyway).
+    """
     name = F.col("metric_name")
     renamed = first_match([(name.ilike(r.pattern), F.lit(r.value)) for r in cfg.metric_renames],
                           name)
     co = co.select("district", renamed.alias("metric_name"), "metric_value")
     family = first_match([(F.col("metric_name").ilike(r.pattern), F.lit(r.value))
                           for r in cfg.metric_families])
-    co = co.withColumn("_family", family)
-    families = (co.where(F.col("_family").isNotNull())
-                .groupBy("district", F.col("_family").alias("metric_name"))
-                .agg(exact_sum("metric_value").alias("metric_value")))
-    singles = co.where(F.col("_family").isNull()).select("district", "metric_name", "metric_value")
-    return union_all(singles, families)
+    co = co.select("district", F.coalesce(family, F.col("metric_name")).alias("metric_name"),
+                   family.isNotNull().alias("_family"),
+                   F.when(family.isNull(), F.col("metric_value")).alias("_single_value"),
+                   "metric_value")
+    g = co.groupBy("district", "metric_name", "_family", "_single_value").agg(
+        exact_sum("metric_value").alias("_sum"))
+    value = F.when(F.col("_family"), F.col("_sum")).otherwise(F.col("_single_value"))
+    return g.select("district", "metric_name", value.alias("metric_value"))
 
 
 def _category(cfg: Programme) -> Column:
@@ -190,9 +196,9 @@ def resolved_districts(districts: DataFrame, eligible: DataFrame, mpo_lookup: Da
                              F.col("district_division").alias("_pd_district")).distinct()
              .select("_pd_abbr", F.lower(F.trim("_pd_district")).alias("_pd_key")))
     d = districts.join(pairs, F.lower(F.trim(districts["district"])) == pairs["_pd_key"], "left")
-    mpo = small_side(mpo_lookup.select(F.col("change_orders_mpo").alias("_alias"),
-                                       F.col("district_abbr").alias("_mpo_abbr"),
-                                       F.col("mpo_short").alias("_mpo_short")))
+    mpo = mpo_lookup.select(F.col("change_orders_mpo").alias("_alias"),
+                            F.col("district_abbr").alias("_mpo_abbr"),
+                            F.col("mpo_short").alias("_mpo_short"))
     d = d.join(mpo, d["district"] == mpo["_alias"], "left")
     district = F.col("district")
     abbr = F.coalesce(F.col("_pd_abbr"), F.col("_mpo_abbr"))
@@ -242,34 +248,43 @@ def totals_with_change_orders(balanced: DataFrame, co_labelled: DataFrame,
                               cfg: Programme = DEFAULT) -> DataFrame:
     """Attach base-year change orders to the balanced totals (label case ignored).
 
-    Other years get 0.  Base-year rows are fully joined with the change orders
-    and grouped by every other column, summing the change orders.  The dropped
-    category (and NULL category) leaves both parts.
+    Base-year rows are fully joined with the change orders and grouped by
+    every other column, summing the change orders; there, missing measures
+    count 0.  Rows of other years keep their values (NULLs and duplicates
+    included) with 0 change orders; rows without a year are dropped, as is
+    the dropped category (and a NULL category).
+
+    One pass over the totals: the year test is part of the join condition,
+    and the grouping counts each group's rows, so rows of other years (which
+    are never merged) are restored exactly by repeating them.
     """
-    year = F.col("fy")
-    others = (balanced.where((year != cfg.base_year) & (F.col("category") != cfg.dropped_category))
-              .withColumn("change_orders_amount", F.lit(0.0)))
-    base = balanced.where(year == cfg.base_year)
     c = co_labelled.select(F.col("category").alias("_c_category"),
                            F.col("district_mpo_division").alias("_c_label"),
                            F.col("change_orders_amount").alias("_c_amount"))
-    j = base.join(c, (base["category"] == c["_c_category"])
-                  & (F.lower(base["district_mpo_division"]) == F.lower(c["_c_label"])), "full")
-    zero = F.lit(0.0)
+    b = balanced
+    j = b.join(c, (b["category"] == c["_c_category"])
+               & (F.lower(b["district_mpo_division"]) == F.lower(c["_c_label"]))
+               & (b["fy"] == cfg.base_year), "full")
+    # The programmed amount is never NULL on the totals side: it marks presence.
+    present = F.col("total_authorized_amount").isNotNull()
+    base = ~present | (F.col("fy") == cfg.base_year)
+    measures = ["total_authorized_amount", "total_targets", "carryovers",
+                "targets_carryovers_combined"]
     rows = j.select(
         F.coalesce("category", "_c_category").alias("category"),
         F.coalesce("district_mpo_division", "_c_label").alias("district_mpo_division"),
-        F.coalesce(year, F.lit(cfg.base_year)).alias("fy"),
-        F.coalesce("total_authorized_amount", zero).alias("total_authorized_amount"),
-        F.coalesce("total_targets", zero).alias("total_targets"),
-        F.coalesce("carryovers", zero).alias("carryovers"),
-        F.coalesce("targets_carryovers_combined", zero).alias("targets_carryovers_combined"),
-        F.coalesce("_c_amount", zero).alias("_c_amount"))
-    grouped = (rows.groupBy("category", "district_mpo_division", "fy", "total_authorized_amount",
-                            "total_targets", "carryovers", "targets_carryovers_combined")
-               .agg(exact_sum("_c_amount").alias("change_orders_amount"))
-               .where(F.col("category") != cfg.dropped_category))
-    return union_all(others, grouped)
+        F.when(present, F.col("fy")).otherwise(F.lit(cfg.base_year)).alias("fy"),
+        *[F.when(base, F.coalesce(F.col(m), F.lit(0.0))).otherwise(F.col(m)).alias(m)
+          for m in measures],
+        F.coalesce("_c_amount", F.lit(0.0)).alias("_c_amount"),
+        base.alias("_base"))
+    rows = rows.where(F.col("fy").isNotNull() & (F.col("category") != cfg.dropped_category))
+    keys = ["category", "district_mpo_division", "fy"] + measures
+    grouped = rows.groupBy(*keys, "_base").agg(
+        exact_sum("_c_amount").alias("change_orders_amount"), F.count(F.lit(1)).alias("_n"))
+    copies = F.when(F.col("_base"), F.lit(1)).otherwise(F.col("_n")).cast("int")
+    return grouped.select(*keys, "change_orders_amount",
+                          F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
 
 
 def change_order_snapshot_diff(long: DataFrame, files: DataFrame,

@@ -8,8 +8,6 @@ small reference tables joined by broadcast.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +21,10 @@ from fundflow.operators.filters import (
     keep_matching,
     quarantine,
 )
-from fundflow.operators.joins import small_side
 from fundflow.operators.ranking import best_per_key
 from fundflow.operators.rules import first_match
 from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, typed_view
 
-log = logging.getLogger(__name__)
-
 # The 26 project-line columns, in the order of the upstream extract.
 PROJECT_COLUMNS = [
     "district_division_abbr", "district_division", "mpo_description", "funding_category",
@@ -44,6 +39,8 @@ ADJUSTED_COLUMNS = PROJECT_COLUMNS + ["orig_authorized_amount"]
 CLASSIFIED_COLUMNS = ADJUSTED_COLUMNS + ["category", "org_scope"]
 LINE_KEY = ["csj", "funding_category", "work_program_code", "pid_code", "funding_line_number"]
 ACTUAL_KEY = ["csj", "funding_line_number", "category", "work_program"]
+OVERRUN_KEY_COLUMNS = ["control_section_job_csj", "funding_line_number", "funding_category",
+                       "work_program_code"]
 ENRICHED_COLUMNS = [
     "parent_category", "category", "district_division_abbr", "district_division",
     "mpo_description", "mpo_short", "authorized_amount", "project_id", "csj", "ccsj",
@@ -97,7 +94,8 @@ def eligible_lines(extracted: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
 # -- awarded amounts ----------------------------------------------------------
 def awarded_lettings(lettings: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
     """Typed lettings with an actual let date, in the base year, not right of way."""
-    let = typed_view(lettings, LETTINGS)
+    let = typed_view(lettings, LETTINGS, ["csj", "funding_line_no", "category", "work_program",
+                                          "funding_amount", "actual_let_date", "let_year"])
     return let.where(F.col("actual_let_date").isNotNull()
                      & (F.col("let_year") == cfg.base_year)
                      & (F.col("category") != cfg.right_of_way_category))
@@ -113,7 +111,8 @@ def actual_amounts(lettings: DataFrame, cost_overruns: DataFrame,
     let = awarded_lettings(lettings, cfg).select(
         "csj", F.col("funding_line_no").cast("string").alias("funding_line_number"),
         "category", "work_program", "funding_amount")
-    ovr = typed_view(cost_overruns, COST_OVERRUNS).select(
+    ovr = typed_view(cost_overruns, COST_OVERRUNS, OVERRUN_KEY_COLUMNS + [
+        "force_account_waterfall", "incentive_disincentive_waterfall"]).select(
         F.col("control_section_job_csj").alias("csj"),
         F.col("funding_line_number").cast("string").alias("funding_line_number"),
         F.col("funding_category").alias("category"),
@@ -130,16 +129,16 @@ def actual_amounts(lettings: DataFrame, cost_overruns: DataFrame,
 def adjusted_lines_traced(eligible: DataFrame, actuals: DataFrame,
                           cfg: Programme = DEFAULT) -> DataFrame:
     """``adjusted_lines`` plus ``_let`` (line of a let project), ``_matched`` (an
-    actual matched the line) and ``_new_total`` (that actual's total)."""
-    lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
-    year = F.col("estimated_fiscal_year")
-    base = lines.where(year == cfg.base_year)
-    other = lines.where(year != cfg.base_year)
+    actual matched the line) and ``_new_total`` (that actual's total).
 
-    # Every line of a project with any actual is let.  The existence test joins
-    # distinct project keys, so lines are never multiplied by it.
+    One scan of the lines: the year test is part of both join conditions, so
+    lines of other years pass through unmatched.  The project-level existence
+    test joins distinct project keys, so it never multiplies lines.
+    """
+    lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
+    in_base = lines["estimated_fiscal_year"] == cfg.base_year
     let_projects = actuals.select(F.col("csj").alias("_let_csj")).distinct()
-    flagged = base.join(let_projects, base["csj"] == let_projects["_let_csj"], "left")
+    flagged = lines.join(let_projects, in_base & (lines["csj"] == let_projects["_let_csj"]), "left")
     acts = actuals.select(
         F.col("csj").alias("_a_csj"), F.col("funding_line_number").alias("_a_line"),
         F.col("category").alias("_a_cat"), F.col("work_program").alias("_a_wp"),
@@ -147,18 +146,15 @@ def adjusted_lines_traced(eligible: DataFrame, actuals: DataFrame,
     cond = ((flagged["csj"] == acts["_a_csj"])
             & (flagged["funding_line_number"] == acts["_a_line"])
             & (flagged["funding_category"] == acts["_a_cat"])
-            & (flagged["work_program_code"] == acts["_a_wp"]))
+            & (flagged["work_program_code"] == acts["_a_wp"])
+            & (flagged["estimated_fiscal_year"] == cfg.base_year))
     matched = flagged.join(acts, cond, "left")
     let = matched["_let_csj"].isNotNull()
     amount = F.when(let, F.coalesce(F.col("_new_total"), F.lit(0.0))).otherwise(
         F.col("authorized_amount"))
-    base_out = matched.select(
+    return matched.select(
         *[amount.alias(c) if c == "authorized_amount" else F.col(c) for c in ADJUSTED_COLUMNS],
         let.alias("_let"), F.col("_a_csj").isNotNull().alias("_matched"), "_new_total")
-    other_out = other.select(*ADJUSTED_COLUMNS, F.lit(False).alias("_let"),
-                             F.lit(False).alias("_matched"),
-                             F.lit(None).cast("double").alias("_new_total"))
-    return base_out.unionByName(other_out)
 
 
 def adjusted_lines(eligible: DataFrame, actuals: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
@@ -209,7 +205,7 @@ def classified_lines_traced(adjusted: DataFrame, category_rules: DataFrame) -> D
     lines = best_per_key(adjusted, LINE_KEY, order)
 
     rules = active_rules(category_rules)
-    r = small_side(rules.select(
+    r = rules.select(
         F.col("rule_position").alias("_rule_position"),
         F.col("category_parent").alias("_parent"),
         F.col("work_program_exact").alias("_wp_exact"),
@@ -218,7 +214,10 @@ def classified_lines_traced(adjusted: DataFrame, category_rules: DataFrame) -> D
         F.col("pid_regex").alias("_pid_regex"),
         F.col("new_category").alias("_new_category"),
         F.col("org_scope").alias("_org_scope"),
-        rule_rank(rules).alias("_rank")))
+        rule_rank(rules).alias("_rank"))
+    # The rules are a small reference table: the planner broadcasts them (their
+    # scan is far below the broadcast threshold), so the equality on category,
+    # which has few values, never becomes a skewed shuffle key.
     cand = lines.join(r, _rule_applies(lines, r), "left")
 
     w_rank = Window.partitionBy(*LINE_KEY, "_rank")
@@ -238,31 +237,33 @@ def classified_lines(adjusted: DataFrame, category_rules: DataFrame) -> DataFram
 
 
 # -- organisations, quarantine and labels -------------------------------------
-def repaired_description(mpo_lookup: DataFrame, cfg: Programme = DEFAULT) -> str | None:
-    """The one lookup description matching the repair pattern, if exactly one does."""
-    found = [r[0] for r in mpo_lookup.where(F.col("mpo_description").ilike(cfg.mpo_repair_pattern))
-             .select("mpo_description").distinct().limit(2).collect()]
-    if len(found) != 1:
-        log.warning("repair pattern %r matches %d lookup descriptions; no repair",
-                    cfg.mpo_repair_pattern, len(found))
-        return None
-    return found[0]
+def repair_target(mpo_lookup: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
+    """One row: whether any lookup description matches the repair pattern, and the
+    replacement when exactly one does.  A global aggregate, so always one row."""
+    found = (mpo_lookup.where(F.col("mpo_description").ilike(cfg.mpo_repair_pattern))
+             .agg(F.countDistinct("mpo_description").alias("_n"),
+                  F.min("mpo_description").alias("_min")))
+    return found.select((F.col("_n") > 0).alias("_repair_key"),
+                        F.when(F.col("_n") == 1, F.col("_min")).alias("_repaired"))
 
 
 def enriched_lines(classified: DataFrame, mpo_lookup: DataFrame,
                    cfg: Programme = DEFAULT) -> DataFrame:
     """Attach the organisation short name; the old category becomes ``parent_category``.
 
-    Descriptions match the lookup trimmed and lower-cased (inner spaces count),
-    against its distinct (description, short name) pairs.
+    A description matching the repair pattern is replaced by the one lookup
+    description matching it.  Descriptions then match the lookup trimmed and
+    lower-cased (inner spaces count), against its distinct (description,
+    short name) pairs.
     """
-    target = repaired_description(mpo_lookup, cfg)
     desc = F.col("mpo_description")
-    if target is not None:
-        desc = F.when(desc.ilike(cfg.mpo_repair_pattern), F.lit(target)).otherwise(desc)
-    lines = classified.withColumn("mpo_description", desc)
-    pairs = small_side(mpo_lookup.select(
-        F.lower(F.trim("mpo_description")).alias("_mpo_key"), "mpo_short").distinct())
+    flagged = classified.withColumn("_repair_key", F.when(desc.ilike(cfg.mpo_repair_pattern),
+                                                          F.lit(True)))
+    target = F.broadcast(repair_target(mpo_lookup, cfg))
+    lines = (flagged.join(target, "_repair_key", "left")
+             .withColumn("mpo_description", F.coalesce(F.col("_repaired"), desc)))
+    pairs = mpo_lookup.select(
+        F.lower(F.trim("mpo_description")).alias("_mpo_key"), "mpo_short").distinct()
     joined = lines.join(pairs, F.lower(F.trim(lines["mpo_description"])) == pairs["_mpo_key"],
                         "left")
     return joined.select(*[F.col("funding_category").alias("parent_category")
@@ -348,7 +349,7 @@ def labelled_lines(enriched: DataFrame, mpo_lookup: DataFrame,
     """Accepted lines with reporting label and delivery method (DB or DBB)."""
     good, _ = quarantine(enriched, _unplaced(enriched))
     labelled = good.withColumn("_label", line_label(cfg))
-    merge = small_side(merged_labels(mpo_lookup))
+    merge = merged_labels(mpo_lookup)
     joined = labelled.join(merge, labelled["_label"] == merge["_member_label"], "left")
     label = F.coalesce(F.col("_merged_label"), F.col("_label"))
     delivery = F.when(F.lower(F.trim("alternative_delivery")).isin(list(cfg.design_build_values)),

@@ -14,8 +14,8 @@ from fundflow.config import DEFAULT, Programme
 from fundflow.functions.numbers import exact_sum, to_money
 from fundflow.functions.text import full_match
 from fundflow.operators.filters import drop_marker_rows
-from fundflow.operators.joins import reconcile, small_side
-from fundflow.operators.reshape import union_all, unpivot_periods
+from fundflow.operators.joins import reconcile
+from fundflow.operators.reshape import unpivot_periods
 from fundflow.operators.rules import first_match
 from fundflow.plans.lines import active_rules
 from fundflow.sources.feeds import TARGET_SHEET, typed_view
@@ -42,18 +42,18 @@ def targets_long(target_sheet: DataFrame, cfg: Programme = DEFAULT) -> DataFrame
     periods = [f"fy_{y}" for y in cfg.years]
     long = unpivot_periods(sheet, ["category", "district_mpo_division", "carryovers"], periods,
                            "fy", "targets")
-    collapse = F.col("category").isin(list(cfg.collapsed_target_categories))
-    collapsed = (long.where(collapse)
-                 .groupBy("category", "district_mpo_division", "fy")
-                 .agg(exact_sum("carryovers").alias("carryovers"),
-                      exact_sum("targets").alias("targets")))
-    rest = long.where(~collapse | F.col("category").isNull())
-    both = union_all(rest.select("category", "district_mpo_division", "fy", "carryovers", "targets"),
-                     collapsed.select("category", "district_mpo_division", "fy", "carryovers",
-                                      "targets"))
-    return (both.groupBy("category", "district_mpo_division", "fy", "carryovers")
-            .agg(exact_sum("targets").alias("total_targets"))
-            .select(*TARGET_COLUMNS))
+    # One aggregation: collapsed categories are summed per label and year
+    # (carryovers too); other rows group by their carryover value.
+    collapse = F.coalesce(F.col("category").isin(list(cfg.collapsed_target_categories)),
+                          F.lit(False))
+    keyed = long.select("category", "district_mpo_division", "fy", "targets", "carryovers",
+                        collapse.alias("_collapse"),
+                        F.when(~collapse, F.col("carryovers")).alias("_carry_key"))
+    g = keyed.groupBy("category", "district_mpo_division", "fy", "_collapse", "_carry_key").agg(
+        exact_sum("targets").alias("total_targets"), exact_sum("carryovers").alias("_carry_sum"))
+    carry = F.when(F.col("_collapse"), F.col("_carry_sum")).otherwise(F.col("_carry_key"))
+    return g.select("category", "district_mpo_division", "fy", carry.alias("carryovers"),
+                    "total_targets")
 
 
 def label_type(label: Column) -> Column:
@@ -73,9 +73,9 @@ def scoped_targets(targets: DataFrame, category_rules: DataFrame,
     Carryovers count in the base year only.  The row repeats once per distinct
     (category, scope) of the current rules, or appears once with no scope.
     """
-    scopes = small_side(active_rules(category_rules)
-                        .select(F.col("new_category").alias("_scope_category"),
-                                F.col("org_scope").alias("expected_org_type")).distinct())
+    scopes = (active_rules(category_rules)
+              .select(F.col("new_category").alias("_scope_category"),
+                      F.col("org_scope").alias("expected_org_type")).distinct())
     t = targets.select(
         "category", "district_mpo_division", "fy",
         F.when(F.col("fy") == cfg.base_year, F.col("carryovers")).otherwise(F.lit(0.0))
@@ -100,21 +100,35 @@ def normal_targets(scoped: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
 
 
 def exception_targets(scoped: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
-    """Mismatched targets still reported, under three policies (parts may overlap)."""
+    """Mismatched targets still reported, under three policies.
+
+    From the distinct mismatched rows: categories reported when non-zero;
+    pooled categories with a statewide label against a district scope, summed
+    per label and year; and categories accepted with an OTHER label against a
+    statewide scope.  The policies cover disjoint categories, so one
+    aggregation serves all three (the first and last group by every column).
+    """
     org, exp, cat = F.lower(F.col("org_type")), F.lower(F.col("expected_org_type")), F.col("category")
     mismatched = scoped.where(org != exp).distinct()
-    nonzero = mismatched.where(cat.isin(list(cfg.exception_nonzero_categories))
-                               & ((F.col("carryovers") != 0) | (F.col("total_targets") != 0)))
-    pooled = (mismatched
-              .where(cat.isin(list(cfg.exception_pooled_categories))
-                     & (org == "statewide") & (exp == "district"))
-              .groupBy("category", "district_mpo_division", "fy", "org_type", "expected_org_type")
-              .agg(exact_sum("carryovers").alias("carryovers"),
-                   exact_sum("total_targets").alias("total_targets")))
-    other = mismatched.where(cat.isin(list(cfg.exception_other_categories))
-                             & (org == "other") & (exp == "statewide"))
-    return union_all(nonzero.select(*SCOPED_COLUMNS), pooled.select(*SCOPED_COLUMNS),
-                     other.select(*SCOPED_COLUMNS))
+    nonzero = (cat.isin(list(cfg.exception_nonzero_categories))
+               & ((F.col("carryovers") != 0) | (F.col("total_targets") != 0)))
+    pooled = (cat.isin(list(cfg.exception_pooled_categories))
+              & (org == "statewide") & (exp == "district"))
+    other = cat.isin(list(cfg.exception_other_categories)) & (org == "other") & (exp == "statewide")
+    pooled = F.coalesce(pooled, F.lit(False))
+    kept = mismatched.where(F.coalesce(nonzero, F.lit(False)) | pooled
+                            | F.coalesce(other, F.lit(False)))
+    keyed = kept.select(*SCOPED_COLUMNS, pooled.alias("_pooled"),
+                        F.when(~pooled, F.col("carryovers")).alias("_c_key"),
+                        F.when(~pooled, F.col("total_targets")).alias("_t_key"))
+    g = keyed.groupBy("category", "district_mpo_division", "fy", "org_type", "expected_org_type",
+                      "_pooled", "_c_key", "_t_key").agg(
+        exact_sum("carryovers").alias("_c_sum"), exact_sum("total_targets").alias("_t_sum"))
+    return g.select(
+        "category", "district_mpo_division", "fy",
+        F.when(F.col("_pooled"), F.col("_c_sum")).otherwise(F.col("_c_key")).alias("carryovers"),
+        F.when(F.col("_pooled"), F.col("_t_sum")).otherwise(F.col("_t_key")).alias("total_targets"),
+        "org_type", "expected_org_type")
 
 
 def programmed_vs_target(programmed: DataFrame, normal: DataFrame) -> DataFrame:

@@ -12,18 +12,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.config import DEFAULT
-from fundflow.functions.numbers import (
-    parse_date_mdy,
-    parse_decimal,
-    parse_timestamp_mdy,
-    parse_whole,
-)
-from fundflow.functions.text import null_tokens_to_null
+from fundflow.functions.numbers import MDY_DATE, MDY_TIMESTAMP, PLAIN_DECIMAL, PLAIN_WHOLE
 from fundflow.sources.store import Warehouse, load_start, ntz_literal
 
 log = logging.getLogger(__name__)
@@ -108,60 +102,78 @@ LETTINGS = _spec("lettings", """
 FEEDS = {s.name: s for s in (TARGET_SHEET, COST_OVERRUNS, LETTINGS)}
 
 
-def parse_as(c: Column, type_: str) -> Column:
-    """Parse cleaned text into ``type_``; a value of the wrong form becomes NULL."""
+def _literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _matches(v: str, regex: str) -> str:
+    return f"regexp_like({v}, {_literal(chr(92) + 'A(?:' + regex + ')' + chr(92) + 'z')})"
+
+
+def parse_sql(v: str, type_: str) -> str:
+    """SQL expression parsing cleaned text ``v`` into ``type_``; a wrong form gives NULL."""
     if type_ == "string":
-        return c
+        return v
     if type_ == "double":
-        return parse_decimal(c)
+        return f"CASE WHEN {_matches(v, PLAIN_DECIMAL)} THEN try_cast({v} AS DOUBLE) END"
     if type_ in ("int", "bigint"):
-        return parse_whole(c, type_)
+        return f"CASE WHEN {_matches(v, PLAIN_WHOLE)} THEN try_cast({v} AS {type_.upper()}) END"
     if type_ == "date":
-        return parse_date_mdy(c)
+        return (f"CASE WHEN {_matches(v, MDY_DATE)} "
+                f"THEN to_date(try_to_timestamp({v}, 'M/d/yyyy')) END")
     if type_ == "timestamp_ntz":
-        return parse_timestamp_mdy(c)
+        return (f"CASE WHEN {_matches(v, MDY_TIMESTAMP)} "
+                f"THEN CAST(try_to_timestamp({v}, 'M/d/yyyy H:mm') AS TIMESTAMP_NTZ) END")
     raise ValueError(f"unsupported type {type_!r}")
 
 
+def clean_sql(name: str, spec: FeedSpec) -> str:
+    """SQL expression of a field after the feed's trimming and null tokens."""
+    v = f"trim(`{name}`)" if spec.trim else f"`{name}`"
+    tokens = ", ".join(_literal(t) for t in spec.null_tokens)
+    return f"CASE WHEN {v} IN ({tokens}) THEN NULL ELSE {v} END"
+
+
 def bind_by_position(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Name the raw text fields by position: missing ones are NULL, extra ones dropped."""
     have = raw.columns
-    cols = []
-    for i, name in enumerate(spec.names):
-        src = F.col(f"`{have[i]}`").cast("string") if i < len(have) else F.lit(None).cast("string")
-        cols.append(src.alias(name))
-    return raw.select(*cols)
+    exprs = [f"CAST(`{have[i]}` AS STRING) AS `{name}`" if i < len(have)
+             else f"CAST(NULL AS STRING) AS `{name}`" for i, name in enumerate(spec.names)]
+    return raw.selectExpr(*exprs)
 
 
-def clean_fields(bound: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Apply the feed's trimming and null tokens to every field."""
-    out = []
-    for name in spec.names:
-        c = F.col(name)
-        if spec.trim:
-            c = F.trim(c)
-        out.append(null_tokens_to_null(c, spec.null_tokens).alias(name))
-    return bound.select(*out)
+def _wanted(spec: FeedSpec, columns) -> list[tuple[str, str]]:
+    if columns is None:
+        return list(spec.columns)
+    types = dict(spec.columns)
+    return [(c, types[c]) for c in columns]
 
 
-def type_fields(cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
-    return cleaned.select(*[parse_as(F.col(c), t).alias(c) for c, t in spec.columns])
+def clean_fields(bound: DataFrame, spec: FeedSpec, columns=None) -> DataFrame:
+    """Apply the feed's trimming and null tokens to every (or every wanted) field."""
+    return bound.selectExpr(*[f"{clean_sql(c, spec)} AS `{c}`" for c, _ in _wanted(spec, columns)])
 
 
-def typed_view(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The feed as typed rows, with unparseable values as NULL (no validation)."""
-    return type_fields(clean_fields(bind_by_position(raw, spec), spec), spec)
+def typed_view(raw: DataFrame, spec: FeedSpec, columns=None) -> DataFrame:
+    """The feed as typed rows, with unparseable values as NULL (no validation).
+
+    ``columns`` restricts the result to the named columns, in that order.
+    """
+    cleaned = clean_fields(bind_by_position(raw, spec), spec, columns)
+    return cleaned.selectExpr(*[f"{parse_sql(f'`{c}`', t)} AS `{c}`"
+                                for c, t in _wanted(spec, columns)])
 
 
 def bad_value_counts(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """One row: per typed column, the counts of unparseable and of NULL values."""
-    cleaned = clean_fields(bind_by_position(raw, spec), spec)
+    cleaned = clean_fields(bind_by_position(raw, spec), spec, [c for c, _ in spec.typed_columns])
     aggs = []
     for c, t in spec.typed_columns:
-        raw_c, typed_c = F.col(c), parse_as(F.col(c), t)
-        aggs.append(F.count(F.when(raw_c.isNotNull() & typed_c.isNull(), 1)).alias(f"bad__{c}"))
-        aggs.append(F.count(F.when(raw_c.isNull(), 1)).alias(f"null__{c}"))
-    return cleaned.agg(*aggs)
+        aggs.append(f"count(CASE WHEN `{c}` IS NOT NULL AND ({parse_sql(f'`{c}`', t)}) IS NULL "
+                    f"THEN 1 END) AS `bad__{c}`")
+        aggs.append(f"count(CASE WHEN `{c}` IS NULL THEN 1 END) AS `null__{c}`")
+    return cleaned.selectExpr(*aggs)
 
 
 def feed_type_report(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -170,8 +182,8 @@ def feed_type_report(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     stack = ", ".join(f"'{c}', `bad__{c}`, `null__{c}`" for c, _ in spec.typed_columns)
     return wide.selectExpr(
         f"stack({len(spec.typed_columns)}, {stack}) as (column_name, bad_values, null_values)"
-    ).select(F.lit(spec.name).alias("feed"), "column_name",
-             F.col("bad_values").cast("bigint"), F.col("null_values").cast("bigint"))
+    ).selectExpr(f"'{spec.name}' AS feed", "column_name", "CAST(bad_values AS BIGINT) AS bad_values",
+                 "CAST(null_values AS BIGINT) AS null_values")
 
 
 def validated(raw: DataFrame, spec: FeedSpec) -> DataFrame:
