@@ -18,8 +18,17 @@ from fundflow.plans import change_orders as co
 from fundflow.plans import lines as ln
 from fundflow.plans import targets as tg
 from fundflow.plans.outputs import Reconciliation
-from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, TARGET_SHEET, feed_type_report
-from fundflow.sources.tables import Feeds
+from fundflow.plans import hierarchy, maintenance
+from fundflow.sources.feeds import (
+    COST_OVERRUNS,
+    LETTINGS,
+    TARGET_SHEET,
+    LoadError,
+    feed_type_report,
+    load_feed,
+)
+from fundflow.sources.store import Warehouse, load_start
+from fundflow.sources.tables import Feeds, scan_table
 
 
 def _run(spark: SparkSession, folder: str) -> Reconciliation:
@@ -259,3 +268,62 @@ def check_feed_types(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(feed_type_report(f.target_sheet, TARGET_SHEET),
                      feed_type_report(f.cost_overruns, COST_OVERRUNS),
                      feed_type_report(f.lettings, LETTINGS))
+
+
+# -- loads and stored tables --------------------------------------------------
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.in_shared_folder(spark)
+
+
+def _loaded(spark: SparkSession, folder: str, spec, store: Warehouse | None = None) -> DataFrame:
+    """Load one feed into the warehouse and return the stored rows (none if the load fails)."""
+    store = store or _warehouse(spark)
+    raw = scan_table(spark, folder, spec.name)
+    try:
+        load_feed(raw, spec, store)
+    except LoadError:
+        return spark.createDataFrame([], spec.schema())
+    return store.read(spec.name)
+
+
+def load_target_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, TARGET_SHEET)
+
+
+def load_cost_overruns(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, COST_OVERRUNS)
+
+
+def load_lettings(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(spark, folder, LETTINGS)
+
+
+def load_change_orders(spark: SparkSession, folder: str) -> DataFrame:
+    store = _warehouse(spark)
+    files = scan_table(spark, folder, "change_order_files")
+    store.replace("change_orders_long", co.load_change_orders(files, load_start(), DEFAULT))
+    return store.publish("change_orders_long")
+
+
+def publish_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.publish_reference_tables(_warehouse(spark), Feeds.from_folder(spark, folder),
+                                                load_start())
+
+
+def merge_update_mpo_abbr(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds.from_folder(spark, folder)
+    return maintenance.merge_update_lookup(_warehouse(spark), f.mpo_lookup, f.project_lines)
+
+
+def upsert_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    store = _warehouse(spark)
+    return maintenance.upsert_awards(store, "awards", scan_table(spark, folder, "lettings"))
+
+
+def build_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.build_all_outputs(spark, folder, _warehouse(spark), DEFAULT)
+
+
+# -- project hierarchy --------------------------------------------------------
+def controlling_project_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.controlling_project_rollup(scan_table(spark, folder, "project_lines"))

@@ -28,27 +28,32 @@ FUNDING_SUMMARY_COLUMNS = tg.BALANCED_COLUMNS + ["change_orders_amount"]
 VARIANCE_COLUMNS = ln.REJECTED_COLUMNS
 
 
-def _sorted(df: DataFrame, keys: list[str]) -> DataFrame:
+# Published order of each output: ascending, NULLs last.
+OUTPUT_ORDER = {
+    "project_detail": ["district_mpo_division", "district", "csj", "category", "fy"],
+    "funding_summary": ["category", "district_mpo_division", "fy"],
+    "variance_report": ["category", "district_division", "estimated_fiscal_year"],
+}
+
+
+def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
 def project_detail(labelled: DataFrame) -> DataFrame:
     """Accepted lines with label, amounts and delivery method, in report order."""
-    return _sorted(labelled.select(*PROJECT_DETAIL_COLUMNS),
-                   ["district_mpo_division", "district", "csj", "category", "fy"])
+    return sort_rows(labelled.select(*PROJECT_DETAIL_COLUMNS), OUTPUT_ORDER["project_detail"])
 
 
 def funding_summary(totals: DataFrame) -> DataFrame:
     """Programmed, target, carryover, combined and change orders per category, label, year."""
-    return _sorted(totals.select(*FUNDING_SUMMARY_COLUMNS),
-                   ["category", "district_mpo_division", "fy"])
+    return sort_rows(totals.select(*FUNDING_SUMMARY_COLUMNS), OUTPUT_ORDER["funding_summary"])
 
 
 def variance_report(rejected: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
     """Unplaced lines with their reason, without the excluded category (or none)."""
     kept = rejected.where(F.col("category") != cfg.dropped_category)
-    return _sorted(kept.select(*VARIANCE_COLUMNS),
-                   ["category", "district_division", "estimated_fiscal_year"])
+    return sort_rows(kept.select(*VARIANCE_COLUMNS), OUTPUT_ORDER["variance_report"])
 
 
 @dataclass
