@@ -30,11 +30,14 @@ OUTPUTS = ("project_detail", "funding_summary", "variance_report")
 
 AWARD_KEY = ["csj", "funding_line_no", "category", "work_program"]
 AWARD_COLUMNS = AWARD_KEY + ["let_year", "actual_let_date", "funding_amount", "pid", "timestamp"]
-# Which award survives for a key: newest report time, then larger amount, then
-# later let date, then smallest PID (NULLs lose each comparison).
-AWARD_ORDER = [F.col("timestamp").desc_nulls_last(), F.col("funding_amount").desc_nulls_last(),
-               F.col("actual_let_date").desc_nulls_last(), F.col("pid").asc_nulls_last(),
-               F.col("let_year").asc_nulls_last()]
+
+
+def award_order() -> list:
+    """Which award survives for a key: newest report time, then larger amount, then
+    later let date, then smallest PID (NULLs lose each comparison)."""
+    return [F.col("timestamp").desc_nulls_last(), F.col("funding_amount").desc_nulls_last(),
+            F.col("actual_let_date").desc_nulls_last(), F.col("pid").asc_nulls_last(),
+            F.col("let_year").asc_nulls_last()]
 
 
 # -- reference tables ---------------------------------------------------------
@@ -61,12 +64,12 @@ def merge_update_lookup(store: Warehouse, mpo_lookup: DataFrame,
 
 # -- keyed store of awards ----------------------------------------------------
 def latest_awards(rows: DataFrame) -> DataFrame:
-    """One award per key (NULLs equal): the newest by ``AWARD_ORDER``.
+    """One award per key (NULLs equal): the newest by ``award_order()``.
 
     The order is total, so merging batches in any split or order, or merging
     the same batch twice, gives the same rows.
     """
-    return best_per_key(rows.select(*AWARD_COLUMNS), AWARD_KEY, AWARD_ORDER)
+    return best_per_key(rows.select(*AWARD_COLUMNS), AWARD_KEY, award_order())
 
 
 def award_rows(lettings: DataFrame) -> DataFrame:
