@@ -62,3 +62,18 @@ def null_tokens_to_null(c: Column | str, tokens: Iterable[str]) -> Column:
     """Replace the exact (case-sensitive) null tokens of a text feed by NULL."""
     c = _col(c)
     return F.when(~c.isin(list(tokens)), c)
+
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_case(branches: Iterable[tuple[str, str]], default: str = "NULL") -> str:
+    """``CASE WHEN c1 THEN v1 ... ELSE default END`` from SQL fragments.
+
+    Expressions written as SQL text are parsed once in the JVM, which keeps
+    plan construction cheap for long decision lists.
+    """
+    whens = " ".join(f"WHEN {c} THEN {v}" for c, v in branches)
+    return f"(CASE {whens} ELSE {default} END)" if whens else default

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundflow.config import DEFAULT, LabelRule, Programme
 from fundflow.functions.numbers import exact_sum
-from fundflow.functions.text import full_match
+from fundflow.functions.text import sql_case, sql_literal
 from fundflow.operators.filters import (
     exclude_values,
     filter_horizon,
@@ -177,16 +177,16 @@ def rule_rank(rules: DataFrame) -> Column:
     return F.when(exact, 3).when(regex, 2).otherwise(1)
 
 
-def _rule_applies(lines: DataFrame, r: DataFrame) -> Column:
-    wp, pid = lines["work_program_code"], lines["pid_code"]
-    no_tests = (r["_wp_exact"].isNull() & r["_wp_regex"].isNull()
-                & r["_pid_exact"].isNull() & r["_pid_regex"].isNull())
-    passes = ((r["_wp_exact"].isNotNull() & (wp == r["_wp_exact"]))
-              | (r["_pid_exact"].isNotNull() & (pid == r["_pid_exact"]))
-              | (r["_wp_regex"].isNotNull() & full_match(wp, r["_wp_regex"]))
-              | (r["_pid_regex"].isNotNull() & full_match(pid, r["_pid_regex"]))
-              | no_tests)
-    return (r["_parent"] == lines["funding_category"]) & passes
+# A rule applies to a line of its parent category when it has no test, or when
+# one of its present tests passes (exact WP, exact PID, whole-value regexes).
+RULE_APPLIES_SQL = """_parent = funding_category AND (
+    (_wp_exact IS NOT NULL AND work_program_code = _wp_exact)
+    OR (_pid_exact IS NOT NULL AND pid_code = _pid_exact)
+    OR (_wp_regex IS NOT NULL
+        AND regexp_like(work_program_code, concat('(?i)\\\\A(?:', _wp_regex, ')\\\\z')))
+    OR (_pid_regex IS NOT NULL
+        AND regexp_like(pid_code, concat('(?i)\\\\A(?:', _pid_regex, ')\\\\z')))
+    OR (_wp_exact IS NULL AND _wp_regex IS NULL AND _pid_exact IS NULL AND _pid_regex IS NULL))"""
 
 
 def classified_lines_traced(adjusted: DataFrame, category_rules: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def classified_lines_traced(adjusted: DataFrame, category_rules: DataFrame) -> D
     # The rules are a small reference table: the planner broadcasts them (their
     # scan is far below the broadcast threshold), so the equality on category,
     # which has few values, never becomes a skewed shuffle key.
-    cand = lines.join(r, _rule_applies(lines, r), "left")
+    cand = lines.join(r, F.expr(RULE_APPLIES_SQL), "left")
 
     w_rank = Window.partitionBy(*LINE_KEY, "_rank")
     cand = cand.withColumn("_tied", F.count("_rule_position").over(w_rank).cast("int"))
@@ -289,44 +289,41 @@ def rejected_lines(enriched: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
     return bad.select(*ENRICHED_COLUMNS, reason.alias("error_description"))
 
 
-def _label_rule(rule: LabelRule) -> Column:
-    wp, pid = F.col("work_program_code"), F.col("pid_code")
-    wp_test = None
+def _label_rule(rule: LabelRule) -> str:
+    """SQL condition under which a fixed programme label applies."""
+    wp, pid = "work_program_code", "pid_code"
+    wp_tests = []
     if rule.wp_like is not None:
-        wp_test = wp.ilike(rule.wp_like)
+        wp_tests.append(f"{wp} ILIKE {sql_literal(rule.wp_like)}")
     if rule.wp_equals is not None:
-        t = wp == rule.wp_equals
-        wp_test = t if wp_test is None else wp_test & t
-    pid_test = None
+        wp_tests.append(f"{wp} = {sql_literal(rule.wp_equals)}")
+    pid_tests = []
     if rule.pid_in:
-        pid_test = pid.isin(list(rule.pid_in))
+        pid_tests.append(f"{pid} IN ({', '.join(sql_literal(p) for p in rule.pid_in)})")
     if rule.pid_not is not None:
-        t = pid.isNull() | (pid != rule.pid_not)
-        pid_test = t if pid_test is None else pid_test & t
-    tests = [t for t in (wp_test, pid_test) if t is not None]
-    cond = F.col("category") == rule.category
-    if tests:
-        combined = tests[0]
-        for t in tests[1:]:
-            combined = (combined | t) if rule.wp_or_pid else (combined & t)
-        cond = cond & combined
-    return cond
+        pid_tests.append(f"({pid} IS NULL OR {pid} <> {sql_literal(rule.pid_not)})")
+    tests = [" AND ".join(t) for t in (wp_tests, pid_tests) if t]
+    joiner = " OR " if rule.wp_or_pid else " AND "
+    cond = f"category = {sql_literal(rule.category)}"
+    return f"{cond} AND ({joiner.join(tests)})" if tests else cond
 
 
-def line_label(cfg: Programme = DEFAULT) -> Column:
+def line_label_sql(cfg: Programme = DEFAULT) -> str:
     """Reporting label of a line: district, organisation, fixed programme, else district name.
 
     A NULL part of a composed label makes the label NULL.
     """
-    scope = F.lower(F.col("org_scope"))
-    abbr, dist = F.col("district_division_abbr"), F.col("district_division")
     branches = [
-        (scope == "district", F.concat(abbr, F.lit(" - "), dist)),
-        ((scope == "mpo") & F.col("mpo_short").isNotNull(),
-         F.concat(abbr, F.lit(" - "), F.col("mpo_short"))),
+        ("lower(org_scope) = 'district'", "concat(district_division_abbr, ' - ', district_division)"),
+        ("lower(org_scope) = 'mpo' AND mpo_short IS NOT NULL",
+         "concat(district_division_abbr, ' - ', mpo_short)"),
     ]
-    branches += [(_label_rule(r), F.lit(r.label)) for r in cfg.line_labels]
-    return first_match(branches, dist)
+    branches += [(_label_rule(r), sql_literal(r.label)) for r in cfg.line_labels]
+    return sql_case(branches, "district_division")
+
+
+def line_label(cfg: Programme = DEFAULT) -> Column:
+    return F.expr(line_label_sql(cfg))
 
 
 def merged_labels(mpo_lookup: DataFrame) -> DataFrame:
@@ -348,18 +345,20 @@ def labelled_lines(enriched: DataFrame, mpo_lookup: DataFrame,
                    cfg: Programme = DEFAULT) -> DataFrame:
     """Accepted lines with reporting label and delivery method (DB or DBB)."""
     good, _ = quarantine(enriched, _unplaced(enriched))
-    labelled = good.withColumn("_label", line_label(cfg))
     merge = merged_labels(mpo_lookup)
+    delivery_values = ", ".join(sql_literal(v) for v in cfg.design_build_values)
+    labelled = good.selectExpr(
+        "*", f"{line_label_sql(cfg)} AS _label",
+        f"CASE WHEN lower(trim(alternative_delivery)) IN ({delivery_values}) "
+        f"THEN {sql_literal(cfg.design_build)} ELSE {sql_literal(cfg.design_bid_build)} END "
+        "AS db_or_dbb")
     joined = labelled.join(merge, labelled["_label"] == merge["_member_label"], "left")
-    label = F.coalesce(F.col("_merged_label"), F.col("_label"))
-    delivery = F.when(F.lower(F.trim("alternative_delivery")).isin(list(cfg.design_build_values)),
-                      F.lit(cfg.design_build)).otherwise(F.lit(cfg.design_bid_build))
-    return joined.select(
-        label.alias("district_mpo_division"), F.col("district_division").alias("district"),
-        "csj", "county", "highway", "limits_from", "limits_to", "project_description",
-        "category", F.col("estimated_fiscal_year").alias("fy"), "let_type_description",
-        F.col("let_schedule_fiscal_year").alias("let_sch_fy"), "authorized_amount",
-        "orig_authorized_amount", delivery.alias("db_or_dbb"), "parent_category")
+    return joined.selectExpr(
+        "coalesce(_merged_label, _label) AS district_mpo_division",
+        "district_division AS district", "csj", "county", "highway", "limits_from", "limits_to",
+        "project_description", "category", "estimated_fiscal_year AS fy", "let_type_description",
+        "let_schedule_fiscal_year AS let_sch_fy", "authorized_amount", "orig_authorized_amount",
+        "db_or_dbb", "parent_category")
 
 
 def programmed_totals(labelled: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from fundflow.config import DEFAULT
 from fundflow.functions.numbers import MDY_DATE, MDY_TIMESTAMP, PLAIN_DECIMAL, PLAIN_WHOLE
+from fundflow.functions.text import sql_literal
 from fundflow.sources.store import Warehouse, load_start, ntz_literal
 
 log = logging.getLogger(__name__)
@@ -102,13 +103,8 @@ LETTINGS = _spec("lettings", """
 FEEDS = {s.name: s for s in (TARGET_SHEET, COST_OVERRUNS, LETTINGS)}
 
 
-def _literal(text: str) -> str:
-    """A Spark SQL string literal holding ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _matches(v: str, regex: str) -> str:
-    return f"regexp_like({v}, {_literal(chr(92) + 'A(?:' + regex + ')' + chr(92) + 'z')})"
+    return f"regexp_like({v}, {sql_literal(chr(92) + 'A(?:' + regex + ')' + chr(92) + 'z')})"
 
 
 def parse_sql(v: str, type_: str) -> str:
@@ -131,7 +127,7 @@ def parse_sql(v: str, type_: str) -> str:
 def clean_sql(name: str, spec: FeedSpec) -> str:
     """SQL expression of a field after the feed's trimming and null tokens."""
     v = f"trim(`{name}`)" if spec.trim else f"`{name}`"
-    tokens = ", ".join(_literal(t) for t in spec.null_tokens)
+    tokens = ", ".join(sql_literal(t) for t in spec.null_tokens)
     return f"CASE WHEN {v} IN ({tokens}) THEN NULL ELSE {v} END"
 
 

@@ -22,9 +22,53 @@ TABLES = (
 )
 
 
-def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# Project-line columns as extracted upstream; the amounts and the year are typed.
+_PROJECT_LINES = """
+    district_division_abbr string, district_division string, mpo_description string,
+    funding_category string, authorized_amount double, project_id string, csj string,
+    ccsj string, estimated_fiscal_year int, responsible_district_name string, county string,
+    highway string, project_description string, limits_from string, limits_to string,
+    let_schedule_fiscal_year string, let_type_description string,
+    waterfall_force_account_charge double, waterfall_incentives_disincentives_charge double,
+    project_stage string, funding_line_number string, work_program_code string, pid_code string,
+    funding_approval_status_description string, funding_group_name string,
+    alternative_delivery string"""
+
+
+def _text_table(spec_name: str) -> str:
+    from fundflow.sources.feeds import FEEDS
+    return ", ".join(f"`{c}` string" for c in FEEDS[spec_name].names)
+
+
+def declared_schema(name: str) -> str | None:
+    """DDL of an input table as delivered (the text feeds are all text)."""
+    if name == "project_lines":
+        return _PROJECT_LINES
+    if name in ("lettings", "cost_overruns", "target_sheet"):
+        return _text_table(name)
+    return {
+        "category_rules": "rule_position bigint, category_parent string, "
+                          "work_program_exact string, work_program_regex string, pid_exact string, "
+                          "pid_regex string, new_category string, org_scope string, "
+                          "comments string, is_active boolean, valid_from timestamp, "
+                          "valid_to timestamp",
+        "mpo_lookup": "mpo_description string, mpo_short string, district string, "
+                      "district_abbr string, change_orders_mpo string",
+        "change_order_files": "file_path string, line_no int, line_text string, "
+                              "landed_at timestamp",
+    }.get(name)
+
+
+def scan_table(spark: SparkSession, folder: str, name: str, infer: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    Known tables are read with their declared schema, which spares a job per
+    table to infer it; ``infer=True`` (or an unknown name) reads the schema
+    from the files.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    ddl = None if infer else declared_schema(name)
+    return spark.read.schema(ddl).parquet(path) if ddl else spark.read.parquet(path)
 
 
 @dataclass(frozen=True)
