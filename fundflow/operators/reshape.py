@@ -24,3 +24,19 @@ def unpivot_periods(df: DataFrame, ids: Sequence[str], periods: Sequence[str],
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name."""
     return functools.reduce(DataFrame.unionByName, dfs)
+
+
+def backfill_columns(df: DataFrame, key: str, mappings: dict[str, dict[str, str]],
+                     default: str = "") -> DataFrame:
+    """Add (or fill) columns from per-column maps of key value to column value.
+
+    ``mappings`` is ``{column: {key value: column value}}``; rows whose key is
+    not mapped get ``default`` where the column is NULL.
+    """
+    out = df
+    for column, mapping in mappings.items():
+        pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+        looked_up = F.try_element_at(F.create_map(*pairs), F.col(key)) if pairs else F.lit(None)
+        current = F.col(column) if column in df.columns else F.lit(None).cast("string")
+        out = out.withColumn(column, F.coalesce(current, looked_up, F.lit(default)))
+    return out

@@ -206,7 +206,29 @@ def load_feed(raw: DataFrame, spec: FeedSpec, store: Warehouse, table: str | Non
     table = table or spec.name
     started = load_start()
     store.ensure(table, spec.schema())
-    rows = validated(raw, spec).withColumn("ingested_at", ntz_literal(started))
+    rows = stamp_ingested(validated(raw, spec), started)
     n = store.replace(table, rows) if mode == "replace" else store.append(table, rows)
     log.info("loaded %d rows into %s", n, table)
     return n
+
+
+def split_rejects(raw: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
+    """Typed rows that parsed completely, and the raw rows holding an unparseable value.
+
+    For callers that quarantine bad rows instead of failing the whole load.
+    """
+    bound = clean_fields(bind_by_position(raw, spec), spec)
+    bad = " OR ".join(f"(`{c}` IS NOT NULL AND ({parse_sql(f'`{c}`', t)}) IS NULL)"
+                      for c, t in spec.typed_columns) or "false"
+    flagged = bound.selectExpr("*", f"({bad}) AS _reject")
+    good = flagged.where("NOT _reject").selectExpr(
+        *[f"{parse_sql(f'`{c}`', t)} AS `{c}`" for c, t in spec.columns])
+    return good, flagged.where("_reject").drop("_reject")
+
+
+def stamp_ingested(df: DataFrame, at, column: str = "ingested_at") -> DataFrame:
+    """Set the load time: appended when the column is missing, filled where it is NULL."""
+    stamp = ntz_literal(at)
+    if column in df.columns:
+        return df.withColumn(column, F.coalesce(F.col(column), stamp))
+    return df.withColumn(column, stamp)

@@ -110,6 +110,15 @@ class Warehouse:
         df.createOrReplaceTempView(view or name)
         return df
 
+    def publish_columns(self, name: str, view: str, columns: list[str]) -> DataFrame:
+        """Expose exactly ``columns`` of the current ``name`` under a stable view name."""
+        df = self.read(name).select(*columns)
+        df.createOrReplaceTempView(view)
+        return df
+
+    def is_empty(self, name: str) -> bool:
+        return self.read(name).isEmpty()
+
     def _write(self, name: str, df: DataFrame, action: str) -> int:
         part = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{part}"
