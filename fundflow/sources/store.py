@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +64,8 @@ class Warehouse:
     def _entries(self, name: str) -> list:
         try:
             m = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_path())
-        except Exception:  # no manifest yet: the store is empty
-            return []
+        except AnalysisException:
+            return []  # no manifest yet: the store is empty
         return (m.where(F.col("table_name") == name)
                 .orderBy("committed_at", "part").collect())
 
