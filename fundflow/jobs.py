@@ -16,7 +16,6 @@ from fundflow.operators.reshape import union_all
 from fundflow.plans import audits as au
 from fundflow.plans import change_orders as co
 from fundflow.plans import lines as ln
-from fundflow.plans import targets as tg
 from fundflow.plans.outputs import Reconciliation
 from fundflow.plans import hierarchy, maintenance
 from fundflow.sources.feeds import (

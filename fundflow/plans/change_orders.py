@@ -9,13 +9,12 @@ row (an array of cleaned names), joined back to the file's data lines, and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.config import DEFAULT, Programme
 from fundflow.functions.numbers import exact_sum, is_plain_decimal, parse_decimal
-from fundflow.functions.text import full_match, ilike_any, initial_capital
-from fundflow.operators.reshape import union_all
+from fundflow.functions.text import full_match, initial_capital
 from fundflow.operators.rules import first_match
 from fundflow.sources.store import ntz_literal
 
@@ -53,17 +52,23 @@ def metric_name(header: Column) -> Column:
     return F.replace(F.replace(header, F.lit(" - "), F.lit("_")), F.lit(" "), F.lit("_"))
 
 
-def landed_files(files: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
-    """Inventory of landed files: landing time, line count, whether the load reads
-    the file (name matches the pattern) and whether it is the newest such file."""
+def file_inventory(files: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
+    """One row per landed file: landing time, line count and whether its name matches."""
     inv = files.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"),
                                          F.count(F.lit(1)).alias("lines"))
     matches = F.coalesce(full_match(file_name(F.col("file_path")), cfg.change_order_file_pattern,
                                     ignore_case=False), F.lit(False))
-    inv = inv.withColumn("matches", matches)
-    w = Window.partitionBy("matches").orderBy(F.col("landed_at").desc(), F.col("file_path").desc())
-    newest = F.col("matches") & (F.row_number().over(w) == 1)
-    return inv.select("file_path", "landed_at", "lines", "matches", newest.alias("newest"))
+    return inv.withColumn("matches", matches)
+
+
+def landed_files(files: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
+    """Inventory of landed files: landing time, line count, whether the load reads
+    the file (name matches the pattern) and whether it is the newest such file."""
+    inv = file_inventory(files, cfg)
+    newest = F.broadcast(newest_files(files, cfg).withColumn("newest", F.lit(True)))
+    j = inv.join(newest, "file_path", "left")
+    return j.select("file_path", "landed_at", "lines", "matches",
+                    F.coalesce(F.col("newest"), F.lit(False)).alias("newest"))
 
 
 def matching_lines(files: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
@@ -139,12 +144,14 @@ def unparsed_change_order_cells(files: DataFrame, cfg: Programme = DEFAULT) -> D
 def newest_files(files: DataFrame, cfg: Programme = DEFAULT, rank: int = 1) -> DataFrame:
     """Path of the matching file at position ``rank`` by landing time (1 = newest).
 
-    The result has at most one row, so it is safe to broadcast.
+    A top-``rank`` over the file inventory (kept per partition before it is
+    merged), so the result has at most one row and is safe to broadcast.
     """
-    inv = landed_files(files, cfg).where(F.col("matches"))
-    w = Window.orderBy(F.col("landed_at").desc(), F.col("file_path").desc())
-    return (inv.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == rank).select("file_path"))
+    inv = file_inventory(files, cfg).where(F.col("matches"))
+    top = inv.orderBy(F.col("landed_at").desc(), F.col("file_path").desc()).limit(rank)
+    last = top.agg(F.min(F.struct("landed_at", "file_path")).alias("_last"),
+                   F.count(F.lit(1)).alias("_n"))
+    return last.where(F.col("_n") == rank).select(F.col("_last.file_path").alias("file_path"))
 
 
 def snapshot(long: DataFrame, files: DataFrame, cfg: Programme = DEFAULT, rank: int = 1) -> DataFrame:
