@@ -189,21 +189,17 @@ RULE_APPLIES_SQL = """_parent = funding_category AND (
     OR (_wp_exact IS NULL AND _wp_regex IS NULL AND _pid_exact IS NULL AND _pid_regex IS NULL))"""
 
 
-def classified_lines_traced(adjusted: DataFrame, category_rules: DataFrame) -> DataFrame:
-    """``classified_lines`` plus the winner's ``_rule_position``, ``_rank`` and
-    ``_tied`` (candidates sharing the winning rank).
+OTHER_COLUMNS = [c for c in ADJUSTED_COLUMNS
+                 if c not in LINE_KEY and c not in ("estimated_fiscal_year", "authorized_amount")]
 
-    All rows of a line key share funding category, WP and PID, hence the same
-    candidate rules.  So the line is chosen first (one shuffle on the key), and
-    the rule afterwards on the already key-partitioned rows: the fan-out to
-    candidate rules happens after de-duplication, inside one stage.
-    """
-    order = [F.col("estimated_fiscal_year").asc_nulls_last(),
-             F.col("authorized_amount").desc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in ADJUSTED_COLUMNS
-              if c not in LINE_KEY and c not in ("estimated_fiscal_year", "authorized_amount")]
-    lines = best_per_key(adjusted, LINE_KEY, order)
 
+def _ascending_nulls_last(c: str) -> list[Column]:
+    """Struct fields that sort a column ascending with NULLs last under ``min``."""
+    return [F.col(c).isNull(), F.col(c)]
+
+
+def _rule_candidates(keys: DataFrame, category_rules: DataFrame) -> DataFrame:
+    """Best active rule per line key, with its rank and the number of rules sharing it."""
     rules = active_rules(category_rules)
     r = rules.select(
         F.col("rule_position").alias("_rule_position"),
@@ -218,22 +214,75 @@ def classified_lines_traced(adjusted: DataFrame, category_rules: DataFrame) -> D
     # The rules are a small reference table: the planner broadcasts them (their
     # scan is far below the broadcast threshold), so the equality on category,
     # which has few values, never becomes a skewed shuffle key.
-    cand = lines.join(r, F.expr(RULE_APPLIES_SQL), "left")
-
+    cand = keys.join(r, F.expr(RULE_APPLIES_SQL), "left")
     w_rank = Window.partitionBy(*LINE_KEY, "_rank")
     cand = cand.withColumn("_tied", F.count("_rule_position").over(w_rank).cast("int"))
-    best = best_per_key(cand, LINE_KEY, [F.col("_rank").desc_nulls_last(),
+    return best_per_key(cand, LINE_KEY, [F.col("_rank").desc_nulls_last(),
                                          F.col("_rule_position").asc_nulls_last()])
-    return best.select(
-        *ADJUSTED_COLUMNS,
-        F.coalesce(F.col("_new_category"), F.col("funding_category")).alias("category"),
+
+
+def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_rules: DataFrame,
+                            cfg: Programme = DEFAULT) -> DataFrame:
+    """``classified_lines`` plus the winner's ``_rule_position``, ``_rank`` and
+    ``_tied`` (candidates sharing the winning rank).
+
+    The result equals ranking every awarded (adjusted) line of a key by year,
+    then amount (descending), then its other columns, and every applicable
+    rule by rank and position.  It is computed without shuffling all lines
+    more than once:
+
+    * All lines of a key share funding category, WP and PID, hence the same
+      candidate rules, and the same awards.  So one aggregation per key keeps
+      two candidates: the first by (year, amount desc, other columns) and the
+      first by (year, other columns).  ``min`` over a struct is combined
+      map-side, so repeated rows and hot keys shrink before the shuffle.
+    * Rules are matched on the one row per key, on its key partitioning.
+    * Awards are joined last, to one row per key: when the earliest year is the
+      base year of a let project, every such line carries the best awarded
+      total, so the line is the first by its other columns with that total;
+      otherwise the line keeps its own amount and the first candidate wins.
+    """
+    lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
+    others = [f for c in OTHER_COLUMNS for f in _ascending_nulls_last(c)]
+    row = F.struct(*[F.col(c) for c in ADJUSTED_COLUMNS]).alias("row")
+    year = _ascending_nulls_last("estimated_fiscal_year")
+    by_amount = F.struct(*year, F.col("authorized_amount").isNull(), -F.col("authorized_amount"),
+                         *others, row)
+    by_others = F.struct(*year, *others, row)
+    keys = lines.groupBy(*LINE_KEY).agg(F.min(by_amount).alias("_by_amount"),
+                                        F.min(by_others).alias("_by_others"))
+    ruled = _rule_candidates(keys, category_rules)
+
+    let_projects = actuals.select(F.col("csj").alias("_let_csj")).distinct()
+    awards = (actuals.groupBy(F.col("csj").alias("_a_csj"),
+                              F.col("funding_line_number").alias("_a_line"),
+                              F.col("category").alias("_a_cat"),
+                              F.col("work_program").alias("_a_wp"))
+              .agg(F.max(F.coalesce(F.col("new_total"), F.lit(0.0))).alias("_award")))
+    j = ruled.join(let_projects, ruled["csj"] == let_projects["_let_csj"], "left")
+    j = j.join(awards, (j["csj"] == awards["_a_csj"]) & (j["funding_line_number"] == awards["_a_line"])
+               & (j["funding_category"] == awards["_a_cat"])
+               & (j["work_program_code"] == awards["_a_wp"]), "left")
+    awarded = (F.col("_by_amount.row.estimated_fiscal_year") == cfg.base_year) & F.col(
+        "_let_csj").isNotNull()
+    winner = F.when(awarded, F.col("_by_others.row")).otherwise(F.col("_by_amount.row"))
+    amount = F.when(awarded, F.coalesce(F.col("_award"), F.lit(0.0))).otherwise(
+        F.col("_by_amount.row.authorized_amount"))
+    chosen = j.select(winner.alias("_w"), amount.alias("_amount"), "_new_category", "_org_scope",
+                      "_rule_position", "_rank", "_tied")
+    return chosen.select(
+        *[F.col("_amount").alias(c) if c == "authorized_amount" else F.col(f"_w.{c}").alias(c)
+          for c in ADJUSTED_COLUMNS],
+        F.coalesce(F.col("_new_category"), F.col("_w.funding_category")).alias("category"),
         F.col("_org_scope").alias("org_scope"),
         "_rule_position", "_rank", "_tied")
 
 
-def classified_lines(adjusted: DataFrame, category_rules: DataFrame) -> DataFrame:
+def classified_lines(eligible: DataFrame, actuals: DataFrame, category_rules: DataFrame,
+                     cfg: Programme = DEFAULT) -> DataFrame:
     """One row per line key with its refined category and owning scope."""
-    return classified_lines_traced(adjusted, category_rules).select(*CLASSIFIED_COLUMNS)
+    return classified_lines_traced(eligible, actuals, category_rules, cfg).select(
+        *CLASSIFIED_COLUMNS)
 
 
 # -- organisations, quarantine and labels -------------------------------------

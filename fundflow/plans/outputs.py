@@ -97,7 +97,8 @@ class Reconciliation:
 
     @cached_property
     def classified_traced(self) -> DataFrame:
-        return ln.classified_lines_traced(self.adjusted, self.feeds.category_rules)
+        return ln.classified_lines_traced(self.eligible, self.actuals, self.feeds.category_rules,
+                                          self.cfg)
 
     @cached_property
     def classified(self) -> DataFrame:
