@@ -193,9 +193,8 @@ OTHER_COLUMNS = [c for c in ADJUSTED_COLUMNS
                  if c not in LINE_KEY and c not in ("estimated_fiscal_year", "authorized_amount")]
 
 
-def _ascending_nulls_last(c: str) -> list[Column]:
-    """Struct fields that sort a column ascending with NULLs last under ``min``."""
-    return [F.col(c).isNull(), F.col(c)]
+def _other_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in OTHER_COLUMNS]
 
 
 def _rule_candidates(keys: DataFrame, category_rules: DataFrame) -> DataFrame:
@@ -228,32 +227,33 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
 
     The result equals ranking every awarded (adjusted) line of a key by year,
     then amount (descending), then its other columns, and every applicable
-    rule by rank and position.  It is computed without shuffling all lines
-    more than once:
+    rule by rank and position.  It is computed so that no step shuffles more
+    than one row per key after its map side:
 
     * All lines of a key share funding category, WP and PID, hence the same
-      candidate rules, and the same awards.  So one aggregation per key keeps
-      two candidates: the first by (year, amount desc, other columns) and the
-      first by (year, other columns).  ``min`` over a struct is combined
-      map-side, so repeated rows and hot keys shrink before the shuffle.
-    * Rules are matched on the one row per key, on its key partitioning.
-    * Awards are joined last, to one row per key: when the earliest year is the
-      base year of a let project, every such line carries the best awarded
-      total, so the line is the first by its other columns with that total;
-      otherwise the line keeps its own amount and the first candidate wins.
+      candidate rules and the same awards.  The first line by (year, amount
+      desc, other columns) is kept with ``row_number() = 1``; the limit is
+      also applied per task before the shuffle, so repeated rows and hot keys
+      shrink map-side.
+    * For base-year lines (whose amounts, in let projects, are replaced by the
+      key's best award), the first line by its other columns is kept the same
+      way, from that subset only.
+    * Rules are matched on the one row per key, on its key partitioning, and
+      awards are joined last, to one row per key.
     """
     lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
-    others = [f for c in OTHER_COLUMNS for f in _ascending_nulls_last(c)]
-    row = F.struct(*[F.col(c) for c in ADJUSTED_COLUMNS]).alias("row")
-    year = _ascending_nulls_last("estimated_fiscal_year")
-    by_amount = F.struct(*year, F.col("authorized_amount").isNull(), -F.col("authorized_amount"),
-                         *others, row)
-    by_others = F.struct(*year, *others, row)
-    keys = lines.groupBy(*LINE_KEY).agg(F.min(by_amount).alias("_by_amount"),
-                                        F.min(by_others).alias("_by_others"))
-    ruled = _rule_candidates(keys, category_rules)
+    year = F.col("estimated_fiscal_year")
+    first = best_per_key(lines, LINE_KEY, [year.asc_nulls_last(),
+                                           F.col("authorized_amount").desc_nulls_last(),
+                                           *_other_order()])
+    ruled = _rule_candidates(first, category_rules)
 
     let_projects = actuals.select(F.col("csj").alias("_let_csj")).distinct()
+    # Ranked over all base-year lines (not only those of let projects), so the
+    # shuffle is on the line key and never on the project alone.
+    by_others = best_per_key(lines.where(year == cfg.base_year), LINE_KEY, _other_order())
+    by_others = by_others.select(*[F.col(k).alias(f"_o_{k}") for k in LINE_KEY],
+                                 F.struct(*[F.col(c) for c in ADJUSTED_COLUMNS]).alias("_o_row"))
     awards = (actuals.groupBy(F.col("csj").alias("_a_csj"),
                               F.col("funding_line_number").alias("_a_line"),
                               F.col("category").alias("_a_cat"),
@@ -263,11 +263,16 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
     j = j.join(awards, (j["csj"] == awards["_a_csj"]) & (j["funding_line_number"] == awards["_a_line"])
                & (j["funding_category"] == awards["_a_cat"])
                & (j["work_program_code"] == awards["_a_wp"]), "left")
-    awarded = (F.col("_by_amount.row.estimated_fiscal_year") == cfg.base_year) & F.col(
-        "_let_csj").isNotNull()
-    winner = F.when(awarded, F.col("_by_others.row")).otherwise(F.col("_by_amount.row"))
+    same_key = None
+    for k in LINE_KEY:
+        term = j[k].eqNullSafe(by_others[f"_o_{k}"])
+        same_key = term if same_key is None else same_key & term
+    awarded = (year == cfg.base_year) & F.col("_let_csj").isNotNull()
+    j = j.join(by_others, same_key & awarded, "left")
+    own = F.struct(*[F.col(c) for c in ADJUSTED_COLUMNS])
+    winner = F.when(awarded, F.col("_o_row")).otherwise(own)
     amount = F.when(awarded, F.coalesce(F.col("_award"), F.lit(0.0))).otherwise(
-        F.col("_by_amount.row.authorized_amount"))
+        F.col("authorized_amount"))
     chosen = j.select(winner.alias("_w"), amount.alias("_amount"), "_new_category", "_org_scope",
                       "_rule_position", "_rank", "_tied")
     return chosen.select(
