@@ -326,3 +326,12 @@ def build_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
 # -- project hierarchy --------------------------------------------------------
 def controlling_project_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.controlling_project_rollup(scan_table(spark, folder, "project_lines"))
+
+
+def late_awards(spark: SparkSession, folder: str) -> DataFrame:
+    return au.late_awards(scan_table(spark, folder, "lettings"))
+
+
+def change_order_trend(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return au.change_order_trend(r.change_orders, r.feeds.change_order_files, DEFAULT)

@@ -23,7 +23,8 @@ from fundflow.plans.lines import (
     active_rules,
     awarded_lettings,
 )
-from fundflow.sources.feeds import COST_OVERRUNS, typed_view
+from fundflow.plans.change_orders import file_inventory
+from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, typed_view
 
 
 def _diff(a: str, b: str) -> Column:
@@ -381,3 +382,31 @@ def publish_lookup(mpo_lookup: DataFrame) -> DataFrame:
     """Organisation lookup with the change-order alias defaulting to the empty string."""
     return mpo_lookup.withColumn("change_orders_mpo",
                                  F.coalesce(F.col("change_orders_mpo"), F.lit("")))
+
+
+def late_awards(lettings: DataFrame) -> DataFrame:
+    """Per district of the lettings report: awards whose actual let date is after the
+    report's own timestamp (they arrived late), against all awards with both dates."""
+    let = typed_view(lettings, LETTINGS, ["district", "actual_let_date", "timestamp",
+                                         "funding_amount"])
+    dated = let.where(F.col("actual_let_date").isNotNull() & F.col("timestamp").isNotNull())
+    late = F.col("actual_let_date") > F.to_date(F.col("timestamp"))
+    return dated.groupBy("district").agg(
+        F.count(F.lit(1)).alias("awards"),
+        F.count(F.when(late, 1)).alias("late_awards"),
+        exact_sum(F.when(late, F.col("funding_amount"))).alias("late_amount"))
+
+
+def change_order_trend(long: DataFrame, files: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
+    """Every landed snapshot's value per district and metric, in landing order, with the
+    change from the previous snapshot that reported the same district and metric."""
+    inventory = file_inventory(files, cfg).select("file_path", "landed_at")
+    per_file = (long.groupBy("district", "metric_name", "file_path")
+                .agg(exact_sum("metric_value").alias("metric_value"))
+                .join(inventory, "file_path"))
+    w = Window.partitionBy("district", "metric_name").orderBy("landed_at", "file_path")
+    previous = F.lag("metric_value").over(w)
+    return per_file.select(
+        "district", "metric_name", "file_path", "landed_at",
+        F.row_number().over(w).cast("int").alias("revision"), "metric_value",
+        (to_money("metric_value") - to_money(previous)).cast("double").alias("change"))
