@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from fundflow.config import DEFAULT, Programme
 from fundflow.functions.numbers import exact_sum, is_plain_decimal, parse_decimal
-from fundflow.functions.text import full_match, initial_capital
-from fundflow.operators.rules import first_match
+from fundflow.functions.text import full_match, sql_case, sql_literal
 from fundflow.sources.store import ntz_literal
 
 LONG_COLUMNS = ["file_path", "district", "metric_name", "metric_value", "ingested_at"]
@@ -161,33 +160,36 @@ def snapshot(long: DataFrame, files: DataFrame, cfg: Programme = DEFAULT, rank:
 
 
 # -- mapping to categories and labels ----------------------------------------
+def _like_case(column: str, rules, default: str = "NULL") -> str:
+    """SQL CASE mapping a column by case-insensitive LIKE patterns, first match wins."""
+    return sql_case([(f"{column} ILIKE {sql_literal(r.pattern)}", sql_literal(r.value))
+                     for r in rules], default)
+
+
 def _rolled_up(co: DataFrame, cfg: Programme) -> DataFrame:
     """Renamed metrics with the families summed per district, in one aggregation.
 
     Other metrics keep their own values (their repeats collapse, which the
     final de-duplication of the labelled change orders does anyway).
     """
-    name = F.col("metric_name")
-    renamed = first_match([(name.ilike(r.pattern), F.lit(r.value)) for r in cfg.metric_renames],
-                          name)
-    co = co.select("district", renamed.alias("metric_name"), "metric_value")
-    family = first_match([(F.col("metric_name").ilike(r.pattern), F.lit(r.value))
-                          for r in cfg.metric_families])
-    co = co.select("district", F.coalesce(family, F.col("metric_name")).alias("metric_name"),
-                   family.isNotNull().alias("_family"),
-                   F.when(family.isNull(), F.col("metric_value")).alias("_single_value"),
-                   "metric_value")
-    g = co.groupBy("district", "metric_name", "_family", "_single_value").agg(
+    renamed = co.selectExpr("district", f"{_like_case('metric_name', cfg.metric_renames, 'metric_name')}"
+                            " AS metric_name", "metric_value")
+    family = _like_case("metric_name", cfg.metric_families)
+    keyed = renamed.selectExpr(
+        "district", f"coalesce({family}, metric_name) AS metric_name",
+        f"{family} IS NOT NULL AS _family",
+        f"CASE WHEN {family} IS NULL THEN metric_value END AS _single_value", "metric_value")
+    g = keyed.groupBy("district", "metric_name", "_family", "_single_value").agg(
         exact_sum("metric_value").alias("_sum"))
-    value = F.when(F.col("_family"), F.col("_sum")).otherwise(F.col("_single_value"))
-    return g.select("district", "metric_name", value.alias("metric_value"))
+    return g.selectExpr("district", "metric_name",
+                        "CASE WHEN _family THEN _sum ELSE _single_value END AS metric_value")
 
 
-def _category(cfg: Programme) -> Column:
-    name = F.col("metric_name")
-    base = F.split_part(name, F.lit("_"), F.lit(1))
-    refined = [((base == c) & name.ilike(p), F.lit(v)) for c, p, v in cfg.metric_categories]
-    return first_match(refined, base)
+def _category_sql(cfg: Programme) -> str:
+    base = "split_part(metric_name, '_', 1)"
+    refined = [(f"{base} = {sql_literal(c)} AND metric_name ILIKE {sql_literal(p)}", sql_literal(v))
+               for c, p, v in cfg.metric_categories]
+    return sql_case(refined, base)
 
 
 def resolved_districts(districts: DataFrame, eligible: DataFrame, mpo_lookup: DataFrame,
@@ -198,6 +200,7 @@ def resolved_districts(districts: DataFrame, eligible: DataFrame, mpo_lookup: Da
     eligible project lines, compared trimmed and lower-cased, else from the
     organisation whose change-order alias equals the district.  The name is
     that organisation's short name, else the district with an initial capital.
+    Configured districts are forced onto a given abbreviation and name.
     """
     pairs = (eligible.select(F.col("district_division_abbr").alias("_pd_abbr"),
                              F.col("district_division").alias("_pd_district")).distinct()
@@ -207,17 +210,16 @@ def resolved_districts(districts: DataFrame, eligible: DataFrame, mpo_lookup: Da
                             F.col("district_abbr").alias("_mpo_abbr"),
                             F.col("mpo_short").alias("_mpo_short"))
     d = d.join(mpo, d["district"] == mpo["_alias"], "left")
-    district = F.col("district")
-    abbr = F.coalesce(F.col("_pd_abbr"), F.col("_mpo_abbr"))
-    name = F.when((district == F.col("_alias")) & (F.col("_alias") != ""), F.col("_mpo_short")
-                  ).otherwise(initial_capital(district))
-    forced = [(district == d_, F.lit(a)) for d_, a, _ in cfg.district_overrides]
-    forced_name = [(district == d_, F.lit(n)) for d_, _, n in cfg.district_overrides]
-    return d.select(*[c for c in districts.columns],
-                    first_match(forced, abbr).alias("district_division_abbr"),
-                    first_match(forced_name, name).alias("name"),
-                    F.coalesce(district.isin([d_ for d_, _, _ in cfg.district_overrides]),
-                               F.lit(False)).alias("_forced"))
+    forced_abbr = [(f"district = {sql_literal(x)}", sql_literal(a)) for x, a, _ in cfg.district_overrides]
+    forced_name = [(f"district = {sql_literal(x)}", sql_literal(n)) for x, _, n in cfg.district_overrides]
+    forced = " OR ".join(f"district = {sql_literal(x)}" for x, _, _ in cfg.district_overrides)
+    name = ("CASE WHEN district = _alias AND _alias <> '' THEN _mpo_short "
+            "ELSE concat(upper(substring(district, 1, 1)), lower(substring(district, 2))) END")
+    return d.selectExpr(
+        *[f"`{c}`" for c in districts.columns],
+        f"{sql_case(forced_abbr, 'coalesce(_pd_abbr, _mpo_abbr)')} AS district_division_abbr",
+        f"{sql_case(forced_name, name)} AS name",
+        f"coalesce({forced or 'false'}, false) AS _forced")
 
 
 def change_orders_by_label(current: DataFrame, eligible: DataFrame, mpo_lookup: DataFrame,
@@ -229,16 +231,16 @@ def change_orders_by_label(current: DataFrame, eligible: DataFrame, mpo_lookup:
     the district and labels the row; duplicates are removed at the end.
     """
     co = _rolled_up(current.select("district", "metric_name", "metric_value"), cfg)
-    co = co.withColumn("category", _category(cfg)).where(F.col("category") != cfg.dropped_category)
+    co = co.selectExpr("*", f"{_category_sql(cfg)} AS category").where(
+        F.col("category") != cfg.dropped_category)
     resolved = resolved_districts(co, eligible, mpo_lookup, cfg)
-    name = F.col("metric_name")
-    generic = F.concat(F.col("district_division_abbr"), F.lit(" - "), F.col("name"))
-    label = first_match([(F.col("_forced"), generic)]
-                        + [(name.ilike(r.pattern), F.lit(r.value)) for r in cfg.metric_labels],
-                        generic)
-    return resolved.select(
-        "district", label.alias("district_mpo_division"), "category", "metric_name",
-        F.col("metric_value").alias("change_orders_amount")).distinct()
+    generic = "concat(district_division_abbr, ' - ', name)"
+    label = sql_case([("_forced", generic)]
+                     + [(f"metric_name ILIKE {sql_literal(r.pattern)}", sql_literal(r.value))
+                        for r in cfg.metric_labels], generic)
+    return resolved.selectExpr(
+        "district", f"{label} AS district_mpo_division", "category", "metric_name",
+        "metric_value AS change_orders_amount").distinct()
 
 
 def district_label_crosswalk(current: DataFrame, eligible: DataFrame, mpo_lookup: DataFrame,

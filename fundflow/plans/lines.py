@@ -193,8 +193,13 @@ OTHER_COLUMNS = [c for c in ADJUSTED_COLUMNS
                  if c not in LINE_KEY and c not in ("estimated_fiscal_year", "authorized_amount")]
 
 
-def _other_order() -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in OTHER_COLUMNS]
+def _other_order() -> list[str]:
+    return [f"`{c}` ASC NULLS LAST" for c in OTHER_COLUMNS]
+
+
+def _row_struct(prefix: str = "") -> Column:
+    """All adjusted-line columns as one struct (built from SQL text)."""
+    return F.expr("struct(" + ", ".join(f"`{prefix}{c}` AS `{c}`" for c in ADJUSTED_COLUMNS) + ")")
 
 
 def _rule_candidates(keys: DataFrame, category_rules: DataFrame) -> DataFrame:
@@ -243,9 +248,8 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
     """
     lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
     year = F.col("estimated_fiscal_year")
-    first = best_per_key(lines, LINE_KEY, [year.asc_nulls_last(),
-                                           F.col("authorized_amount").desc_nulls_last(),
-                                           *_other_order()])
+    first = best_per_key(lines, LINE_KEY, ["estimated_fiscal_year ASC NULLS LAST",
+                                           "authorized_amount DESC NULLS LAST", *_other_order()])
     ruled = _rule_candidates(first, category_rules)
 
     let_projects = actuals.select(F.col("csj").alias("_let_csj")).distinct()
@@ -253,7 +257,7 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
     # shuffle is on the line key and never on the project alone.
     by_others = best_per_key(lines.where(year == cfg.base_year), LINE_KEY, _other_order())
     by_others = by_others.select(*[F.col(k).alias(f"_o_{k}") for k in LINE_KEY],
-                                 F.struct(*[F.col(c) for c in ADJUSTED_COLUMNS]).alias("_o_row"))
+                                 _row_struct().alias("_o_row"))
     awards = (actuals.groupBy(F.col("csj").alias("_a_csj"),
                               F.col("funding_line_number").alias("_a_line"),
                               F.col("category").alias("_a_cat"),
@@ -269,17 +273,16 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
         same_key = term if same_key is None else same_key & term
     awarded = (year == cfg.base_year) & F.col("_let_csj").isNotNull()
     j = j.join(by_others, same_key & awarded, "left")
-    own = F.struct(*[F.col(c) for c in ADJUSTED_COLUMNS])
+    own = _row_struct()
     winner = F.when(awarded, F.col("_o_row")).otherwise(own)
     amount = F.when(awarded, F.coalesce(F.col("_award"), F.lit(0.0))).otherwise(
         F.col("authorized_amount"))
     chosen = j.select(winner.alias("_w"), amount.alias("_amount"), "_new_category", "_org_scope",
                       "_rule_position", "_rank", "_tied")
-    return chosen.select(
-        *[F.col("_amount").alias(c) if c == "authorized_amount" else F.col(f"_w.{c}").alias(c)
+    return chosen.selectExpr(
+        *["_amount AS authorized_amount" if c == "authorized_amount" else f"_w.`{c}` AS `{c}`"
           for c in ADJUSTED_COLUMNS],
-        F.coalesce(F.col("_new_category"), F.col("_w.funding_category")).alias("category"),
-        F.col("_org_scope").alias("org_scope"),
+        "coalesce(_new_category, _w.funding_category) AS category", "_org_scope AS org_scope",
         "_rule_position", "_rank", "_tied")
 
 
