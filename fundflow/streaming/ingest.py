@@ -103,10 +103,12 @@ def refresh_on_arrival(spark: SparkSession, landing: str, checkpoint: str, store
                 return
         lines = batch.where(F.col("file_path") == newest["file_path"])
         store.replace(table, co.load_change_orders(lines, load_start(), cfg))
-        store.replace(source_table, spark.createDataFrame(
-            [(newest["file_path"], newest["landed_at"])], "file_path string, landed_at timestamp"))
         if rebuild is not None:
             rebuild(store)
+        # Recorded last: a batch that fails before this point is replayed in full
+        # after a restart, snapshot and rebuild included.
+        store.replace(source_table, spark.createDataFrame(
+            [(newest["file_path"], newest["landed_at"])], "file_path string, landed_at timestamp"))
 
     return _run(landed_lines(spark, landing, files_per_batch), refresh, checkpoint, once)
 

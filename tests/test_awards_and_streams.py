@@ -67,3 +67,17 @@ def test_refresh_keeps_newest_sheet(spark, small_dir, scratch):
     expected = co.load_change_orders(files.where(F.col("file_path") == newest))
     assert _rows(got.drop("ingested_at")) == _rows(expected.drop("ingested_at"))
     assert rebuilt
+
+
+def test_award_stream_resumes_after_restart(spark, small_dir, scratch):
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    lettings = scan_table(spark, small_dir, "lettings")
+    part = F.pmod(F.xxhash64(*lettings.columns), F.lit(3))
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
+    # Two chunks land, the stream runs and stops; the last chunk lands later.
+    for i in (0, 1):
+        lettings.where(part == i).coalesce(1).write.parquet(f"{landing}/{i:05d}")
+    ingest.stream_latest_awards(spark, landing, ckpt, store, files_per_batch=1).awaitTermination()
+    lettings.where(part == 2).coalesce(1).write.parquet(f"{landing}/00002")
+    ingest.stream_latest_awards(spark, landing, ckpt, store, files_per_batch=1).awaitTermination()
+    assert _rows(store.read("awards")) == _rows(latest_awards(award_rows(lettings)))
