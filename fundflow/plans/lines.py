@@ -379,10 +379,6 @@ def line_label_sql(cfg: Programme = DEFAULT) -> str:
     return sql_case(branches, "district_division")
 
 
-def line_label(cfg: Programme = DEFAULT) -> Column:
-    return F.expr(line_label_sql(cfg))
-
-
 def merged_labels(mpo_lookup: DataFrame) -> DataFrame:
     """Member labels of multi-district organisations and the merged label they fold into.
 
