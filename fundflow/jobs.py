@@ -36,221 +36,271 @@ def _run(spark: SparkSession, folder: str) -> Reconciliation:
 
 # -- project lines ------------------------------------------------------------
 def extract_project_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Project lines inside the planning horizon whose project is not cancelled."""
     return _run(spark, folder).extracted
 
 
 def eligible_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved construction lines of the horizon, without cancelled, withdrawn and right-of-way categories."""
     return _run(spark, folder).eligible
 
 
 def rolling_horizon_lines(spark: SparkSession, folder: str,
                           as_of: _dt.date = _dt.date(2026, 10, 1)) -> DataFrame:
+    """Lines of the ten-year horizon that starts at the fiscal year of ``as_of`` (turning over in September)."""
     return ln.rolling_horizon_lines(Feeds.from_folder(spark, folder).project_lines, as_of, DEFAULT)
 
 
 def active_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of the classification rules."""
     return _run(spark, folder).rules
 
 
 def actual_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Awarded base-year lettings joined to their overrun charges, with each let line's new total."""
     return _run(spark, folder).actuals
 
 
 def adjusted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with base-year estimates of let projects replaced by awarded totals, original amount kept."""
     return _run(spark, folder).adjusted
 
 
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per key with its refined category and owning scope from the versioned rules."""
     return _run(spark, folder).classified
 
 
 def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified lines with the planning organisation's short name."""
     return _run(spark, folder).enriched
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that cannot be placed under an organisation, with the first reason."""
     return _run(spark, folder).rejected
 
 
 def labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines with reporting label and delivery method."""
     return _run(spark, folder).labelled
 
 
 def programmed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Programmed amount per parent category, category, label and fiscal year."""
     return _run(spark, folder).programmed
 
 
 # -- targets ------------------------------------------------------------------
 def targets_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The target sheet as one row per category, label, year and carryover."""
     return _run(spark, folder).targets
 
 
 def scoped_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets with the label's organisation type and the scopes expected for the category."""
     return _run(spark, folder).scoped
 
 
 def normal_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets whose label type fits a scope of their category (plus agreed allowances)."""
     return _run(spark, folder).normal
 
 
 def exception_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Mismatched targets still reported under the three exception policies."""
     return _run(spark, folder).exceptions
 
 
 def programmed_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Programmed amounts beside conforming targets and carryovers, either side kept."""
     return _run(spark, folder).programmed_vs_target
 
 
 def balanced_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals with exception targets appended and statewide pools allocated to members."""
     return _run(spark, folder).balanced
 
 
 # -- change orders ------------------------------------------------------------
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory of landed files: landing time, lines, whether the load reads it, the newest one."""
     return co.landed_files(Feeds.from_folder(spark, folder).change_order_files, DEFAULT)
 
 
 def change_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each read change-order sheet's metric columns in file order."""
     return co.change_order_headers(Feeds.from_folder(spark, folder).change_order_files, DEFAULT)
 
 
 def unparsed_change_order_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Change-order cells that count as 0 because they are not plain numbers."""
     return co.unparsed_change_order_cells(Feeds.from_folder(spark, folder).change_order_files,
                                           DEFAULT)
 
 
 def change_orders_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest change-order sheet mapped to categories and reporting labels."""
     return _run(spark, folder).change_orders_by_label
 
 
 def totals_with_change_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced totals with base-year change orders attached."""
     return _run(spark, folder).totals_with_change_orders
 
 
 def district_label_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """How each change-order district resolves to an abbreviation, a name and a label."""
     r = _run(spark, folder)
     return co.district_label_crosswalk(r.current_change_orders, r.eligible,
                                        r.feeds.mpo_lookup, DEFAULT)
 
 
 def change_order_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The two newest change-order sheets compared per district and metric."""
     r = _run(spark, folder)
     return co.change_order_snapshot_diff(r.change_orders, r.feeds.change_order_files, DEFAULT)
 
 
 # -- outputs ------------------------------------------------------------------
 def project_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Published project-level output, sorted by label, district, project, category and year."""
     return _run(spark, folder).project_detail
 
 
 def funding_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Published summary per category, label and year: programmed, target, carryover, combined, change orders."""
     return _run(spark, folder).funding_summary
 
 
 def variance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Published report of lines that could not be classified, with the reason."""
     return _run(spark, folder).variance_report
 
 
 # -- audits -------------------------------------------------------------------
 def letting_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per let project, base-year amount before and after awarded totals."""
     r = _run(spark, folder)
     return au.letting_adjustments(r.adjusted, r.actuals, DEFAULT)
 
 
 def vanished_let_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-year let lines set to 0 for want of a usable awarded total."""
     return au.vanished_let_amounts(_run(spark, folder).adjusted_traced)
 
 
 def unmatched_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Awards reaching no project line, and lettings without an overrun row."""
     r = _run(spark, folder)
     return au.unmatched_actuals(r.feeds.lettings, r.feeds.cost_overruns, r.eligible, r.actuals,
                                 DEFAULT)
 
 
 def collapsed_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line keys where several rows collapse into one, with the money dropped."""
     r = _run(spark, folder)
     return au.collapsed_duplicate_lines(r.adjusted, r.classified)
 
 
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and money won by each active rule, and by no rule."""
     r = _run(spark, folder)
     return au.rule_coverage(r.classified_traced, r.feeds.category_rules)
 
 
 def rule_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Line keys where rule order decides between rules of equal rank."""
     return au.rule_ties(_run(spark, folder).classified_traced)
 
 
 def funding_by_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Programmed lines and money per owning scope and year."""
     return au.funding_by_scope(_run(spark, folder).enriched)
 
 
 def target_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations programmed without a target, or targeted without programming."""
     return au.target_gaps(_run(spark, folder).programmed_vs_target)
 
 
 def over_programmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels and years programmed beyond target plus carryover."""
     return au.over_programmed(_run(spark, folder).balanced)
 
 
 def pool_conservation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pooled category and year, pool targets before and after allocation."""
     return au.pool_conservation(_run(spark, folder).balanced_traced, DEFAULT)
 
 
 def fold_carryover(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary variant with the base year including carryovers in the programmed amount."""
     return au.fold_carryover(_run(spark, folder).programmed_vs_target, DEFAULT)
 
 
 def unmatched_change_order_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Change-order districts that reach no label or no base-year total."""
     r = _run(spark, folder)
     return au.unmatched_change_order_districts(r.change_orders_by_label, r.balanced, DEFAULT)
 
 
 def summary_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the funding summary that occur more than once."""
     return au.summary_key_duplicates(_run(spark, folder).totals_with_change_orders)
 
 
 def detail_summary_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Programmed amount per key in the project detail against the funding summary."""
     r = _run(spark, folder)
     return au.detail_summary_consistency(r.labelled, r.totals_with_change_orders)
 
 
 def rejected_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Unplaced lines and money per reason and district."""
     r = _run(spark, folder)
     return au.rejected_by_reason(r.rejected.where(r.rejected["category"] != DEFAULT.dropped_category))
 
 
 def top_projects_per_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest projects of each reporting label."""
     return au.top_projects_per_label(_run(spark, folder).labelled)
 
 
 def programmed_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Programmed and original money per district and year, with project counts."""
     return au.programmed_by_district(_run(spark, folder).labelled)
 
 
 def delivery_method_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of programmed money delivered by design-build per label and year."""
     return au.delivery_method_share(_run(spark, folder).labelled, DEFAULT)
 
 
 def approx_distinct_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct projects per label and year (HyperLogLog)."""
     return au.approx_distinct_projects(_run(spark, folder).labelled)
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of line amounts per category."""
     return au.approx_amount_quantiles(_run(spark, folder).labelled)
 
 
 def impute_missing_mpo(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed organisation for MPO-scoped lines without one, when the district has one."""
     r = _run(spark, folder)
     return au.impute_missing_mpo(r.enriched, r.feeds.mpo_lookup)
 
 
 def unknown_mpo_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Organisation names on eligible lines against the lookup, compared exactly."""
     r = _run(spark, folder)
     return au.unknown_mpo_names(r.eligible, r.feeds.mpo_lookup)
 
 
 def check_reference_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup rows breaking their not-null and uniqueness constraints."""
     f = Feeds.from_folder(spark, folder)
     return au.check_reference_constraints(f.mpo_lookup, f.category_rules)
 
@@ -258,11 +308,13 @@ def check_reference_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def supersede_rules(spark: SparkSession, folder: str, category: str = "12",
                     at: _dt.datetime = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc),
                     new_scope: str = "Statewide") -> DataFrame:
+    """Rules with a category's open versions closed at ``at`` and successors appended."""
     return au.supersede_rules(Feeds.from_folder(spark, folder).category_rules, category, at,
                               new_scope)
 
 
 def check_feed_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and typed column, the counts of unparseable and empty values."""
     f = Feeds.from_folder(spark, folder)
     return union_all(feed_type_report(f.target_sheet, TARGET_SHEET),
                      feed_type_report(f.cost_overruns, COST_OVERRUNS),
@@ -286,18 +338,22 @@ def _loaded(spark: SparkSession, folder: str, spec, store: Warehouse | None = No
 
 
 def load_target_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the target sheet into the warehouse; no rows if any value fails to parse."""
     return _loaded(spark, folder, TARGET_SHEET)
 
 
 def load_cost_overruns(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cost-overrun report into the warehouse; no rows if any value fails to parse."""
     return _loaded(spark, folder, COST_OVERRUNS)
 
 
 def load_lettings(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lettings report into the warehouse; no rows if any value fails to parse."""
     return _loaded(spark, folder, LETTINGS)
 
 
 def load_change_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every landed change-order sheet into the long table and store it."""
     store = _warehouse(spark)
     files = scan_table(spark, folder, "change_order_files")
     store.replace("change_orders_long", co.load_change_orders(files, load_start(), DEFAULT))
@@ -305,33 +361,40 @@ def load_change_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create and publish the rule and organisation tables with their defaults."""
     return maintenance.publish_reference_tables(_warehouse(spark), Feeds.from_folder(spark, folder),
                                                 load_start())
 
 
 def merge_update_mpo_abbr(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the organisation lookup with abbreviations observed on project lines."""
     f = Feeds.from_folder(spark, folder)
     return maintenance.merge_update_lookup(_warehouse(spark), f.mpo_lookup, f.project_lines)
 
 
 def upsert_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the lettings report into the keyed store of awards."""
     store = _warehouse(spark)
     return maintenance.upsert_awards(store, "awards", scan_table(spark, folder, "lettings"))
 
 
 def build_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feeds, rebuild and publish the three outputs, and report their sizes."""
     return maintenance.build_all_outputs(spark, folder, _warehouse(spark), DEFAULT)
 
 
 # -- project hierarchy --------------------------------------------------------
 def controlling_project_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each project's ultimate controlling project and its distance to it."""
     return hierarchy.controlling_project_rollup(scan_table(spark, folder, "project_lines"))
 
 
 def late_awards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district, awards whose actual let date is after the report timestamp."""
     return au.late_awards(scan_table(spark, folder, "lettings"))
 
 
 def change_order_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed sheet's value per district and metric, with the change between sheets."""
     r = _run(spark, folder)
     return au.change_order_trend(r.change_orders, r.feeds.change_order_files, DEFAULT)
