@@ -267,33 +267,30 @@ def totals_with_change_orders(balanced: DataFrame, co_labelled: DataFrame,
     and the grouping counts each group's rows, so rows of other years (which
     are never merged) are restored exactly by repeating them.
     """
-    c = co_labelled.select(F.col("category").alias("_c_category"),
-                           F.col("district_mpo_division").alias("_c_label"),
-                           F.col("change_orders_amount").alias("_c_amount"))
+    c = co_labelled.selectExpr("category AS _c_category", "district_mpo_division AS _c_label",
+                               "change_orders_amount AS _c_amount")
     b = balanced
     j = b.join(c, (b["category"] == c["_c_category"])
                & (F.lower(b["district_mpo_division"]) == F.lower(c["_c_label"]))
                & (b["fy"] == cfg.base_year), "full")
     # The programmed amount is never NULL on the totals side: it marks presence.
-    present = F.col("total_authorized_amount").isNotNull()
-    base = ~present | (F.col("fy") == cfg.base_year)
+    base = f"(total_authorized_amount IS NULL OR fy = {cfg.base_year})"
     measures = ["total_authorized_amount", "total_targets", "carryovers",
                 "targets_carryovers_combined"]
-    rows = j.select(
-        F.coalesce("category", "_c_category").alias("category"),
-        F.coalesce("district_mpo_division", "_c_label").alias("district_mpo_division"),
-        F.when(present, F.col("fy")).otherwise(F.lit(cfg.base_year)).alias("fy"),
-        *[F.when(base, F.coalesce(F.col(m), F.lit(0.0))).otherwise(F.col(m)).alias(m)
-          for m in measures],
-        F.coalesce("_c_amount", F.lit(0.0)).alias("_c_amount"),
-        base.alias("_base"))
-    rows = rows.where(F.col("fy").isNotNull() & (F.col("category") != cfg.dropped_category))
+    rows = j.selectExpr(
+        "coalesce(category, _c_category) AS category",
+        "coalesce(district_mpo_division, _c_label) AS district_mpo_division",
+        f"CASE WHEN total_authorized_amount IS NOT NULL THEN fy ELSE {cfg.base_year} END AS fy",
+        *[f"CASE WHEN {base} THEN coalesce({m}, 0D) ELSE {m} END AS {m}" for m in measures],
+        "coalesce(_c_amount, 0D) AS _c_amount", f"{base} AS _base")
+    rows = rows.where(f"fy IS NOT NULL AND category <> {sql_literal(cfg.dropped_category)}")
     keys = ["category", "district_mpo_division", "fy"] + measures
     grouped = rows.groupBy(*keys, "_base").agg(
         exact_sum("_c_amount").alias("change_orders_amount"), F.count(F.lit(1)).alias("_n"))
-    copies = F.when(F.col("_base"), F.lit(1)).otherwise(F.col("_n")).cast("int")
-    return grouped.select(*keys, "change_orders_amount",
-                          F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+    return grouped.selectExpr(
+        *keys, "change_orders_amount",
+        "explode(array_repeat(0, CAST(CASE WHEN _base THEN 1 ELSE _n END AS INT))) AS _copy"
+    ).drop("_copy")
 
 
 def change_order_snapshot_diff(long: DataFrame, files: DataFrame,

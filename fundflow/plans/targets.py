@@ -7,12 +7,12 @@ line-derived data (``programmed_vs_target``) runs after aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.config import DEFAULT, Programme
-from fundflow.functions.numbers import exact_sum, to_money
-from fundflow.functions.text import full_match
+from fundflow.functions.numbers import MONEY, exact_sum
+from fundflow.functions.text import full_match, sql_literal
 from fundflow.operators.filters import drop_marker_rows
 from fundflow.operators.joins import reconcile
 from fundflow.operators.reshape import unpivot_periods
@@ -141,43 +141,38 @@ def programmed_vs_target(programmed: DataFrame, normal: DataFrame) -> DataFrame:
                     "total_targets", "carryovers")
 
 
-def _pool(cfg: Programme) -> Column:
-    cat, label = F.col("category"), F.col("district_mpo_division")
-    cond = None
-    for c, exact, prefix in cfg.pools:
-        test = (label == exact) if exact is not None else label.ilike(prefix + "%")
-        term = (cat == c) & test
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def balanced_totals_traced(pvt: DataFrame, exceptions: DataFrame,
                            cfg: Programme = DEFAULT) -> DataFrame:
     """``balanced_totals`` plus ``_member``, ``_pool`` and ``_target_before``
     (the target before pool allocation)."""
-    ex = exceptions.select("category", "district_mpo_division", "fy",
-                           F.lit(0.0).alias("total_authorized_amount"), "total_targets",
-                           "carryovers")
+    ex = exceptions.selectExpr("category", "district_mpo_division", "fy",
+                               "0D AS total_authorized_amount", "total_targets", "carryovers")
     rows = pvt.unionByName(ex)
-    cat, label = F.col("category"), F.col("district_mpo_division")
-    member = (cat.isin([c for c, _, _ in cfg.pools])
-              & ~label.ilike(cfg.member_exclusion_prefix + "%"))
-    rows = rows.select("*", F.coalesce(member, F.lit(False)).alias("_member"),
-                       F.coalesce(_pool(cfg), F.lit(False)).alias("_pool"),
-                       F.col("total_targets").alias("_target_before"))
-    rows = rows.withColumn("total_targets", F.when(F.col("_member"), F.col(
-        "total_authorized_amount")).otherwise(F.col("total_targets")))
-    w = Window.partitionBy("category", "fy")
-    members_total = F.sum(F.when(F.col("_member"), to_money("total_targets"))).over(w)
-    members_count = F.count(F.when(F.col("_member"), 1)).over(w)
-    adjusted = F.when(F.col("_pool") & F.col("fy").isNotNull() & (members_count > 0),
-                      F.col("total_targets") - members_total.cast("double")
-                      ).otherwise(F.col("total_targets"))
-    out = rows.withColumn("total_targets", adjusted)
-    return out.select(
+    pooled = ", ".join(sql_literal(c) for c, _, _ in cfg.pools)
+    member = (f"coalesce(category IN ({pooled}) AND NOT district_mpo_division ILIKE "
+              f"{sql_literal(cfg.member_exclusion_prefix + '%')}, false)")
+    pool = " OR ".join(
+        f"(category = {sql_literal(c)} AND "
+        + (f"district_mpo_division = {sql_literal(exact)}" if exact is not None
+           else f"district_mpo_division ILIKE {sql_literal(prefix + '%')}") + ")"
+        for c, exact, prefix in cfg.pools)
+    rows = rows.selectExpr(
+        "category", "district_mpo_division", "fy", "total_authorized_amount",
+        f"CASE WHEN {member} THEN total_authorized_amount ELSE total_targets END AS total_targets",
+        "carryovers", f"{member} AS _member", f"coalesce({pool}, false) AS _pool",
+        "total_targets AS _target_before")
+    window = "OVER (PARTITION BY category, fy)"
+    allocated = (f"CASE WHEN _pool AND fy IS NOT NULL "
+                 f"AND count(CASE WHEN _member THEN 1 END) {window} > 0 "
+                 f"THEN total_targets - CAST(sum(CASE WHEN _member THEN "
+                 f"CAST(total_targets AS {MONEY}) END) {window} AS DOUBLE) "
+                 f"ELSE total_targets END")
+    out = rows.selectExpr("category", "district_mpo_division", "fy", "total_authorized_amount",
+                          f"{allocated} AS total_targets", "carryovers", "_member", "_pool",
+                          "_target_before")
+    return out.selectExpr(
         "category", "district_mpo_division", "fy", "total_authorized_amount", "total_targets",
-        "carryovers",
-        (F.col("total_targets") + F.col("carryovers")).alias("targets_carryovers_combined"),
+        "carryovers", "total_targets + carryovers AS targets_carryovers_combined",
         "_member", "_pool", "_target_before")
 
 
