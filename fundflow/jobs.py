@@ -8,6 +8,7 @@ tables use a warehouse in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -374,7 +375,8 @@ def merge_update_mpo_abbr(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_actuals(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the lettings report into the keyed store of awards."""
-    store = _warehouse(spark)
+    # The store of this job starts empty: a new warehouse folder for each run.
+    store = Warehouse.in_shared_folder(spark, f"fundflow-awards-{uuid.uuid4().hex[:12]}")
     return maintenance.upsert_awards(store, "awards", scan_table(spark, folder, "lettings"))
 
 
