@@ -1,4 +1,7 @@
-"""Typed loads through the warehouse: failure keeps the old rows, repeats are stable."""
+"""Typed loads through the warehouse: failure keeps the old rows, repeats are stable.
+
+Sheet rows built here are made up for the test, with deliberately bad values.
+"""
 
 from __future__ import annotations
 
