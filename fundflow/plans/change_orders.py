@@ -30,6 +30,17 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
+def csv_fields_sql(line: str) -> str:
+    """SQL for the fields of one CSV record: comma-separated, ``"``-quoted, ``""``
+    inside quotes.  Each field is trimmed of spaces, unquoted, trimmed again,
+    and an empty field becomes NULL."""
+    sep = sql_literal(CSV_FIELD_SEPARATOR)
+    return (f"transform(split({line}, {sep}, -1), f -> nullif(trim(CASE "
+            "WHEN trim(f) RLIKE '^\".*\"$' AND length(trim(f)) >= 2 "
+            "THEN replace(regexp_replace(substring(trim(f), 2), '\"$', ''), '\"\"', '\"') "
+            "ELSE trim(f) END), ''))")
+
+
 def csv_fields(line: Column) -> Column:
     """Fields of one CSV record: comma-separated, ``"``-quoted, ``""`` inside quotes.
 
@@ -78,30 +89,32 @@ def matching_lines(files: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: cleaned header names and the 0-based district position (-1 if none)."""
-    head = lines.where(F.col("line_no") == 1).select(
-        "file_path", "landed_at", csv_fields(F.col("line_text")).alias("_raw_headers"))
-    lowered = F.transform("_raw_headers", lambda h: F.lower(h))
-    pos = F.array_position(lowered, F.lit("district")).cast("int") - 1
-    return head.select("file_path", "landed_at", "_raw_headers",
-                       F.transform("_raw_headers", metric_name).alias("_headers"),
-                       pos.alias("_district_pos"))
+    head = lines.where(F.col("line_no") == 1).selectExpr(
+        "file_path", "landed_at", f"{csv_fields_sql('line_text')} AS _raw_headers")
+    return head.selectExpr(
+        "file_path", "landed_at", "_raw_headers",
+        "transform(_raw_headers, h -> replace(replace(h, ' - ', '_'), ' ', '_')) AS _headers",
+        "CAST(array_position(transform(_raw_headers, h -> lower(h)), 'district') AS INT) - 1"
+        " AS _district_pos")
 
 
 def change_order_cells(lines: DataFrame) -> DataFrame:
-    """Every (data line, metric) cell of the given files, with its cleaned raw text."""
+    """Every (data line, metric) cell of the given files, with its cleaned raw text.
+
+    Each data line meets its file's header row (one small row per file) and
+    ``transform``/``explode`` pair each field with its header name by position.
+    """
     headers = file_headers(lines).select("file_path", "_headers", "_district_pos")
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_path", "line_no", csv_fields(F.col("line_text")).alias("_fields"))
+    data = lines.where(F.col("line_no") > 1).selectExpr(
+        "file_path", "line_no", f"{csv_fields_sql('line_text')} AS _fields")
     j = data.join(headers, "file_path", "inner")
-    district = F.when(F.col("_district_pos") >= 0, F.get(F.col("_fields"), F.col("_district_pos")))
-    cells = F.filter(
-        F.transform("_headers", lambda h, i: F.struct(
-            h.alias("metric_name"), F.get(F.col("_fields"), i).alias("raw_value"),
-            i.alias("_pos"))),
-        lambda c: c["_pos"] != F.col("_district_pos"))
-    return (j.select("file_path", "line_no", district.alias("district"),
-                     F.explode(cells).alias("_cell"))
-            .select("file_path", "line_no", "district", "_cell.metric_name", "_cell.raw_value"))
+    return j.selectExpr(
+        "file_path", "line_no",
+        "CASE WHEN _district_pos >= 0 THEN get(_fields, _district_pos) END AS district",
+        "explode(filter(transform(_headers, (h, i) -> named_struct('metric_name', h, "
+        "'raw_value', get(_fields, i), 'pos', i)), c -> c.pos <> _district_pos)) AS _cell"
+    ).selectExpr("file_path", "line_no", "district", "_cell.metric_name AS metric_name",
+                 "_cell.raw_value AS raw_value")
 
 
 def load_change_orders(files: DataFrame, ingested_at=None, cfg: Programme = DEFAULT) -> DataFrame:
