@@ -252,7 +252,6 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
                                            "authorized_amount DESC NULLS LAST", *_other_order()])
     ruled = _rule_candidates(first, category_rules)
 
-    let_projects = actuals.select(F.col("csj").alias("_let_csj")).distinct()
     # Ranked over all base-year lines (not only those of let projects), so the
     # shuffle is on the line key and never on the project alone.
     by_others = best_per_key(lines.where(year == cfg.base_year), LINE_KEY, _other_order())
@@ -263,6 +262,8 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
                               F.col("category").alias("_a_cat"),
                               F.col("work_program").alias("_a_wp"))
               .agg(F.max(F.coalesce(F.col("new_total"), F.lit(0.0))).alias("_award")))
+    # Projects with any award, from the same aggregate (the award join runs once).
+    let_projects = awards.select(F.col("_a_csj").alias("_let_csj")).distinct()
     j = ruled.join(let_projects, ruled["csj"] == let_projects["_let_csj"], "left")
     j = j.join(awards, (j["csj"] == awards["_a_csj"]) & (j["funding_line_number"] == awards["_a_line"])
                & (j["funding_category"] == awards["_a_cat"])
