@@ -64,3 +64,30 @@ def test_type_report_counts(spark, small_dir):
            for r in feed_type_report(rows, TARGET_SHEET).collect()}
     assert got["carryovers"] == (1, 0) and got["fy_2026"] == (1, 1) and got["fy_2035"] == (0, 2)
     assert len(got) == 11
+
+
+def test_append_keeps_earlier_rows_until_a_replace(spark, scratch):
+    store = Warehouse(spark, scratch)
+    one = spark.createDataFrame([(1,)], "x int")
+    two = spark.createDataFrame([(2,), (3,)], "x int")
+    assert store.append("t", one) == 1
+    assert store.append("t", two) == 2
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
+    store.replace("t", one)
+    assert [r.x for r in store.read("t").collect()] == [1]
+    assert store.publish_columns("t", "t_view", ["x"]).count() == 1
+    assert not store.is_empty("t")
+
+
+def test_session_settings_keep_caller_values():
+    from fundflow.session import RECOMMENDED, configure
+    seen = {}
+
+    class Recorder:
+        def config(self, key, value):
+            seen[key] = value
+            return self
+
+    configure(Recorder(), {"spark.sql.session.timeZone": "Europe/Paris"})
+    assert seen["spark.sql.session.timeZone"] == "Europe/Paris"
+    assert seen["spark.sql.adaptive.enabled"] == RECOMMENDED["spark.sql.adaptive.enabled"]
