@@ -108,26 +108,27 @@ def exception_targets(scoped: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
     statewide scope.  The policies cover disjoint categories, so one
     aggregation serves all three (the first and last group by every column).
     """
-    org, exp, cat = F.lower(F.col("org_type")), F.lower(F.col("expected_org_type")), F.col("category")
-    mismatched = scoped.where(org != exp).distinct()
-    nonzero = (cat.isin(list(cfg.exception_nonzero_categories))
-               & ((F.col("carryovers") != 0) | (F.col("total_targets") != 0)))
-    pooled = (cat.isin(list(cfg.exception_pooled_categories))
-              & (org == "statewide") & (exp == "district"))
-    other = cat.isin(list(cfg.exception_other_categories)) & (org == "other") & (exp == "statewide")
-    pooled = F.coalesce(pooled, F.lit(False))
-    kept = mismatched.where(F.coalesce(nonzero, F.lit(False)) | pooled
-                            | F.coalesce(other, F.lit(False)))
-    keyed = kept.select(*SCOPED_COLUMNS, pooled.alias("_pooled"),
-                        F.when(~pooled, F.col("carryovers")).alias("_c_key"),
-                        F.when(~pooled, F.col("total_targets")).alias("_t_key"))
+    def listed(categories) -> str:
+        return f"category IN ({', '.join(sql_literal(c) for c in categories)})"
+
+    mismatched = scoped.where("lower(org_type) <> lower(expected_org_type)").distinct()
+    nonzero = (f"coalesce({listed(cfg.exception_nonzero_categories)} "
+               "AND (carryovers <> 0 OR total_targets <> 0), false)")
+    pooled = (f"coalesce({listed(cfg.exception_pooled_categories)} AND lower(org_type) = "
+              "'statewide' AND lower(expected_org_type) = 'district', false)")
+    other = (f"coalesce({listed(cfg.exception_other_categories)} AND lower(org_type) = 'other' "
+             "AND lower(expected_org_type) = 'statewide', false)")
+    keyed = mismatched.where(f"{nonzero} OR {pooled} OR {other}").selectExpr(
+        *SCOPED_COLUMNS, f"{pooled} AS _pooled",
+        f"CASE WHEN NOT {pooled} THEN carryovers END AS _c_key",
+        f"CASE WHEN NOT {pooled} THEN total_targets END AS _t_key")
     g = keyed.groupBy("category", "district_mpo_division", "fy", "org_type", "expected_org_type",
                       "_pooled", "_c_key", "_t_key").agg(
         exact_sum("carryovers").alias("_c_sum"), exact_sum("total_targets").alias("_t_sum"))
-    return g.select(
+    return g.selectExpr(
         "category", "district_mpo_division", "fy",
-        F.when(F.col("_pooled"), F.col("_c_sum")).otherwise(F.col("_c_key")).alias("carryovers"),
-        F.when(F.col("_pooled"), F.col("_t_sum")).otherwise(F.col("_t_key")).alias("total_targets"),
+        "CASE WHEN _pooled THEN _c_sum ELSE _c_key END AS carryovers",
+        "CASE WHEN _pooled THEN _t_sum ELSE _t_key END AS total_targets",
         "org_type", "expected_org_type")
 
 
