@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.llm import exact_copies, language_model, licenses, mixing, packing, personal_data, quality, urls, warc
+from fundflow.llm import exact_copies, language_model, licenses, mixing, near_copies, packing, personal_data, quality, urls, warc
 from fundflow.llm.shared import new_folder
 
 
@@ -81,3 +81,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a model of the corpus."""
     return language_model.score(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are similar, directly or through others."""
+    return near_copies.find(_table(spark, folder, "documents"))
