@@ -26,16 +26,16 @@ def _repeated(keys: DataFrame) -> DataFrame:
 
 
 def with_digest(docs: DataFrame, text: str, every: bool = False) -> DataFrame:
-    """Adds _digest: SHA-256 of the normalised text where another document may equal it, else null (or for every row)."""
+    """Adds _again: whether another document may have the same text, and then its _digest; else null, or for every row."""
     prepared = docs.withColumn("_text", normalised(F.col(text)))
     length = F.length("_text").cast("string")
     prefix = F.concat_ws(":", length, F.xxhash64(F.substring("_text", 1, PREFIX_CHARS)))
     by_length = _repeated(prepared.select(length.alias("_key")))
     same_length = with_filter(prepared, length, by_length, "_again")
     by_prefix = _repeated(same_length.where("_again").select(prefix.alias("_key")))
-    refined = with_filter(prepared, prefix, by_prefix, "_again")
     digest = F.sha2(F.col("_text").cast("binary"), 256)
-    return refined.withColumn("_digest", digest if every else F.when(F.col("_again"), digest)).drop("_text", "_again")
+    refined = with_filter(prepared, prefix, by_prefix, "_again")
+    return refined.withColumn("_digest", digest if every else F.when(F.col("_again"), digest)).drop("_text")
 
 
 def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", every_digest: bool = False) -> DataFrame:
@@ -48,20 +48,19 @@ def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", every_d
     digests = with_digest(docs.select(F.col(id).alias("_id"), F.col(text).alias("_source")), "_source", every_digest)
     alone = F.concat(F.lit("alone:"), F.xxhash64("_id").cast("string"))
     rows = (
-        digests.withColumn("_group", F.coalesce("_digest", alone))
-        .groupBy("_group", "_digest", "_id")
+        digests.withColumn("_group", F.when(F.col("_again"), F.col("_digest")).otherwise(alone))
+        .groupBy("_group", "_again", "_digest", "_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    groups = rows.groupBy("_group").agg(F.min("_id").alias("keep_id"), F.sum("_rows").alias("group_size"))
-    together = F.col("_digest").isNotNull()
+    groups = rows.where("_again").groupBy("_group").agg(F.min("_id").alias("keep_id"), F.sum("_rows").alias("group_size"))
     return (
-        rows.join(groups, "_group")
+        rows.join(groups, "_group", "left")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
         .select(
             F.col("_id").alias(id),
-            F.when(together, F.col("keep_id")).otherwise(F.col("_id")).alias("keep_id"),
-            F.when(together, F.col("group_size")).otherwise(F.lit(1)).cast("long").alias("group_size"),
-            (~together | (F.col("_id").eqNullSafe(F.col("keep_id")) & (F.col("_copy") == 1))).alias("kept"),
+            F.when(F.col("_again"), F.col("keep_id")).otherwise(F.col("_id")).alias("keep_id"),
+            F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+            (~F.col("_again") | (F.col("_id").eqNullSafe(F.col("keep_id")) & (F.col("_copy") == 1))).alias("kept"),
             F.col("_digest").alias("digest"),
         )
     )

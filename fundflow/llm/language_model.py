@@ -166,7 +166,7 @@ def _requests(buckets: int, order: int):
         counts = _training_counts(own, table["training"].to_numpy(zero_copy_only=False))
         rows: dict[str, list] = {"bucket": [], "block": [], "size": [], "grams": [], "counts": []}
         cuts = [_slices(keys, buckets) for keys in own.keys]
-        for bucket in range(buckets):
+        for bucket in np.flatnonzero(sum(np.diff(cut) for cut in cuts)).tolist():
             part = [slice(cut[bucket], cut[bucket + 1]) for cut in cuts]
             rows["bucket"].append(bucket)
             rows["block"].append(table["block"][0].as_py())
