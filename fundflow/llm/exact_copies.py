@@ -52,14 +52,14 @@ def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", every_d
         .groupBy("_group", "_again", "_digest", "_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    groups = rows.where("_again").groupBy("_group").agg(F.min("_id").alias("keep_id"), F.sum("_rows").alias("group_size"))
+    groups = rows.groupBy("_group").agg(F.min("_id").alias("keep_id"), F.sum("_rows").alias("group_size"))
     return (
-        rows.join(groups, "_group", "left")
+        rows.join(groups, "_group")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
         .select(
             F.col("_id").alias(id),
             F.when(F.col("_again"), F.col("keep_id")).otherwise(F.col("_id")).alias("keep_id"),
-            F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+            F.when(F.col("_again"), F.col("group_size")).otherwise(1).cast("long").alias("group_size"),
             (~F.col("_again") | (F.col("_id").eqNullSafe(F.col("keep_id")) & (F.col("_copy") == 1))).alias("kept"),
             F.col("_digest").alias("digest"),
         )
