@@ -28,7 +28,7 @@ BACKOFF = 500.0
 #: Added to each word's count.
 ADDED = 0.1
 #: Text of one block, and of the blocks whose n-grams meet in one bucket.
-BLOCK_BYTES, BUCKET_BYTES = 16 << 20, 32 << 20
+BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 16 << 20
 
 _START, _END = mix(np.array([1, 2], np.uint64))
 _LENGTHEN = np.uint64(0xD6E8FEB86659FD93)
@@ -153,6 +153,21 @@ def _training_counts(own: Sequences, training: np.ndarray) -> list[np.ndarray]:
     return [np.bincount(gram[used & (gram >= 0)], minlength=len(keys)) for gram, keys in zip(own.grams, own.keys, strict=True)]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers by byte place, all first bytes before all second ones, so that small numbers compress well."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    planes = (np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1) for value in column)
+    return [np.ascontiguousarray(plane.T).view("<u8").ravel() for plane in planes]
+
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    """Differences of neighbours, from which a running sum restores the numbers."""
+    return np.diff(ascending.astype(np.uint64), prepend=np.uint64(0))
+
+
 def _slices(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins in ascending hashes; buckets are equal ranges of the upper 32 bits."""
     return np.searchsorted(keys >> np.uint64(32), -(-(np.arange(buckets + 1) << 32) // buckets))
@@ -171,18 +186,18 @@ def _requests(buckets: int, order: int):
             rows["bucket"].append(bucket)
             rows["block"].append(table["block"][0].as_py())
             rows["size"].append([at.stop - at.start for at in part])
-            rows["grams"].append(np.concatenate([keys[at] for keys, at in zip(own.keys, part, strict=True)]).tobytes())
-            rows["counts"].append(np.concatenate([count[at] for count, at in zip(counts, part, strict=True)]).astype("<u4").tobytes())
+            rows["grams"].append(_packed(_steps(np.concatenate([keys[at] for keys, at in zip(own.keys, part, strict=True)]))))
+            rows["counts"].append(_packed(np.concatenate([count[at] for count, at in zip(counts, part, strict=True)])))
         return pa.table(rows, pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("size", pa.list_(pa.int64())), ("grams", pa.binary()), ("counts", pa.binary())]))
 
     return run
 
 
-def _merged(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per order of a bucket: its number, the block row of each entry, the entry's own count and the sum over blocks."""
+def _merged(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per order of a bucket: how many entries each row has, and for each entry its n-gram, its own count, the sum over
+    all rows, and whether it is the first of its n-gram."""
     sizes = np.array(table["size"].to_pylist())
-    grams = [np.frombuffer(value.as_buffer(), "<u8") for value in table["grams"]]
-    counts = [np.frombuffer(value.as_buffer(), "<u4") for value in table["counts"]]
+    grams, counts = [np.cumsum(steps, dtype=np.uint64) for steps in _unpacked(table["grams"])], _unpacked(table["counts"])
     ends = np.cumsum(sizes, axis=1)
     for k in range(sizes.shape[1]):
         part = [slice(end[k] - size[k], end[k]) for end, size in zip(ends, sizes, strict=True)]
@@ -194,35 +209,35 @@ def _merged(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         total[order] = np.add.reduceat(own[order], np.flatnonzero(new))[np.cumsum(new) - 1] if len(keys) else 0
         first = np.zeros(len(keys), bool)
         first[order[new]] = True
-        yield k, sizes[:, k], own, total, first
+        yield sizes[:, k], keys, own, total, first
 
 
 def _replies(table: pa.Table) -> pa.Table:
     """Per block and bucket: the places in the block's request where the corpus has more, and how much more."""
-    rows: list[dict[str, bytes]] = [{"places": b"", "more": b""} for _ in range(len(table))]
+    places: list[list[np.ndarray]] = [[] for _ in range(len(table))]
+    more: list[list[np.ndarray]] = [[] for _ in range(len(table))]
     before = np.zeros(len(table), np.int64)
-    for _, size, own, total, _ in _merged(table):
+    for size, _, own, total, _ in _merged(table):
         ends = np.cumsum(size)
         changed = np.flatnonzero(total != own)
         cuts = np.searchsorted(changed, np.concatenate([[0], ends]))
         for row, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
             at = changed[start:end]
-            rows[row]["places"] += (at - (ends[row] - size[row]) + before[row]).astype("<u4").tobytes()
-            rows[row]["more"] += (total[at] - own[at]).astype("<u8").tobytes()
+            places[row].append(at - (ends[row] - size[row]) + before[row])
+            more[row].append(total[at] - own[at])
         before += size
     return pa.table({
         "block": table["block"],
         "bucket": table["bucket"],
-        "places": pa.array([row["places"] for row in rows], pa.binary()),
-        "more": pa.array([row["more"] for row in rows], pa.binary()),
+        "places": pa.array([_packed(_steps(np.concatenate(parts))) for parts in places], pa.binary()),
+        "more": pa.array([_packed(np.concatenate(parts)) for parts in more], pa.binary()),
     })
 
 
 def _totals(table: pa.Table) -> pa.Table:
     """Training tokens and distinct ones in a bucket; the mark before a text is none."""
-    _, _, own, total, first = next(_merged(table))
-    grams = b"".join(value.as_py()[: 8 * size[0]] for value, size in zip(table["grams"], table["size"].to_pylist(), strict=True))
-    word = np.frombuffer(grams, "<u8") != _START
+    _, grams, own, total, first = next(_merged(table))
+    word = grams != _START
     return pa.table({"tokens": [int(own[word].sum())], "distinct": [int((first & (total > 0) & word).sum())]})
 
 
@@ -234,13 +249,13 @@ def _scores(id: str, buckets: int, order: int):
         training = docs["training"].to_numpy(zero_copy_only=False)
         known = _training_counts(own, training)
         cuts = [_slices(keys, buckets) for keys in own.keys]
-        for bucket, places, more in zip(replies["bucket"].to_pylist(), replies["places"], replies["more"], strict=True):
-            places, more = np.frombuffer(places.as_buffer(), "<u4"), np.frombuffer(more.as_buffer(), "<u8").astype(np.int64)
-            before = 0
+        answers = zip(replies["bucket"].to_pylist(), _unpacked(replies["places"]), _unpacked(replies["more"]), strict=True)
+        for bucket, steps, more in answers:
+            places, before = np.cumsum(steps).astype(np.int64), 0
             for counts, cut in zip(known, cuts, strict=True):
                 size = cut[bucket + 1] - cut[bucket]
                 here = (places >= before) & (places < before + size)
-                counts[cut[bucket] + places[here] - before] += more[here]
+                counts[cut[bucket] + places[here] - before] += more[here].astype(np.int64)
                 before += size
         tokens, distinct = replies["tokens"][0].as_py(), replies["distinct"][0].as_py()
         automaton = Automaton(own, known, tokens, distinct)
