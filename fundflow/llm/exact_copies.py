@@ -75,9 +75,10 @@ def keep_first(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataF
     verdicts = found.groupBy(F.col(id).alias("_id"), F.col("digest").alias("_of")).agg(
         F.max("kept").alias("_stays"), F.count(F.lit(1)).alias("_rows")
     ).where("not _stays or _rows > 1")
-    marked = with_digest(docs, text).join(
-        verdicts, (F.col("_digest") == F.col("_of")) & F.col(id).eqNullSafe(F.col("_id")), "left"
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_own"), F.col(text).alias("_source"))
+    marked = with_digest(rows, "_source").join(
+        verdicts, (F.col("_digest") == F.col("_of")) & F.col("_own").eqNullSafe(F.col("_id")), "left"
     )
-    single = marked.where("_stays is null").select(docs.columns)
-    repeated = marked.where("_stays").dropDuplicates(["_digest", "_id"]).select(docs.columns)
+    single = marked.where("_stays is null").select("_row.*")
+    repeated = marked.where("_stays").dropDuplicates(["_digest", "_id"]).select("_row.*")
     return single.unionByName(repeated)

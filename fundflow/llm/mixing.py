@@ -128,10 +128,10 @@ def training_order(docs: DataFrame, id: str = "doc_id", text: str = "text", sour
         .select(F.col(id).alias("_id"), F.col("size").alias("_size"), F.col("positions").alias("_positions"))
         .dropDuplicates(["_id", "_size"])
     )
-    same = docs[id].eqNullSafe(F.col("_id")) & (word_count(docs[text]) == F.col("_size"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_own"), word_count(F.col(text)).alias("_words"))
     return (
-        docs.join(uses, same)
+        rows.join(uses, F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
         .withColumn("_position", F.explode("_positions"))
         .orderBy("_position", "_id")
-        .select(docs.columns)
+        .select("_row.*")
     )
