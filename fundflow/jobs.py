@@ -8,6 +8,7 @@ tables use a warehouse in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from fundflow.sources.feeds import (
 from fundflow.sources.store import Warehouse, load_start
 from fundflow.sources.tables import Feeds, scan_table
 
+log = logging.getLogger(__name__)
+
 
 def _run(spark: SparkSession, folder: str) -> Reconciliation:
     return Reconciliation(Feeds.from_folder(spark, folder), DEFAULT)
@@ -357,7 +360,8 @@ def load_change_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every landed change-order sheet into the long table and store it."""
     store = _warehouse(spark)
     files = scan_table(spark, folder, "change_order_files")
-    store.replace("change_orders_long", co.load_change_orders(files, load_start(), DEFAULT))
+    rows = store.replace("change_orders_long", co.load_change_orders(files, load_start(), DEFAULT))
+    log.info("loaded %d rows into change_orders_long", rows)
     return store.publish("change_orders_long")
 
 

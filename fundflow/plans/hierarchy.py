@@ -44,10 +44,10 @@ def _initial_state(links: DataFrame) -> DataFrame:
     return j.select(
         F.col("csj").alias("v"),
         F.col("parent").alias("p"),
-        F.lit(1).alias("d"),
+        F.lit(1).cast("long").alias("d"),
         F.least("csj", "parent").alias("mn"),
         F.when(no_parent, F.col("csj")).when(outside, F.col("parent")).alias("root"),
-        F.when(no_parent, F.lit(0)).when(outside, F.lit(1)).alias("depth"))
+        F.when(no_parent, F.lit(0)).when(outside, F.lit(1)).cast("long").alias("depth"))
 
 
 def _jump(state: DataFrame) -> DataFrame:

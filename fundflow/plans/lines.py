@@ -131,30 +131,31 @@ def adjusted_lines_traced(eligible: DataFrame, actuals: DataFrame,
     """``adjusted_lines`` plus ``_let`` (line of a let project), ``_matched`` (an
     actual matched the line) and ``_new_total`` (that actual's total).
 
-    One scan of the lines: the year test is part of both join conditions, so
-    lines of other years pass through unmatched.  The project-level existence
-    test joins distinct project keys, so it never multiplies lines.
+    Only base-year lines can have awards, so only they are joined; the year
+    tests of both parts reach the scan.  The project-level existence test joins
+    distinct project keys, so it never multiplies lines.
     """
     lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
-    in_base = lines["estimated_fiscal_year"] == cfg.base_year
+    year = F.col("estimated_fiscal_year")
+    base, others = lines.where(year == cfg.base_year), lines.where(year.isNull() | (year != cfg.base_year))
     let_projects = actuals.select(F.col("csj").alias("_let_csj")).distinct()
-    flagged = lines.join(let_projects, in_base & (lines["csj"] == let_projects["_let_csj"]), "left")
+    flagged = base.join(let_projects, base["csj"] == let_projects["_let_csj"], "left")
     acts = actuals.select(
         F.col("csj").alias("_a_csj"), F.col("funding_line_number").alias("_a_line"),
         F.col("category").alias("_a_cat"), F.col("work_program").alias("_a_wp"),
         F.col("new_total").alias("_new_total"))
-    cond = ((flagged["csj"] == acts["_a_csj"])
-            & (flagged["funding_line_number"] == acts["_a_line"])
-            & (flagged["funding_category"] == acts["_a_cat"])
-            & (flagged["work_program_code"] == acts["_a_wp"])
-            & (flagged["estimated_fiscal_year"] == cfg.base_year))
-    matched = flagged.join(acts, cond, "left")
-    let = matched["_let_csj"].isNotNull()
+    matched = flagged.join(acts, (F.col("csj") == F.col("_a_csj"))
+                           & (F.col("funding_line_number") == F.col("_a_line"))
+                           & (F.col("funding_category") == F.col("_a_cat"))
+                           & (F.col("work_program_code") == F.col("_a_wp")), "left")
+    let = F.col("_let_csj").isNotNull()
     amount = F.when(let, F.coalesce(F.col("_new_total"), F.lit(0.0))).otherwise(
         F.col("authorized_amount"))
     return matched.select(
         *[amount.alias(c) if c == "authorized_amount" else F.col(c) for c in ADJUSTED_COLUMNS],
-        let.alias("_let"), F.col("_a_csj").isNotNull().alias("_matched"), "_new_total")
+        let.alias("_let"), F.col("_a_csj").isNotNull().alias("_matched"), "_new_total",
+    ).unionByName(others.select(*ADJUSTED_COLUMNS, F.lit(False).alias("_let"), F.lit(False).alias("_matched"),
+                                F.lit(None).cast("double").alias("_new_total")))
 
 
 def adjusted_lines(eligible: DataFrame, actuals: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
@@ -177,16 +178,43 @@ def rule_rank(rules: DataFrame) -> Column:
     return F.when(exact, 3).when(regex, 2).otherwise(1)
 
 
-# A rule applies to a line of its parent category when it has no test, or when
-# one of its present tests passes (exact WP, exact PID, whole-value regexes).
-RULE_APPLIES_SQL = """_parent = funding_category AND (
-    (_wp_exact IS NOT NULL AND work_program_code = _wp_exact)
-    OR (_pid_exact IS NOT NULL AND pid_code = _pid_exact)
-    OR (_wp_regex IS NOT NULL
-        AND regexp_like(work_program_code, concat('(?i)\\\\A(?:', _wp_regex, ')\\\\z')))
-    OR (_pid_regex IS NOT NULL
-        AND regexp_like(pid_code, concat('(?i)\\\\A(?:', _pid_regex, ')\\\\z')))
-    OR (_wp_exact IS NULL AND _wp_regex IS NULL AND _pid_exact IS NULL AND _pid_regex IS NULL))"""
+RULE_CODES = ["funding_category", "work_program_code", "pid_code"]
+
+
+def rule_tests(category_rules: DataFrame) -> DataFrame:
+    """One row per test of each active rule; a rule without tests has one row whose ``test`` is NULL.
+
+    A test names a code column and holds either the exact code or a pattern for the whole code.
+    """
+    rules = active_rules(category_rules)
+    nothing = F.lit(None).cast("string")
+    whole = lambda regex: F.concat(F.lit(r"(?i)\A(?:"), regex, F.lit(r")\z"))
+    tests = [F.when(rules[f"{kind}_{form}"].isNotNull(),
+                    F.struct(F.lit(code).alias("code"),
+                             (rules[f"{kind}_exact"] if form == "exact" else nothing).alias("exact"),
+                             (whole(rules[f"{kind}_regex"]) if form == "regex" else nothing).alias("regex")))
+             for kind, code in (("work_program", "work_program_code"), ("pid", "pid_code"))
+             for form in ("exact", "regex")]
+    return rules.select("rule_position", "category_parent", "new_category", "org_scope",
+                        rule_rank(rules).alias("_rank"),
+                        F.explode_outer(F.array_compact(F.array(*tests))).alias("test"))
+
+
+def rules_of_codes(lines: DataFrame, category_rules: DataFrame) -> DataFrame:
+    """The rule that wins for each distinct combination of codes, with its rank and how many rules share that.
+
+    Lines have few distinct combinations, so each pattern is compared once per combination and never per line.
+    """
+    codes = lines.where(F.col("funding_category").isNotNull()).select(*RULE_CODES).distinct()
+    code = F.when(F.col("test.code") == "pid_code", F.col("pid_code")).otherwise(F.col("work_program_code"))
+    passed = F.coalesce(code == F.col("test.exact"), F.regexp_like(code, F.col("test.regex")))
+    by_rank = (codes.join(rule_tests(category_rules), F.col("funding_category") == F.col("category_parent"))
+               .where(F.col("test").isNull() | passed)
+               .groupBy(*RULE_CODES, "_rank")
+               .agg(F.count_distinct("rule_position").cast("int").alias("_tied"),
+                    F.min(F.struct("rule_position", "new_category", "org_scope")).alias("_rule")))
+    best = by_rank.groupBy(*RULE_CODES).agg(F.max(F.struct("_rank", "_tied", "_rule")).alias("_best"))
+    return best.select(*[F.col(c).alias(f"_of_{c}") for c in RULE_CODES], "_best")
 
 
 OTHER_COLUMNS = [c for c in ADJUSTED_COLUMNS
@@ -202,27 +230,16 @@ def _row_struct(prefix: str = "") -> Column:
     return F.expr("struct(" + ", ".join(f"`{prefix}{c}` AS `{c}`" for c in ADJUSTED_COLUMNS) + ")")
 
 
-def _rule_candidates(keys: DataFrame, category_rules: DataFrame) -> DataFrame:
-    """Best active rule per line key, with its rank and the number of rules sharing it."""
-    rules = active_rules(category_rules)
-    r = rules.select(
-        F.col("rule_position").alias("_rule_position"),
-        F.col("category_parent").alias("_parent"),
-        F.col("work_program_exact").alias("_wp_exact"),
-        F.col("work_program_regex").alias("_wp_regex"),
-        F.col("pid_exact").alias("_pid_exact"),
-        F.col("pid_regex").alias("_pid_regex"),
-        F.col("new_category").alias("_new_category"),
-        F.col("org_scope").alias("_org_scope"),
-        rule_rank(rules).alias("_rank"))
-    # The rules are a small reference table: the planner broadcasts them (their
-    # scan is far below the broadcast threshold), so the equality on category,
-    # which has few values, never becomes a skewed shuffle key.
-    cand = keys.join(r, F.expr(RULE_APPLIES_SQL), "left")
-    w_rank = Window.partitionBy(*LINE_KEY, "_rank")
-    cand = cand.withColumn("_tied", F.count("_rule_position").over(w_rank).cast("int"))
-    return best_per_key(cand, LINE_KEY, [F.col("_rank").desc_nulls_last(),
-                                         F.col("_rule_position").asc_nulls_last()])
+def _with_rules(keys: DataFrame, lines: DataFrame, category_rules: DataFrame) -> DataFrame:
+    """Adds to each line the rule of its codes: position, category, scope, rank and ties; NULL without a rule."""
+    best = rules_of_codes(lines, category_rules)
+    same = F.col("funding_category") == F.col("_of_funding_category")
+    for c in RULE_CODES[1:]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return keys.join(best, same, "left").select(
+        *keys.columns, F.col("_best._rule.rule_position").alias("_rule_position"),
+        F.col("_best._rule.new_category").alias("_new_category"), F.col("_best._rule.org_scope").alias("_org_scope"),
+        F.col("_best._rank").alias("_rank"), F.coalesce("_best._tied", F.lit(0)).alias("_tied"))
 
 
 def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_rules: DataFrame,
@@ -243,14 +260,14 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
     * For base-year lines (whose amounts, in let projects, are replaced by the
       key's best award), the first line by its other columns is kept the same
       way, from that subset only.
-    * Rules are matched on the one row per key, on its key partitioning, and
-      awards are joined last, to one row per key.
+    * Rules are matched on the distinct combinations of codes, and the result
+      and the awards are joined last, to one row per key.
     """
     lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
     year = F.col("estimated_fiscal_year")
     first = best_per_key(lines, LINE_KEY, ["estimated_fiscal_year ASC NULLS LAST",
                                            "authorized_amount DESC NULLS LAST", *_other_order()])
-    ruled = _rule_candidates(first, category_rules)
+    ruled = _with_rules(first, lines, category_rules)
 
     # Ranked over all base-year lines (not only those of let projects), so the
     # shuffle is on the line key and never on the project alone.

@@ -10,8 +10,10 @@ as a whole and leaves the stored table untouched.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,14 +153,22 @@ def clean_fields(bound: DataFrame, spec: FeedSpec, columns=None) -> DataFrame:
     return bound.selectExpr(*[f"{clean_sql(c, spec)} AS `{c}`" for c, _ in _wanted(spec, columns)])
 
 
+DOES_NOT_PARSE = "does not parse"
+
+
 def typed_view(raw: DataFrame, spec: FeedSpec, columns=None) -> DataFrame:
-    """The feed as typed rows, with unparseable values as NULL (no validation).
+    """The feed as typed rows; a value that is set but does not parse stops the run, naming its column.
 
-    ``columns`` restricts the result to the named columns, in that order.
+    ``columns`` restricts the result to the named columns, in that order; only these are checked.
     """
+    def typed(name: str, type_: str) -> str:
+        if type_ == "string":
+            return f"`{name}`"
+        stop = f"raise_error({sql_literal(f'{spec.name}: a value of {name} {DOES_NOT_PARSE}')})"
+        return f"CASE WHEN `{name}` IS NOT NULL THEN coalesce({parse_sql(f'`{name}`', type_)}, {stop}) END AS `{name}`"
+
     cleaned = clean_fields(bind_by_position(raw, spec), spec, columns)
-    return cleaned.selectExpr(*[f"{parse_sql(f'`{c}`', t)} AS `{c}`"
-                                for c, t in _wanted(spec, columns)])
+    return cleaned.selectExpr(*[typed(c, t) for c, t in _wanted(spec, columns)])
 
 
 def bad_value_counts(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -182,32 +192,25 @@ def feed_type_report(raw: DataFrame, spec: FeedSpec) -> DataFrame:
                  "CAST(null_values AS BIGINT) AS null_values")
 
 
-def validated(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed rows, after checking in one pass that every delivered value parsed.
-
-    Raises ``LoadError`` naming the first column (in file order) that holds an
-    unparseable value.
-    """
-    if spec.typed_columns:
-        counts = bad_value_counts(raw, spec).first().asDict()
-        for c, _ in spec.typed_columns:
-            if counts[f"bad__{c}"]:
-                raise LoadError(f"{spec.name}: {counts[f'bad__{c}']} value(s) of {c} do not parse")
-    return typed_view(raw, spec)
-
-
 def load_feed(raw: DataFrame, spec: FeedSpec, store: Warehouse, table: str | None = None,
               mode: str = "replace") -> int:
-    """Validate, stamp and store a feed; returns the number of loaded rows.
+    """Type, stamp and store a feed in one pass; returns the number of rows in the table.
 
-    The target table is created from the declared schema when missing.  On a
-    bad value nothing is written and the stored rows stay as they were.
+    The target table is created from the declared schema when missing.  A bad
+    value raises ``LoadError``; nothing is published and the stored rows stay
+    as they were.
     """
     table = table or spec.name
     started = load_start()
     store.ensure(table, spec.schema())
-    rows = stamp_ingested(validated(raw, spec), started)
-    n = store.replace(table, rows) if mode == "replace" else store.append(table, rows)
+    rows = stamp_ingested(typed_view(raw, spec), started)
+    try:
+        n = store.replace(table, rows) if mode == "replace" else store.append(table, rows)
+    except PySparkException as error:
+        found = re.search(rf"{spec.name}: a value of \w+ {DOES_NOT_PARSE}", str(error))
+        if not found:
+            raise
+        raise LoadError(found[0]) from error
     log.info("loaded %d rows into %s", n, table)
     return n
 

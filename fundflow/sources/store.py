@@ -103,6 +103,7 @@ class Warehouse:
         return self._write(name, df, "replace")
 
     def append(self, name: str, df: DataFrame) -> int:
+        """Add rows to the table; returns how many it then has."""
         return self._write(name, df, "append")
 
     def publish(self, name: str, view: str | None = None) -> DataFrame:
@@ -126,4 +127,4 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
         self._commit(name, part, action, rows)
-        return rows
+        return rows if action == "replace" else self.read(name).count()

@@ -71,7 +71,7 @@ def test_append_keeps_earlier_rows_until_a_replace(spark, scratch):
     one = spark.createDataFrame([(1,)], "x int")
     two = spark.createDataFrame([(2,), (3,)], "x int")
     assert store.append("t", one) == 1
-    assert store.append("t", two) == 2
+    assert store.append("t", two) == 3
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
     store.replace("t", one)
     assert [r.x for r in store.read("t").collect()] == [1]
