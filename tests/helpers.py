@@ -23,11 +23,13 @@ def bag(rows) -> Counter:
     return Counter(tuple(normalise(v) for v in r) for r in rows)
 
 
-def duckdb_rows(folder: str, sql: str):
+def duckdb_rows(folder: str, sql: str, given: dict | None = None):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, rows in (given or {}).items():
+        con.register(name, rows)
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 
