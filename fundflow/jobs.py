@@ -18,7 +18,7 @@ from fundflow.operators.reshape import union_all
 from fundflow.plans import audits as au
 from fundflow.plans import change_orders as co
 from fundflow.plans import lines as ln
-from fundflow.plans.outputs import Reconciliation
+from fundflow.plans.outputs import Reconciliation, publish_output
 from fundflow.plans import hierarchy, maintenance
 from fundflow.sources.feeds import (
     COST_OVERRUNS,
@@ -38,15 +38,29 @@ def _run(spark: SparkSession, folder: str) -> Reconciliation:
     return Reconciliation(Feeds.from_folder(spark, folder), DEFAULT)
 
 
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.in_shared_folder(spark)
+
+
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Refresh a table of the warehouse, which other sessions can read, and return its rows."""
+    store = _warehouse(spark)
+    log.info("%s: %d rows stored", name, store.replace(name, rows))
+    return store.read(name)
+
+
 # -- project lines ------------------------------------------------------------
 def extract_project_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Project lines inside the planning horizon whose project is not cancelled."""
-    return _run(spark, folder).extracted
+    """Project lines inside the planning horizon whose project is not cancelled, stored as a table."""
+    return _stored(spark, "extracted_lines", _run(spark, folder).extracted)
 
 
 def eligible_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Approved construction lines of the horizon, without cancelled, withdrawn and right-of-way categories."""
-    return _run(spark, folder).eligible
+    """Approved construction lines of the horizon, without cancelled, withdrawn and right-of-way categories.
+
+    They are stored as a table.
+    """
+    return _stored(spark, "eligible_lines", _run(spark, folder).eligible)
 
 
 def rolling_horizon_lines(spark: SparkSession, folder: str,
@@ -71,8 +85,8 @@ def adjusted_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One line per key with its refined category and owning scope from the versioned rules."""
-    return _run(spark, folder).classified
+    """One line per key with its refined category and owning scope from the versioned rules, stored as a table."""
+    return _stored(spark, "classified_lines", _run(spark, folder).classified)
 
 
 def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +95,8 @@ def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that cannot be placed under an organisation, with the first reason."""
-    return _run(spark, folder).rejected
+    """Lines that cannot be placed under an organisation, with the first reason, stored as a table."""
+    return _stored(spark, "rejected_lines", _run(spark, folder).rejected)
 
 
 def labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,17 +183,17 @@ def change_order_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 # -- outputs ------------------------------------------------------------------
 def project_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Published project-level output, sorted by label, district, project, category and year."""
-    return _run(spark, folder).project_detail
+    return publish_output("project_detail", _run(spark, folder).project_detail)
 
 
 def funding_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Published summary per category, label and year: programmed, target, carryover, combined, change orders."""
-    return _run(spark, folder).funding_summary
+    return publish_output("funding_summary", _run(spark, folder).funding_summary)
 
 
 def variance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Published report of lines that could not be classified, with the reason."""
-    return _run(spark, folder).variance_report
+    return publish_output("variance_report", _run(spark, folder).variance_report)
 
 
 # -- audits -------------------------------------------------------------------
@@ -326,10 +340,6 @@ def check_feed_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- loads and stored tables --------------------------------------------------
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.in_shared_folder(spark)
-
-
 def _loaded(spark: SparkSession, folder: str, spec, store: Warehouse | None = None) -> DataFrame:
     """Load one feed into the warehouse and return the stored rows (none if the load fails)."""
     store = store or _warehouse(spark)

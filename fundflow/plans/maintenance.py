@@ -19,7 +19,7 @@ from fundflow.operators.ranking import best_per_key
 from fundflow.plans import audits as au
 from fundflow.plans import change_orders as co
 from fundflow.plans.lines import active_rules
-from fundflow.plans.outputs import OUTPUT_ORDER, Reconciliation, sort_rows
+from fundflow.plans.outputs import OUTPUT_ORDER, Reconciliation, publish_output, sort_rows
 from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, TARGET_SHEET, load_feed, typed_view
 from fundflow.sources.store import Warehouse, load_start
 from fundflow.sources.tables import Feeds
@@ -105,8 +105,8 @@ def build_all_outputs(spark: SparkSession, folder: str, store: Warehouse,
     """Load the feeds, rebuild and publish the three outputs, and report their sizes.
 
     Stops at the first failing load (nothing is published then).  The shared
-    enriched lines are stored once for their three readers; the stable names
-    are published only after all three outputs are written.
+    enriched lines are stored once for their three readers; the three outputs
+    become visible together, after all of them are written.
     """
     feeds = Feeds.from_folder(spark, folder)
     for spec, raw in ((TARGET_SHEET, feeds.target_sheet), (COST_OVERRUNS, feeds.cost_overruns),
@@ -129,9 +129,7 @@ def rebuild_outputs(spark: SparkSession, folder: str, store: Warehouse,
     store.replace("enriched_lines", run.enriched)
     run = Reconciliation(feeds, cfg, change_orders_long=store.read(snapshot_table),
                          stored_enriched=store.read("enriched_lines"))
-    counts = {name: store.replace(name, getattr(run, name)) for name in OUTPUTS}
+    counts = store.replace_all({name: getattr(run, name) for name in OUTPUTS})
     for name in OUTPUTS:
-        published = sort_rows(store.read(name), OUTPUT_ORDER[name])
-        published.createOrReplaceTempView(name)
-        published.createOrReplaceTempView(f"{name}_secure")
+        publish_output(name, sort_rows(store.read(name), OUTPUT_ORDER[name]))
     return counts

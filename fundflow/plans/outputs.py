@@ -40,6 +40,13 @@ def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
+def publish_output(name: str, rows: DataFrame) -> DataFrame:
+    """Offer an output's rows under its own name and as its restricted twin, which has the same rows."""
+    rows.createOrReplaceTempView(name)
+    rows.createOrReplaceTempView(f"{name}_secure")
+    return rows
+
+
 def project_detail(labelled: DataFrame) -> DataFrame:
     """Accepted lines with label, amounts and delivery method, in report order."""
     return sort_rows(labelled.select(*PROJECT_DETAIL_COLUMNS), OUTPUT_ORDER["project_detail"])

@@ -16,7 +16,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,27 +61,27 @@ class Warehouse:
     def _manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _entries(self, name: str) -> list:
+    def _commit(self, entries: list[tuple[str, str, str, int]]) -> None:
+        """Make written parts (table, part, action, rows) visible, all at once: they are one file of the manifest."""
+        now = _dt.datetime.now(_dt.timezone.utc)
+        rows = self.spark.createDataFrame([(*entry, now) for entry in entries], _MANIFEST_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self._manifest_path())
+
+    def _parts(self, name: str) -> list[str]:
+        """The table's parts: that of its last full refresh and those appended since.
+
+        Earlier history is left out before anything reaches the driver.
+        """
         try:
-            m = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_path())
+            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_path())
         except AnalysisException:
             return []  # no manifest yet: the store is empty
-        return (m.where(F.col("table_name") == name)
-                .orderBy("committed_at", "part").collect())
-
-    def _commit(self, name: str, part: str, action: str, rows: int) -> None:
-        entry = self.spark.createDataFrame(
-            [(name, part, action, rows, _dt.datetime.now(_dt.timezone.utc))], _MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._manifest_path())
-
-    def _parts(self, name: str) -> list[str]:
-        parts: list[str] = []
-        for e in self._entries(name):
-            if e["action"] == "replace":
-                parts = [e["part"]]
-            else:
-                parts.append(e["part"])
-        return parts
+        later = (Window.partitionBy("table_name").orderBy(F.desc("committed_at"), F.desc("part"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        replaced = F.coalesce(F.max(F.col("action") == "replace").over(later), F.lit(False))
+        current = (manifest.where(F.col("table_name") == name).withColumn("replaced", replaced)
+                   .where(~F.col("replaced")).select("committed_at", "part").collect())
+        return [row["part"] for row in sorted(current)]
 
     # -- tables ---------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -102,6 +102,12 @@ class Warehouse:
         """Full refresh: the new rows become visible only after they are written."""
         return self._write(name, df, "replace")
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Full refresh of several tables: readers see the new rows of all of them or of none."""
+        written = {name: self._write_part(name, df) for name, df in tables.items()}
+        self._commit([(name, part, "replace", rows) for name, (part, rows) in written.items()])
+        return {name: rows for name, (_, rows) in written.items()}
+
     def append(self, name: str, df: DataFrame) -> int:
         """Add rows to the table; returns how many it then has."""
         return self._write(name, df, "append")
@@ -121,10 +127,14 @@ class Warehouse:
     def is_empty(self, name: str) -> bool:
         return self.read(name).isEmpty()
 
-    def _write(self, name: str, df: DataFrame, action: str) -> int:
+    def _write_part(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Write rows to a new part that nobody reads yet; returns its name and size."""
         part = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{part}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self._commit(name, part, action, rows)
+        return part, self.spark.read.parquet(path).count()
+
+    def _write(self, name: str, df: DataFrame, action: str) -> int:
+        part, rows = self._write_part(name, df)
+        self._commit([(name, part, action, rows)])
         return rows if action == "replace" else self.read(name).count()

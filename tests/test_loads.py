@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import pytest
 from helpers import frame
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from fundflow import jobs
 from fundflow.sources.feeds import COST_OVERRUNS, TARGET_SHEET, LoadError, feed_type_report, load_feed
 from fundflow.sources.store import Warehouse
 from fundflow.sources.tables import scan_table
@@ -79,6 +82,29 @@ def test_append_keeps_earlier_rows_until_a_replace(spark, scratch):
     assert not store.is_empty("t")
 
 
+def test_tables_refreshed_together_change_together_or_not_at_all(spark, scratch):
+    store = Warehouse(spark, scratch)
+    one, two = spark.range(1), spark.range(2)
+    assert store.replace_all({"a": one, "b": one}) == {"a": 1, "b": 1}
+    # A made-up failure while the second table is written.
+    failing = two.select(F.when(F.col("id") >= 0, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(PySparkException):
+        store.replace_all({"a": two, "b": failing})
+    assert (store.read("a").count(), store.read("b").count()) == (1, 1)
+    store.append("a", two)
+    assert store.replace_all({"a": two, "b": two}) == {"a": 2, "b": 2}
+    assert (store.read("a").count(), store.read("b").count()) == (2, 2)
+
+
+def test_line_steps_are_stored_and_outputs_published(spark, small_dir):
+    store = Warehouse.in_shared_folder(spark)
+    for job, table in ((jobs.eligible_lines, "eligible_lines"), (jobs.rejected_lines, "rejected_lines")):
+        rows = job(spark, small_dir)
+        assert rows.count() == store.read(table).count() > 0
+    summary = jobs.funding_summary(spark, small_dir)
+    assert spark.table("funding_summary").columns == spark.table("funding_summary_secure").columns == summary.columns
+
+
 def test_session_settings_keep_caller_values():
     from fundflow.session import RECOMMENDED, configure
     seen = {}

@@ -8,6 +8,9 @@ import io
 import pytest
 
 from fundflow import jobs
+from fundflow.plans.audits import top_projects_per_label
+from fundflow.plans.outputs import Reconciliation
+from fundflow.sources.tables import Feeds
 
 
 def _plan(df) -> str:
@@ -17,23 +20,28 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", ["funding_summary", "project_detail", "variance_report",
-                                  "classified_lines", "top_projects_per_label"])
-def test_no_python_and_no_pair_joins(spark, small_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
+def _steps(spark, folder) -> Reconciliation:
+    return Reconciliation(Feeds.from_folder(spark, folder))
+
+
+@pytest.mark.parametrize("step", [
+    lambda steps: steps.funding_summary, lambda steps: steps.project_detail, lambda steps: steps.variance_report,
+    lambda steps: steps.classified, lambda steps: top_projects_per_label(steps.labelled)])
+def test_no_python_and_no_pair_joins(spark, small_dir, step):
+    plan = _plan(step(_steps(spark, small_dir)))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                    "BroadcastNestedLoopJoin"):
         assert banned not in plan, banned
 
 
 def test_rules_are_broadcast_and_lines_deduplicated_once(spark, small_dir):
-    plan = _plan(jobs.classified_lines(spark, small_dir))
+    plan = _plan(_steps(spark, small_dir).classified)
     assert "BroadcastHashJoin" in plan
     assert "WindowGroupLimit" in plan
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
-    plan = _plan(jobs.eligible_lines(spark, small_dir))
+    plan = _plan(_steps(spark, small_dir).eligible)
     assert "PushedFilters: [IsNotNull(estimated_fiscal_year)" in plan
     assert "GreaterThanOrEqual(estimated_fiscal_year,2026)" in plan
 
