@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from fundflow.llm.words import SPACES, mix, pieces
 
 #: Words of context and one more.
-ORDER = 2
-#: Weight of the shorter context, in observations.
-BACKOFF = 500.0
+ORDER = 3
+#: The shorter context weighs as much as this power of the context's count. Different followers of a context grow about
+#: so with its count, so a context seen once or twice already tells much, and a frequent one leaves room for new words.
+FOLLOWERS = 0.8
 #: Added to each word's count.
 ADDED = 0.1
 #: Text of one block, and of the blocks whose n-grams meet in one bucket.
-BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 16 << 20
+BLOCK_BYTES, BUCKET_BYTES = 5 << 20, 8 << 20
 
 _START, _END = mix(np.array([1, 2], np.uint64))
 _LENGTHEN = np.uint64(0xD6E8FEB86659FD93)
@@ -48,8 +49,13 @@ class Sequences:
     first: list[np.ndarray]
 
 
-def sequences(texts: pa.ChunkedArray, order: int) -> Sequences:
-    """The n-grams of some texts, up to the order."""
+def hash_bits(size: int) -> int:
+    """Upper bits of the hashes that tell the n-grams of so many bytes of text apart, with less than one pair alike expected."""
+    return min(64, max(56, 2 * (size // 4).bit_length()))
+
+
+def sequences(texts: pa.ChunkedArray, order: int, bits: int = 64) -> Sequences:
+    """The n-grams of some texts, up to the order. Hashes of two words and more keep only their upper bits."""
     parts, document, seen = [], [], 0
     for part in pieces(texts, lower=True):
         starts, ends = part.spans(~SPACES[part.data])
@@ -67,8 +73,9 @@ def sequences(texts: pa.ChunkedArray, order: int) -> Sequences:
     words, number = np.concatenate(parts), np.concatenate(document)
     grams, keys, first = [], [], []
     hashes, valid = words, np.ones(len(words), bool)
-    for _ in range(order):
-        own, places, gram = np.unique(hashes[valid], return_index=True, return_inverse=True)
+    for length in range(1, order + 1):
+        dropped = np.uint64(64 - bits if length > 1 else 0)
+        own, places, gram = np.unique(hashes[valid] >> dropped << dropped, return_index=True, return_inverse=True)
         grams.append(np.full(len(words), -1))
         grams[-1][valid] = gram
         keys.append(own)
@@ -92,11 +99,12 @@ class Automaton:
         keys, scores, targets = [np.arange(self.words)], [np.log10(chance)], [self._state(own, contexts, 1, own.first[0])]
         for k in range(1, len(own.keys)):
             total = counts[k - 1].astype(float)
-            self.backoff.append(np.log10(BACKOFF / (total + BACKOFF)))
+            weight = np.maximum(total, 1) ** FOLLOWERS
+            self.backoff.append(np.log10(weight / (total + weight)))
             self.failure.append(self._state(own, contexts, k - 1, own.first[k - 1]))
             place = own.first[k]
             context, shorter = own.grams[k - 1][place - 1], own.grams[k - 1][place]
-            chance = (counts[k] + BACKOFF * chance[shorter]) / (total[context] + BACKOFF)
+            chance = (counts[k] + weight[context] * chance[shorter]) / (total[context] + weight[context])
             seen = counts[k] > 0
             keys.append((contexts[k] + context[seen]) * self.words + own.grams[0][place[seen]])
             scores.append(np.log10(chance[seen]))
@@ -154,13 +162,24 @@ def _training_counts(own: Sequences, training: np.ndarray) -> list[np.ndarray]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers by byte place, all first bytes before all second ones, so that small numbers compress well."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers by byte place, each place compressed by itself: small numbers and common bytes take little room."""
+    codec = pa.Codec("zstd", 1)
+    places = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    parts = [codec.compress(place.tobytes(), asbytes=True) for place in places]
+    return np.array([len(numbers), *map(len, parts)], "<u4").tobytes() + b"".join(parts)
 
 
 def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = (np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1) for value in column)
-    return [np.ascontiguousarray(plane.T).view("<u8").ravel() for plane in planes]
+    codec, result = pa.Codec("zstd"), []
+    for value in column:
+        packed = value.as_buffer()
+        count, *sizes = np.frombuffer(packed, "<u4", 9).tolist()
+        places, start = np.empty((count, 8), np.uint8), 36
+        for place, size in enumerate(sizes if count else ()):
+            places[:, place] = np.frombuffer(codec.decompress(packed.slice(start, size), count), np.uint8)
+            start += size
+        result.append(places.view("<u8").ravel())
+    return result
 
 
 def _steps(ascending: np.ndarray) -> np.ndarray:
@@ -173,11 +192,11 @@ def _slices(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(keys >> np.uint64(32), -(-(np.arange(buckets + 1) << 32) // buckets))
 
 
-def _requests(buckets: int, order: int):
+def _requests(buckets: int, order: int, bits: int):
     """Per block and bucket: the n-grams of each order and how often the block's training documents have them."""
 
     def run(table: pa.Table) -> pa.Table:
-        own = sequences(table["text"], order)
+        own = sequences(table["text"], order, bits)
         counts = _training_counts(own, table["training"].to_numpy(zero_copy_only=False))
         rows: dict[str, list] = {"bucket": [], "block": [], "size": [], "grams": [], "counts": []}
         cuts = [_slices(keys, buckets) for keys in own.keys]
@@ -241,11 +260,11 @@ def _totals(table: pa.Table) -> pa.Table:
     return pa.table({"tokens": [int(own[word].sum())], "distinct": [int((first & (total > 0) & word).sum())]})
 
 
-def _scores(id: str, buckets: int, order: int):
+def _scores(id: str, buckets: int, order: int, bits: int):
     """Scores the documents of a block with the counts that the buckets returned."""
 
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        own = sequences(docs["text"], order)
+        own = sequences(docs["text"], order, bits)
         training = docs["training"].to_numpy(zero_copy_only=False)
         known = _training_counts(own, training)
         cuts = [_slices(keys, buckets) for keys in own.keys]
@@ -294,7 +313,7 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", order: int =
     blocks, buckets = -(-size // BLOCK_BYTES), -(-size // BUCKET_BYTES)
     blocked = rows.withColumn("training", ~held_out(F.col("id"))).withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     requests = blocked.groupBy("block").applyInArrow(
-        _requests(buckets, order), "bucket long, block long, size array<long>, grams binary, counts binary"
+        _requests(buckets, order, hash_bits(size)), "bucket long, block long, size array<long>, grams binary, counts binary"
     )
     replies = requests.groupBy("bucket").applyInArrow(_replies, "block long, bucket long, places binary, more binary")
     totals = requests.groupBy("bucket").applyInArrow(_totals, "tokens long, distinct long").agg(
@@ -305,7 +324,7 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", order: int =
         blocked.groupBy("block")
         .cogroup(replies.crossJoin(F.broadcast(totals)).groupBy("block"))
         .applyInArrow(
-            _scores(id, buckets, order),
+            _scores(id, buckets, order, hash_bits(size)),
             f"`{id}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )

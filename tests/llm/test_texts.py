@@ -71,30 +71,42 @@ def test_licence_templates_are_found_with_small_changes(spark, label):
 
 
 @pytest.mark.parametrize("size", [language_model.BLOCK_BYTES, 4000])
-def test_scores_match_a_plain_bigram_model(spark, monkeypatch, size):
+def test_scores_match_a_plain_trigram_model(spark, monkeypatch, size):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
     monkeypatch.setattr(language_model, "BUCKET_BYTES", size)
     rng = random.Random(4)
-    texts = odd_texts() + [sentence(rng, rng.randrange(40), 50) for _ in range(200)]
+    texts = odd_texts() + [sentence(rng, rng.randrange(40), rng.choice([5, 50])) for _ in range(200)]
     held_out = [zlib.crc32(str(number).encode()) % 10 == 0 for number in range(len(texts))]
     sequences = [["<start>", *words(lower(text)), "<end>"] for text in texts]
-    single, pairs, contexts = Counter(), Counter(), Counter()
+    single, seen = Counter(), Counter()
     for own, out in zip(sequences, held_out, strict=True):
         if not out:
             single.update(own[1:])
-            contexts.update(own[:-1])
-            pairs.update(zip(own, own[1:], strict=False))
+            seen.update(tuple(own[at : at + size]) for size in (1, 2, 3) for at in range(len(own) - size + 1))
     total = single.total()
     alone = lambda word: (single[word] + 0.1) / (total + 0.1 * (len(single) + 1))
-    weight = language_model.BACKOFF
-    after = lambda context, word: (pairs[context, word] + weight * alone(word)) / (contexts[context] + weight)
+
+    def after(context: tuple[str, ...], word: str) -> float:
+        if not context:
+            return alone(word)
+        weight = max(seen[context], 1) ** language_model.FOLLOWERS
+        return (seen[*context, word] + weight * after(context[1:], word)) / (seen[context] + weight)
+
     for row in language_model.score(documents(spark, texts)).collect():
         own = sequences[row.doc_id]
         assert row.held_out == held_out[row.doc_id]
         assert (row.n_tokens, row.n_known) == (len(own) - 1, sum(word in single for word in own[1:]))
         assert row.train_tokens == total
         assert row.base_score == pytest.approx(sum(log10(alone(word)) for word in own[1:]))
-        assert row.score == pytest.approx(sum(log10(after(*pair)) for pair in zip(own, own[1:], strict=False)))
+        assert row.score == pytest.approx(sum(log10(after(tuple(own[max(0, at - 2) : at]), own[at])) for at in range(1, len(own))))
+
+
+def test_held_out_copies_are_likely(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 100, 300) for _ in range(50)]
+    rows = language_model.score(documents(spark, texts * 4)).where("held_out").collect()
+    assert rows
+    assert all(row.score > row.base_score / 4 for row in rows)
 
 
 def test_context_improves_held_out_texts(spark):
