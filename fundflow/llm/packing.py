@@ -9,7 +9,7 @@ the least filled sequences.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -110,7 +110,8 @@ class Bins:
     def _best_step(self, bin: int, lengths: int) -> tuple[tuple[int, ...], int] | None:
         """What to give for which length so that the bin gets fullest; nothing, one length or two for one longer."""
         own = sorted(set(self.bins[bin]))
-        pairs = [(a, b) for i, a in enumerate(self.bins[bin]) for b in self.bins[bin][i + 1 :]][:50]
+        twice = {length for length, count in Counter(self.bins[bin]).items() if count > 1}
+        pairs = [(a, b) for i, a in enumerate(own) for b in own[i:] if a != b or a in twice]
         best, most = None, 0
         for given in [(), *((length,) for length in own), *pairs]:
             room = self.room[bin] + sum(given)

@@ -110,3 +110,9 @@ def test_local_search_empties_bins():
     assert held == sorted(lengths.tolist())
     assert all(sum(bin) <= 1024 and sum(bin) + room == 1024 for bin, room in zip(bins.bins, bins.room, strict=True))
     assert bins.fewest() <= sum(map(bool, bins.bins)) <= before
+
+
+def test_any_two_pieces_can_be_exchanged():
+    """Only the last two of twelve pieces, 3 and 5 long, make room for the 9 that fills the sequence."""
+    bins = packing.Bins(649, [[64] * 10 + [3, 5], [9]], [1, 640])
+    assert bins._best_step(0, 1 << 9) == ((3, 5), 9)
