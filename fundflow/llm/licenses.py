@@ -55,6 +55,47 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at",
     ),
+    "cc-by-sa": (
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-SA 4.0.",
+    ),
+    "cc-by-nd": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ),
+    "cc-by-nc-sa": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ),
+    "cc-by-nc-nd": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ),
+    "cc0": (
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and "
+        "related or neighboring rights to this work.",
+        "This work is marked with CC0 1.0 Universal.",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ),
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software.",
+    ),
+    "boost": ("Distributed under the Boost Software License, Version 1.0.",),
 }
 
 #: A passage counts from this many words on, or from half of a shorter template.
@@ -166,7 +207,8 @@ class Scanner:
         """Chains the longest matches of a run of template words: per template the best-covered span.
 
         A match is a passage that cannot be longer. Matches follow each other in the text; those that also follow each
-        other in a template, with gaps no wider than the template, make one span of it.
+        other in a template, with gaps no wider than the template, make one span of it. Where templates have the same
+        span, those that cover most of its words count: a licence's name may be that of another with words left out.
         """
         statistics = list(self.automaton.matching(tokens))
         chains: dict[int, list[list[int]]] = {}
@@ -186,9 +228,13 @@ class Scanner:
                         break
                 else:
                     own.append([start, place + 1, at + length, length])
+        most: dict[tuple[int, int], int] = {}
+        for start, end, _, words in (chain for own in chains.values() for chain in own):
+            most[start, end] = max(words, most.get((start, end), 0))
         for number, own in chains.items():
             for start, end, _, words in own:
-                yield self.labels[number], first + start, first + end - 1, words / len(self.templates[number])
+                if words == most[start, end]:
+                    yield self.labels[number], first + start, first + end - 1, words / len(self.templates[number])
 
     def template_spans(self, words: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, str, int, int, float]]:
         """(text, label, first word, last word, coverage); only stretches with three template words in a row are read."""

@@ -70,6 +70,17 @@ def test_licence_templates_are_found_with_small_changes(spark, label):
     assert found[2] == [""]
 
 
+def test_similar_licences_are_told_apart(spark):
+    kinds = {
+        "cc-by": "", "cc-by-nc": "-NonCommercial", "cc-by-sa": "-ShareAlike", "cc-by-nd": "-NoDerivatives",
+        "cc-by-nc-sa": "-NonCommercial-ShareAlike", "cc-by-nc-nd": "-NonCommercial-NoDerivatives",
+    }
+    texts = [f"This work is licensed under a Creative Commons Attribution{kind} 4.0 International License." for kind in kinds.values()]
+    texts += [f"Licensed under {label.upper().replace('-', ' ', 1)} 4.0." for label in kinds]
+    found = licenses.scan(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == [*kinds, *kinds]
+
+
 @pytest.mark.parametrize("size", [language_model.BLOCK_BYTES, 4000])
 def test_scores_match_a_plain_trigram_model(spark, monkeypatch, size):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
