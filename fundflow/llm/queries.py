@@ -1,4 +1,4 @@
-"""Ready-to-run queries over a folder of tables: documents, pages and labels as Parquet."""
+"""Ready-to-run queries over a folder of tables: documents, pages, labels, benchmark and embeddings as Parquet."""
 
 from __future__ import annotations
 
@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.llm import exact_copies, language_model, licenses, mixing, near_copies, packing, personal_data, quality, urls, warc
+from fundflow.llm import (
+    exact_copies,
+    language_model,
+    licenses,
+    mixing,
+    near_copies,
+    packing,
+    personal_data,
+    quality,
+    search,
+    toxicity,
+    urls,
+    warc,
+    whitening,
+)
 from fundflow.llm.shared import new_folder
 
 
@@ -86,3 +100,23 @@ def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are similar, directly or through others."""
     return near_copies.find(_table(spark, folder, "documents"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxic_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is; a fifth of the documents is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    lexicon = toxicity.learn(docs, labels.where(~held_out))
+    return toxicity.score(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading uncorrelated components of all embeddings."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
