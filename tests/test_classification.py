@@ -62,6 +62,36 @@ def test_the_most_specific_rule_wins_and_then_the_oldest(spark, small_dir):
         assert row.org_scope == ("District" if category else None)
 
 
+def test_targets_are_reported_under_the_scopes_of_their_category(spark, small_dir):
+    """Labels of every shape in categories with one scope, with two and with none."""
+    scopes = [("A", "District"), ("A", "MPO"), ("9", "Division"), ("10CR", "Statewide"), ("A", "District")]
+    rules = frame(spark, scan_table(spark, small_dir, "category_rules"), [
+        dict(rule_position=n, category_parent=c, new_category=c, org_scope=s, is_active=True) for n, (c, s) in enumerate(scopes)])
+    labels = [("A", "AUS - Austin"), ("A", "AUS - Small mpo "), ("A", "Rural Statewide pool"), ("9", "Flexible"), ("10CR", "Flexible"),
+              ("10CR", "Statewide"), ("B", "AUS - Austin"), (None, "aus - Austin")]
+    rows = [(c, label, year, 7.0, 10.0 * n) for n, (c, label) in enumerate(labels) for year in (2026, 2027)]
+    targets = spark.createDataFrame(rows + rows[:1], "category string, district_mpo_division string, fy int, carryovers double, total_targets double")
+    scoped = tg.scoped_targets(targets, rules)
+    types = {(r.category, r.district_mpo_division): r.org_type for r in scoped.collect()}
+    assert list(types[label] for label in labels) == ["DISTRICT", "MPO", "STATEWIDE", "OTHER", "OTHER", "STATEWIDE", "DISTRICT", "OTHER"]
+    assert {(r.category, r.fy, r.carryovers) for r in scoped.collect()} == {(c, y, 7.0 if y == 2026 else 0.0) for c, _ in labels for y in (2026, 2027)}
+    assert {r.expected_org_type for r in scoped.where("category = 'A'").collect()} == {"District", "MPO"}
+    assert {r.expected_org_type for r in scoped.where("category = 'B' OR category IS NULL").collect()} == {None}
+    fitting = sorted((r.category, r.district_mpo_division, r.fy, r.total_targets) for r in tg.normal_targets(scoped).collect())
+    assert fitting == sorted((c, label, y, 10.0 * labels.index((c, label))) for c, label in (
+        ("A", "AUS - Austin"), ("A", "AUS - Small mpo "), ("9", "Flexible"), ("10CR", "Flexible"), ("10CR", "Statewide")) for y in (2026, 2027))
+
+
+def test_programmed_money_and_targets_meet_by_key(spark):
+    programmed = spark.createDataFrame([("1", "x", 2026, 5.0), ("1", "X", 2026, 6.0), ("1", None, 2026, 7.0), ("2", "x", 2026, None)],
+                                       "category string, district_mpo_division string, fy int, total_authorized_amount double")
+    normal = spark.createDataFrame([("1", "x", 2026, 50.0, 1.0), ("1", None, 2026, 70.0, None), ("3", "x", 2027, None, 2.0)],
+                                   "category string, district_mpo_division string, fy int, total_targets double, carryovers double")
+    assert {tuple(r) for r in tg.programmed_vs_target(programmed, normal).collect()} == {
+        ("1", "x", 2026, 5.0, 50.0, 1.0), ("1", "X", 2026, 6.0, 0.0, 0.0), ("1", None, 2026, 7.0, 0.0, 0.0), ("1", None, 2026, 0.0, 70.0, 0.0),
+        ("2", "x", 2026, 0.0, 0.0, 0.0), ("3", "x", 2027, 0.0, 0.0, 2.0)}
+
+
 def test_pools_give_what_their_members_take(spark):
     rows = [("4R", "AUS - Austin", 2026, 70.0, 0.0, 0.0), ("4R", "ELP - El Paso", 2026, 30.0, 5.0, 0.0), ("1", "AUS - Austin", 2026, 9.0, 8.0, 1.0),
             ("12", "HOU - Houston", 2027, 4.0, 0.0, 0.0), ("12", "Statewide Other", 2027, 0.0, 50.0, 0.0)]
