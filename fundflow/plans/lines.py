@@ -21,7 +21,6 @@ from fundflow.operators.filters import (
     keep_matching,
     quarantine,
 )
-from fundflow.operators.ranking import best_per_key
 from fundflow.operators.rules import first_match
 from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, typed_view
 
@@ -178,102 +177,64 @@ def rule_rank(rules: DataFrame) -> Column:
     return F.when(exact, 3).when(regex, 2).otherwise(1)
 
 
-RULE_CODES = ["funding_category", "work_program_code", "pid_code"]
-
-
-def rule_tests(category_rules: DataFrame) -> DataFrame:
-    """One row per test of each active rule; a rule without tests has one row whose ``test`` is NULL.
-
-    A test names a code column and holds either the exact code or a pattern for the whole code.
-    """
-    rules = active_rules(category_rules)
-    nothing = F.lit(None).cast("string")
+def rules_by_category(rules: DataFrame) -> DataFrame:
+    """One row per parent category with its rules as a list; patterns are completed to match a whole code."""
     whole = lambda regex: F.concat(F.lit(r"(?i)\A(?:"), regex, F.lit(r")\z"))
-    tests = [F.when(rules[f"{kind}_{form}"].isNotNull(),
-                    F.struct(F.lit(code).alias("code"),
-                             (rules[f"{kind}_exact"] if form == "exact" else nothing).alias("exact"),
-                             (whole(rules[f"{kind}_regex"]) if form == "regex" else nothing).alias("regex")))
-             for kind, code in (("work_program", "work_program_code"), ("pid", "pid_code"))
-             for form in ("exact", "regex")]
-    return rules.select("rule_position", "category_parent", "new_category", "org_scope",
-                        rule_rank(rules).alias("_rank"),
-                        F.explode_outer(F.array_compact(F.array(*tests))).alias("test"))
+    rule = F.struct(
+        rule_rank(rules).alias("rank"), (-F.col("rule_position")).alias("age"), "rule_position", "new_category", "org_scope",
+        "work_program_exact", whole(F.col("work_program_regex")).alias("work_program_regex"),
+        "pid_exact", whole(F.col("pid_regex")).alias("pid_regex"))
+    return (rules.where(F.col("category_parent").isNotNull())
+            .groupBy(F.col("category_parent").alias("_parent")).agg(F.collect_set(rule).alias("_rules")))
 
 
-def rules_of_codes(lines: DataFrame, category_rules: DataFrame) -> DataFrame:
-    """The rule that wins for each distinct combination of codes, with its rank and how many rules share that.
-
-    Lines have few distinct combinations, so each pattern is compared once per combination and never per line.
-    """
-    codes = lines.where(F.col("funding_category").isNotNull()).select(*RULE_CODES).distinct()
-    code = F.when(F.col("test.code") == "pid_code", F.col("pid_code")).otherwise(F.col("work_program_code"))
-    passed = F.coalesce(code == F.col("test.exact"), F.regexp_like(code, F.col("test.regex")))
-    by_rank = (codes.join(rule_tests(category_rules), F.col("funding_category") == F.col("category_parent"))
-               .where(F.col("test").isNull() | passed)
-               .groupBy(*RULE_CODES, "_rank")
-               .agg(F.count_distinct("rule_position").cast("int").alias("_tied"),
-                    F.min(F.struct("rule_position", "new_category", "org_scope")).alias("_rule")))
-    best = by_rank.groupBy(*RULE_CODES).agg(F.max(F.struct("_rank", "_tied", "_rule")).alias("_best"))
-    return best.select(*[F.col(c).alias(f"_of_{c}") for c in RULE_CODES], "_best")
-
+# Rules of a line's category that have no test or pass one.
+_CANDIDATES = """filter(_rules, r -> r.rank = 1
+    OR coalesce(work_program_code = r.work_program_exact, false) OR coalesce(pid_code = r.pid_exact, false)
+    OR coalesce(regexp_like(work_program_code, r.work_program_regex), false)
+    OR coalesce(regexp_like(pid_code, r.pid_regex), false))"""
 
 OTHER_COLUMNS = [c for c in ADJUSTED_COLUMNS
                  if c not in LINE_KEY and c not in ("estimated_fiscal_year", "authorized_amount")]
 
 
-def _other_order() -> list[str]:
-    return [f"`{c}` ASC NULLS LAST" for c in OTHER_COLUMNS]
+def _nulls_last(columns: list[str]) -> str:
+    """Struct fields whose order is that of the columns, ascending with NULLs last."""
+    return ", ".join(f"`{c}` IS NULL AS `no_{c}`, `{c}`" for c in columns)
 
 
-def _row_struct(prefix: str = "") -> Column:
-    """All adjusted-line columns as one struct (built from SQL text)."""
-    return F.expr("struct(" + ", ".join(f"`{prefix}{c}` AS `{c}`" for c in ADJUSTED_COLUMNS) + ")")
+def first_lines(lines: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
+    """Per line key, its first line by year, amount (descending) and other columns, as ``_first``, and the first of
+    its base-year lines by other columns, as ``_base``.
 
-
-def _with_rules(keys: DataFrame, lines: DataFrame, category_rules: DataFrame) -> DataFrame:
-    """Adds to each line the rule of its codes: position, category, scope, rank and ties; NULL without a rule."""
-    best = rules_of_codes(lines, category_rules)
-    same = F.col("funding_category") == F.col("_of_funding_category")
-    for c in RULE_CODES[1:]:
-        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
-    return keys.join(best, same, "left").select(
-        *keys.columns, F.col("_best._rule.rule_position").alias("_rule_position"),
-        F.col("_best._rule.new_category").alias("_new_category"), F.col("_best._rule.org_scope").alias("_org_scope"),
-        F.col("_best._rank").alias("_rank"), F.coalesce("_best._tied", F.lit(0)).alias("_tied"))
+    Both are minima of one aggregation, so repeated rows and hot keys shrink before the shuffle.
+    """
+    amount = ("authorized_amount IS NULL AS no_amount, NOT isnan(authorized_amount) AS is_number, "
+              "-authorized_amount AS less, authorized_amount")
+    first = f"min(struct({_nulls_last(['estimated_fiscal_year'])}, {amount}, {_nulls_last(OTHER_COLUMNS)}))"
+    base = f"min(struct({_nulls_last(OTHER_COLUMNS)})) FILTER (WHERE estimated_fiscal_year = {cfg.base_year})"
+    return (lines.withColumn("orig_authorized_amount", F.col("authorized_amount"))
+            .groupBy(*LINE_KEY).agg(F.expr(first).alias("_first"), F.expr(base).alias("_base")))
 
 
-def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_rules: DataFrame,
+def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, rules: DataFrame,
                             cfg: Programme = DEFAULT) -> DataFrame:
     """``classified_lines`` plus the winner's ``_rule_position``, ``_rank`` and
     ``_tied`` (candidates sharing the winning rank).
 
     The result equals ranking every awarded (adjusted) line of a key by year,
     then amount (descending), then its other columns, and every applicable
-    rule by rank and position.  It is computed so that no step shuffles more
-    than one row per key after its map side:
-
-    * All lines of a key share funding category, WP and PID, hence the same
-      candidate rules and the same awards.  The first line by (year, amount
-      desc, other columns) is kept with ``row_number() = 1``; the limit is
-      also applied per task before the shuffle, so repeated rows and hot keys
-      shrink map-side.
-    * For base-year lines (whose amounts, in let projects, are replaced by the
-      key's best award), the first line by its other columns is kept the same
-      way, from that subset only.
-    * Rules are matched on the distinct combinations of codes, and the result
-      and the awards are joined last, to one row per key.
+    rule by rank and position.  All lines of a key share funding category, WP
+    and PID, hence the same rules and the same awards, so the lines are read
+    once and reduced to one row per key first.  In projects with awards, the
+    amounts of a key's base-year lines are all replaced by its best award, so
+    their other columns alone decide which line stays.
     """
-    lines = eligible.withColumn("orig_authorized_amount", F.col("authorized_amount"))
-    year = F.col("estimated_fiscal_year")
-    first = best_per_key(lines, LINE_KEY, ["estimated_fiscal_year ASC NULLS LAST",
-                                           "authorized_amount DESC NULLS LAST", *_other_order()])
-    ruled = _with_rules(first, lines, category_rules)
-
-    # Ranked over all base-year lines (not only those of let projects), so the
-    # shuffle is on the line key and never on the project alone.
-    by_others = best_per_key(lines.where(year == cfg.base_year), LINE_KEY, _other_order())
-    by_others = by_others.select(*[F.col(k).alias(f"_o_{k}") for k in LINE_KEY],
-                                 _row_struct().alias("_o_row"))
+    keys = first_lines(eligible, cfg)
+    by_category = rules_by_category(rules)
+    ruled = keys.join(by_category, keys["funding_category"] == by_category["_parent"], "left").selectExpr(
+        *LINE_KEY, "_first", "_base", f"{_CANDIDATES} AS _candidates")
+
     awards = (actuals.groupBy(F.col("csj").alias("_a_csj"),
                               F.col("funding_line_number").alias("_a_line"),
                               F.col("category").alias("_a_cat"),
@@ -281,33 +242,25 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, category_ru
               .agg(F.max(F.coalesce(F.col("new_total"), F.lit(0.0))).alias("_award")))
     # Projects with any award, from the same aggregate (the award join runs once).
     let_projects = awards.select(F.col("_a_csj").alias("_let_csj")).distinct()
-    j = ruled.join(let_projects, ruled["csj"] == let_projects["_let_csj"], "left")
-    j = j.join(awards, (j["csj"] == awards["_a_csj"]) & (j["funding_line_number"] == awards["_a_line"])
-               & (j["funding_category"] == awards["_a_cat"])
-               & (j["work_program_code"] == awards["_a_wp"]), "left")
-    same_key = None
-    for k in LINE_KEY:
-        term = j[k].eqNullSafe(by_others[f"_o_{k}"])
-        same_key = term if same_key is None else same_key & term
-    awarded = (year == cfg.base_year) & F.col("_let_csj").isNotNull()
-    j = j.join(by_others, same_key & awarded, "left")
-    own = _row_struct()
-    winner = F.when(awarded, F.col("_o_row")).otherwise(own)
-    amount = F.when(awarded, F.coalesce(F.col("_award"), F.lit(0.0))).otherwise(
-        F.col("authorized_amount"))
-    chosen = j.select(winner.alias("_w"), amount.alias("_amount"), "_new_category", "_org_scope",
-                      "_rule_position", "_rank", "_tied")
+    j = ruled.join(let_projects, F.col("csj") == F.col("_let_csj"), "left")
+    j = j.join(awards, F.expr("csj = _a_csj AND funding_line_number = _a_line AND funding_category = _a_cat "
+                              "AND work_program_code = _a_wp"), "left")
+    chosen = j.selectExpr(*LINE_KEY, "_first", "_base", "_award", "array_max(_candidates) AS _rule", "_candidates",
+                          f"_let_csj IS NOT NULL AND _first.estimated_fiscal_year = {cfg.base_year} AS _awarded")
+    values = {c: f"if(_awarded, _base.`{c}`, _first.`{c}`)" for c in OTHER_COLUMNS}
+    values |= {c: f"`{c}`" for c in LINE_KEY} | {"estimated_fiscal_year": "_first.estimated_fiscal_year",
+                                                 "authorized_amount": "if(_awarded, coalesce(_award, 0D), _first.authorized_amount)"}
     return chosen.selectExpr(
-        *["_amount AS authorized_amount" if c == "authorized_amount" else f"_w.`{c}` AS `{c}`"
-          for c in ADJUSTED_COLUMNS],
-        "coalesce(_new_category, _w.funding_category) AS category", "_org_scope AS org_scope",
-        "_rule_position", "_rank", "_tied")
+        *[f"{values[c]} AS `{c}`" for c in ADJUSTED_COLUMNS],
+        "coalesce(_rule.new_category, funding_category) AS category", "_rule.org_scope AS org_scope",
+        "_rule.rule_position AS _rule_position", "_rule.rank AS _rank",
+        "coalesce(size(filter(_candidates, r -> r.rank = _rule.rank)), 0) AS _tied")
 
 
-def classified_lines(eligible: DataFrame, actuals: DataFrame, category_rules: DataFrame,
+def classified_lines(eligible: DataFrame, actuals: DataFrame, rules: DataFrame,
                      cfg: Programme = DEFAULT) -> DataFrame:
-    """One row per line key with its refined category and owning scope."""
-    return classified_lines_traced(eligible, actuals, category_rules, cfg).select(
+    """One row per line key with its refined category and owning scope, by the given (current) rules."""
+    return classified_lines_traced(eligible, actuals, rules, cfg).select(
         *CLASSIFIED_COLUMNS)
 
 

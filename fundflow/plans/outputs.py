@@ -104,8 +104,7 @@ class Reconciliation:
 
     @cached_property
     def classified_traced(self) -> DataFrame:
-        return ln.classified_lines_traced(self.eligible, self.actuals, self.feeds.category_rules,
-                                          self.cfg)
+        return ln.classified_lines_traced(self.eligible, self.actuals, self.rules, self.cfg)
 
     @cached_property
     def classified(self) -> DataFrame:

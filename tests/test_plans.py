@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -34,10 +35,16 @@ def test_no_python_and_no_pair_joins(spark, small_dir, step):
         assert banned not in plan, banned
 
 
-def test_rules_are_broadcast_and_lines_deduplicated_once(spark, small_dir):
+def test_rules_are_broadcast_and_lines_reduced_before_the_shuffle(spark, small_dir):
     plan = _plan(_steps(spark, small_dir).classified)
     assert "BroadcastHashJoin" in plan
-    assert "WindowGroupLimit" in plan
+    assert "partial_min(struct(" in plan
+
+
+@pytest.mark.parametrize("output, scans", [("project_detail", 1), ("variance_report", 1), ("funding_summary", 2)])
+def test_project_lines_are_read_once_or_twice(spark, small_dir, output, scans):
+    plan = _plan(getattr(_steps(spark, small_dir), output))
+    assert len(re.findall(r"Location: .*project_lines\.parquet", plan)) == scans
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
