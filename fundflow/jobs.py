@@ -18,8 +18,8 @@ from fundflow.operators.reshape import union_all
 from fundflow.plans import audits as au
 from fundflow.plans import change_orders as co
 from fundflow.plans import lines as ln
-from fundflow.plans.outputs import Reconciliation, publish_output
-from fundflow.plans import hierarchy, maintenance
+from fundflow.plans import hierarchy, maintenance, refresh
+from fundflow.plans.outputs import Reconciliation
 from fundflow.sources.feeds import (
     COST_OVERRUNS,
     LETTINGS,
@@ -29,7 +29,7 @@ from fundflow.sources.feeds import (
     load_feed,
 )
 from fundflow.sources.store import Warehouse, load_start
-from fundflow.sources.tables import Feeds, scan_table
+from fundflow.sources.tables import Feeds, delivered_versions, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -42,17 +42,24 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.in_shared_folder(spark)
 
 
-def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Refresh a table of the warehouse, which other sessions can read, and return its rows."""
+def _current(spark: SparkSession, folder: str, *names: str) -> Warehouse:
+    """The warehouse with the named steps up to date: only those whose inputs have changed are rebuilt."""
     store = _warehouse(spark)
-    log.info("%s: %d rows stored", name, store.replace(name, rows))
-    return store.read(name)
+    refresh.refresh(store, Feeds.from_folder(spark, folder), delivered_versions(spark, folder), names)
+    return store
+
+
+def _output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A published output, built from the stored enriched lines that all outputs share."""
+    store = _current(spark, folder, "enriched_lines", name)
+    refresh.publish_outputs(store, [name])
+    return refresh.read_output(store, name)
 
 
 # -- project lines ------------------------------------------------------------
 def extract_project_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Project lines inside the planning horizon whose project is not cancelled, stored as a table."""
-    return _stored(spark, "extracted_lines", _run(spark, folder).extracted)
+    return _current(spark, folder, "extract_project_lines").read("extract_project_lines")
 
 
 def eligible_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +67,7 @@ def eligible_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     They are stored as a table.
     """
-    return _stored(spark, "eligible_lines", _run(spark, folder).eligible)
+    return _current(spark, folder, "eligible_lines").read("eligible_lines")
 
 
 def rolling_horizon_lines(spark: SparkSession, folder: str,
@@ -86,17 +93,17 @@ def adjusted_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One line per key with its refined category and owning scope from the versioned rules, stored as a table."""
-    return _stored(spark, "classified_lines", _run(spark, folder).classified)
+    return _current(spark, folder, "classified_lines").read("classified_lines")
 
 
 def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Classified lines with the planning organisation's short name."""
-    return _run(spark, folder).enriched
+    """Classified lines with the planning organisation's short name, stored as a table."""
+    return _current(spark, folder, "enriched_lines").read("enriched_lines")
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that cannot be placed under an organisation, with the first reason, stored as a table."""
-    return _stored(spark, "rejected_lines", _run(spark, folder).rejected)
+    return _current(spark, folder, "rejected_lines").read("rejected_lines")
 
 
 def labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,17 +190,17 @@ def change_order_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 # -- outputs ------------------------------------------------------------------
 def project_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Published project-level output, sorted by label, district, project, category and year."""
-    return publish_output("project_detail", _run(spark, folder).project_detail)
+    return _output(spark, folder, "project_detail")
 
 
 def funding_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Published summary per category, label and year: programmed, target, carryover, combined, change orders."""
-    return publish_output("funding_summary", _run(spark, folder).funding_summary)
+    return _output(spark, folder, "funding_summary")
 
 
 def variance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Published report of lines that could not be classified, with the reason."""
-    return publish_output("variance_report", _run(spark, folder).variance_report)
+    return _output(spark, folder, "variance_report")
 
 
 # -- audits -------------------------------------------------------------------

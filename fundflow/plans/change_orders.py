@@ -167,7 +167,7 @@ def newest_files(files: DataFrame, cfg: Programme = DEFAULT, rank: int = 1) -> D
 
 
 def snapshot(long: DataFrame, files: DataFrame, cfg: Programme = DEFAULT, rank: int = 1) -> DataFrame:
-    """Long rows of the matching file at landing position ``rank`` (1 = newest)."""
+    """Rows (lines or parsed cells) of the matching file at landing position ``rank`` (1 = newest)."""
     pick = F.broadcast(newest_files(files, cfg, rank))
     return long.join(pick, "file_path", "left_semi")
 

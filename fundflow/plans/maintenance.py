@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,14 @@ from fundflow.operators.ranking import best_per_key
 from fundflow.plans import audits as au
 from fundflow.plans import change_orders as co
 from fundflow.plans.lines import active_rules
-from fundflow.plans.outputs import OUTPUT_ORDER, Reconciliation, publish_output, sort_rows
+from fundflow.plans.outputs import OUTPUTS
+from fundflow.plans.refresh import publish_outputs, refresh
 from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, TARGET_SHEET, load_feed, typed_view
 from fundflow.sources.store import Warehouse, load_start
-from fundflow.sources.tables import Feeds
+from fundflow.sources.tables import Feeds, delivered_versions
 
 log = logging.getLogger(__name__)
 
-OUTPUTS = ("project_detail", "funding_summary", "variance_report")
-
 AWARD_KEY = ["csj", "funding_line_no", "category", "work_program"]
 AWARD_COLUMNS = AWARD_KEY + ["let_year", "actual_let_date", "funding_amount", "pid", "timestamp"]
 
@@ -104,9 +104,9 @@ def build_all_outputs(spark: SparkSession, folder: str, store: Warehouse,
                       cfg: Programme = DEFAULT) -> DataFrame:
     """Load the feeds, rebuild and publish the three outputs, and report their sizes.
 
-    Stops at the first failing load (nothing is published then).  The shared
-    enriched lines are stored once for their three readers; the three outputs
-    become visible together, after all of them are written.
+    Stops at the first failing load (nothing is published then).  The outputs
+    are built from the loaded tables; the enriched lines that all three read
+    are stored once.
     """
     feeds = Feeds.from_folder(spark, folder)
     for spec, raw in ((TARGET_SHEET, feeds.target_sheet), (COST_OVERRUNS, feeds.cost_overruns),
@@ -122,14 +122,13 @@ def build_all_outputs(spark: SparkSession, folder: str, store: Warehouse,
 
 def rebuild_outputs(spark: SparkSession, folder: str, store: Warehouse,
                     cfg: Programme = DEFAULT, snapshot_table: str = "change_orders") -> dict:
-    """Recompute the three outputs from the feeds in ``folder`` and the stored
-    change-order snapshot, then publish them; returns their row counts."""
-    feeds = Feeds.from_folder(spark, folder)
-    run = Reconciliation(feeds, cfg, change_orders_long=store.read(snapshot_table))
-    store.replace("enriched_lines", run.enriched)
-    run = Reconciliation(feeds, cfg, change_orders_long=store.read(snapshot_table),
-                         stored_enriched=store.read("enriched_lines"))
-    counts = store.replace_all({name: getattr(run, name) for name in OUTPUTS})
-    for name in OUTPUTS:
-        publish_output(name, sort_rows(store.read(name), OUTPUT_ORDER[name]))
-    return counts
+    """Refresh and publish the three outputs from the loaded feeds of the store (those it lacks are read from
+    ``folder``) and its change-order snapshot; returns their row counts."""
+    loaded = [spec.name for spec in (TARGET_SHEET, COST_OVERRUNS, LETTINGS) if store.exists(spec.name)]
+    feeds = replace(Feeds.from_folder(spark, folder), **{name: store.read(name) for name in loaded})
+    versions = delivered_versions(spark, folder) | {name: store.version(name) for name in loaded}
+    versions["change_order_files"] = store.version(snapshot_table)
+    refresh(store, feeds, versions, ("enriched_lines", *OUTPUTS), cfg, store.read(snapshot_table))
+    publish_outputs(store)
+    current = store.current()
+    return {name: current[name][-1].rows for name in OUTPUTS}

@@ -2,14 +2,14 @@
 
 ``Reconciliation`` wires the plan functions together from the seven input
 relations.  Each attribute is a lazy DataFrame, so asking for one output
-builds one logical plan that Catalyst optimises as a whole.  ``build_all``
-stores the shared enriched lines once for their three readers.
+builds one logical plan that Catalyst optimises as a whole.  An attribute may
+be set to a stored copy of its rows; what follows from it then reads that.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -34,19 +34,13 @@ OUTPUT_ORDER = {
     "funding_summary": ["category", "district_mpo_division", "fy"],
     "variance_report": ["category", "district_division", "estimated_fiscal_year"],
 }
+OUTPUTS = tuple(OUTPUT_ORDER)
 
 
 def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
-def publish_output(name: str, rows: DataFrame) -> DataFrame:
-    """Offer an output's rows under its own name and as its restricted twin, which has the same rows."""
-    rows.createOrReplaceTempView(name)
-    rows.createOrReplaceTempView(f"{name}_secure")
-    return rows
-
-
 def project_detail(labelled: DataFrame) -> DataFrame:
     """Accepted lines with label, amounts and delivery method, in report order."""
     return sort_rows(labelled.select(*PROJECT_DETAIL_COLUMNS), OUTPUT_ORDER["project_detail"])
@@ -67,15 +61,13 @@ def variance_report(rejected: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
 class Reconciliation:
     """All relations of one run, derived lazily from the input feeds.
 
-    ``change_orders_long`` defaults to parsing every landed change-order file;
-    the outputs use its newest snapshot.  ``enriched`` may be replaced by a
-    stored copy so its three readers do not recompute it.
+    ``change_orders_long`` may hold change orders that are parsed already; else
+    the landed files are parsed, of which the outputs need the newest alone.
     """
 
     feeds: Feeds
     cfg: Programme = DEFAULT
     change_orders_long: DataFrame | None = None
-    stored_enriched: DataFrame | None = field(default=None, repr=False)
 
     # -- lines --
     @cached_property
@@ -112,8 +104,6 @@ class Reconciliation:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        if self.stored_enriched is not None:
-            return self.stored_enriched
         return ln.enriched_lines(self.classified, self.feeds.mpo_lookup, self.cfg)
 
     @cached_property
@@ -166,7 +156,10 @@ class Reconciliation:
 
     @cached_property
     def current_change_orders(self) -> DataFrame:
-        return co.snapshot(self.change_orders, self.feeds.change_order_files, self.cfg)
+        if self.change_orders_long is not None:
+            return co.snapshot(self.change_orders_long, self.feeds.change_order_files, self.cfg)
+        newest = co.snapshot(self.feeds.change_order_files, self.feeds.change_order_files, self.cfg)
+        return co.load_change_orders(newest, None, self.cfg)
 
     @cached_property
     def change_orders_by_label(self) -> DataFrame:

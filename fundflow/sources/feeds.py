@@ -159,8 +159,12 @@ DOES_NOT_PARSE = "does not parse"
 def typed_view(raw: DataFrame, spec: FeedSpec, columns=None) -> DataFrame:
     """The feed as typed rows; a value that is set but does not parse stops the run, naming its column.
 
-    ``columns`` restricts the result to the named columns, in that order; only these are checked.
+    ``columns`` restricts the result to the named columns, in that order; only these are checked.  Rows of a loaded
+    feed, which have their types already, are taken as they are.
     """
+    if set(spec.columns) <= set(raw.dtypes):
+        return raw.select(*[c for c, _ in _wanted(spec, columns)])
+
     def typed(name: str, type_: str) -> str:
         if type_ == "string":
             return f"`{name}`"

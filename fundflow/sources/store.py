@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,9 +28,23 @@ _MANIFEST_SCHEMA = T.StructType([
     T.StructField("action", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("built_from", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
+@dataclass(frozen=True)
+class Part:
+    """Rows written to the store, which readers see once the part is committed.
+
+    ``built_from`` may record which version of each input the rows were made from.
+    """
+
+    table: str
+    name: str
+    rows: int
+    built_from: dict[str, str] = field(default_factory=dict)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for the session."""
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -61,37 +77,51 @@ class Warehouse:
     def _manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _commit(self, entries: list[tuple[str, str, str, int]]) -> None:
-        """Make written parts (table, part, action, rows) visible, all at once: they are one file of the manifest."""
+    def commit(self, parts: Iterable[Part], action: str = "replace") -> None:
+        """Make written parts visible, all at once: they are one file of the manifest."""
         now = _dt.datetime.now(_dt.timezone.utc)
-        rows = self.spark.createDataFrame([(*entry, now) for entry in entries], _MANIFEST_SCHEMA)
+        entries = [(p.table, p.name, action, p.rows, now, p.built_from) for p in parts]
+        rows = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(self._manifest_path())
 
-    def _parts(self, name: str) -> list[str]:
-        """The table's parts: that of its last full refresh and those appended since.
+    def current(self) -> dict[str, list[Part]]:
+        """Per table its parts: that of its last full refresh and those appended since.
 
         Earlier history is left out before anything reaches the driver.
         """
         try:
             manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_path())
         except AnalysisException:
-            return []  # no manifest yet: the store is empty
+            return {}  # no manifest yet: the store is empty
         later = (Window.partitionBy("table_name").orderBy(F.desc("committed_at"), F.desc("part"))
                  .rowsBetween(Window.unboundedPreceding, -1))
         replaced = F.coalesce(F.max(F.col("action") == "replace").over(later), F.lit(False))
-        current = (manifest.where(F.col("table_name") == name).withColumn("replaced", replaced)
-                   .where(~F.col("replaced")).select("committed_at", "part").collect())
-        return [row["part"] for row in sorted(current)]
+        found: dict[str, list[Part]] = {}
+        for row in sorted(manifest.withColumn("replaced", replaced).where(~F.col("replaced")).collect(),
+                          key=lambda row: (row["committed_at"], row["part"])):
+            part = Part(row["table_name"], row["part"], row["rows"], row["built_from"] or {})
+            found.setdefault(part.table, []).append(part)
+        return found
+
+    def version(self, name: str) -> str:
+        """Changes whenever the table's rows are replaced or added to."""
+        return ",".join(part.name for part in self.current().get(name, []))
 
     # -- tables ---------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self._parts(name))
+        return name in self.current()
+
+    def path(self, part: Part) -> str:
+        return f"{self.root}/{part.table}/{part.name}"
+
+    def read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        return self.spark.read.parquet(*[self.path(part) for part in parts])
 
     def read(self, name: str) -> DataFrame:
-        parts = self._parts(name)
+        parts = self.current().get(name)
         if not parts:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.parquet(*[f"{self.root}/{name}/{p}" for p in parts])
+        return self.read_parts(parts)
 
     def ensure(self, name: str, schema: T.StructType) -> None:
         """Create ``name`` as an empty table with ``schema`` when it is missing."""
@@ -104,9 +134,9 @@ class Warehouse:
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Full refresh of several tables: readers see the new rows of all of them or of none."""
-        written = {name: self._write_part(name, df) for name, df in tables.items()}
-        self._commit([(name, part, "replace", rows) for name, (part, rows) in written.items()])
-        return {name: rows for name, (_, rows) in written.items()}
+        parts = [self.write(name, df) for name, df in tables.items()]
+        self.commit(parts)
+        return {part.table: part.rows for part in parts}
 
     def append(self, name: str, df: DataFrame) -> int:
         """Add rows to the table; returns how many it then has."""
@@ -118,23 +148,14 @@ class Warehouse:
         df.createOrReplaceTempView(view or name)
         return df
 
-    def publish_columns(self, name: str, view: str, columns: list[str]) -> DataFrame:
-        """Expose exactly ``columns`` of the current ``name`` under a stable view name."""
-        df = self.read(name).select(*columns)
-        df.createOrReplaceTempView(view)
-        return df
-
-    def is_empty(self, name: str) -> bool:
-        return self.read(name).isEmpty()
-
-    def _write_part(self, name: str, df: DataFrame) -> tuple[str, int]:
-        """Write rows to a new part that nobody reads yet; returns its name and size."""
+    def write(self, name: str, df: DataFrame, built_from: dict[str, str] | None = None) -> Part:
+        """Write rows to a new part that nobody reads until it is committed."""
         part = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{part}"
         df.write.mode("errorifexists").parquet(path)
-        return part, self.spark.read.parquet(path).count()
+        return Part(name, part, self.spark.read.parquet(path).count(), built_from or {})
 
     def _write(self, name: str, df: DataFrame, action: str) -> int:
-        part, rows = self._write_part(name, df)
-        self._commit([(name, part, action, rows)])
-        return rows if action == "replace" else self.read(name).count()
+        part = self.write(name, df)
+        self.commit([part], action)
+        return part.rows if action == "replace" else self.read(name).count()

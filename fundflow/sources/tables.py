@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "project_lines",
@@ -86,3 +87,16 @@ class Feeds:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Feeds":
         return cls(**{t: scan_table(spark, folder, t) for t in TABLES})
+
+
+def delivered_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Per input table of ``folder`` a text that changes when its files do: their paths, sizes and times.
+
+    Only the file listing is read, never the files.
+    """
+    root = folder.rstrip("/")
+    files = spark.read.format("binaryFile").load([f"{root}/{t}.parquet" for t in TABLES])
+    table = F.regexp_extract("path", rf"({'|'.join(TABLES)})\.parquet(?:/[^/]*)?$", 1)
+    state = F.xxhash64("path", "length", F.col("modificationTime").cast("double"))
+    found = files.groupBy(table.alias("name")).agg(F.count("*").alias("n"), F.bit_xor(state).alias("state"))
+    return {row["name"]: f"{row['n']} files {row['state']:x}" for row in found.collect()}

@@ -78,8 +78,6 @@ def test_append_keeps_earlier_rows_until_a_replace(spark, scratch):
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
     store.replace("t", one)
     assert [r.x for r in store.read("t").collect()] == [1]
-    assert store.publish_columns("t", "t_view", ["x"]).count() == 1
-    assert not store.is_empty("t")
 
 
 def test_tables_refreshed_together_change_together_or_not_at_all(spark, scratch):
