@@ -10,15 +10,18 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundflow.config import DEFAULT
 from fundflow.operators.reshape import union_all
 from fundflow.plans import audits as au
 from fundflow.plans import change_orders as co
 from fundflow.plans import lines as ln
-from fundflow.plans import hierarchy, maintenance, refresh
+from fundflow.plans import comparisons, hierarchy, maintenance, names, refresh
 from fundflow.plans.outputs import Reconciliation
 from fundflow.sources.feeds import (
     COST_OVERRUNS,
@@ -27,8 +30,9 @@ from fundflow.sources.feeds import (
     LoadError,
     feed_type_report,
     load_feed,
+    typed_view,
 )
-from fundflow.sources.store import Warehouse, load_start
+from fundflow.sources.store import Warehouse, load_start, ntz_literal
 from fundflow.sources.tables import Feeds, delivered_versions, scan_table
 
 log = logging.getLogger(__name__)
@@ -42,10 +46,10 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.in_shared_folder(spark)
 
 
-def _current(spark: SparkSession, folder: str, *names: str) -> Warehouse:
+def _current(spark: SparkSession, folder: str, *steps: str) -> Warehouse:
     """The warehouse with the named steps up to date: only those whose inputs have changed are rebuilt."""
     store = _warehouse(spark)
-    refresh.refresh(store, Feeds.from_folder(spark, folder), delivered_versions(spark, folder), names)
+    refresh.refresh(store, Feeds.from_folder(spark, folder), delivered_versions(spark, folder), steps)
     return store
 
 
@@ -203,6 +207,36 @@ def variance_report(spark: SparkSession, folder: str) -> DataFrame:
     return _output(spark, folder, "variance_report")
 
 
+def summary_changes(spark: SparkSession, folder: str,
+                    since: _dt.datetime = _dt.datetime(2026, 3, 1)) -> DataFrame:
+    """Programmed amounts and targets of the summary that changed through awards reported after ``since``.
+
+    Awards change base-year money alone, so only base-year lines are read.
+    """
+    feeds = Feeds.from_folder(spark, folder)
+    lines = feeds.project_lines.where(F.col("estimated_fiscal_year") == DEFAULT.base_year)
+    lettings = typed_view(feeds.lettings, LETTINGS)
+    # Change orders are no part of the comparison.
+    after = replace(feeds, project_lines=lines, lettings=lettings, change_order_files=feeds.change_order_files.where("false"))
+    before = replace(after, lettings=lettings.where(F.col("timestamp") <= ntz_literal(since)))
+    summary = lambda f: Reconciliation(f, DEFAULT).totals_with_change_orders.where(F.col("fy") == DEFAULT.base_year)
+    return comparisons.changed_amounts(summary(before), summary(after), ["category", "district_mpo_division", "fy"],
+                                       {"total_authorized_amount": "programmed", "total_targets": "target"})
+
+
+def cumulative_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each category stays within its money: every year's surplus or shortfall is carried forward."""
+    r = _run(spark, folder)
+    return comparisons.cumulative_balance(r.programmed, r.targets, DEFAULT)
+
+
+def trace_programmed_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fiscal year's money from the project system to the summary, and where it is dropped or changed."""
+    store = _current(spark, folder, *refresh.STEPS)
+    steps = {name: store.read(name) for name in refresh.STEPS}
+    return comparisons.trace_money(steps, scan_table(spark, folder, "project_lines"))
+
+
 # -- audits -------------------------------------------------------------------
 def letting_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """Per let project, base-year amount before and after awarded totals."""
@@ -324,6 +358,27 @@ def unknown_mpo_names(spark: SparkSession, folder: str) -> DataFrame:
     return au.unknown_mpo_names(r.eligible, r.feeds.mpo_lookup)
 
 
+def repair_mpo_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt organisation names on eligible lines, with the likely right name and the money they affect."""
+    r = _run(spark, folder)
+    return names.repair_mpo_names(r.eligible, r.feeds.mpo_lookup)
+
+
+def apply_mpo_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Programmed totals that change once misspelt and missing organisations are put right on the lines.
+
+    The repaired lines are stored with the delivered name beside the repaired one.
+    """
+    store = _current(spark, folder, "eligible_lines", "classified_lines")
+    feeds, lines = Feeds.from_folder(spark, folder), store.read("classified_lines")
+    repairs = names.repair_mpo_names(store.read("eligible_lines"), feeds.mpo_lookup)
+    store.replace("repaired_lines", names.repaired_lines(lines, repairs, feeds.mpo_lookup))
+    before, after = Reconciliation(feeds, DEFAULT), Reconciliation(feeds, DEFAULT)
+    before.classified, after.classified = lines, store.read("repaired_lines")
+    return comparisons.changed_amounts(before.programmed, after.programmed, ["category", "district_mpo_division", "fy"],
+                                       {"total_authorized_amount": "programmed"})
+
+
 def check_reference_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup rows breaking their not-null and uniqueness constraints."""
     f = Feeds.from_folder(spark, folder)
@@ -338,6 +393,28 @@ def supersede_rules(spark: SparkSession, folder: str, category: str = "12",
                               new_scope)
 
 
+# Rules to add: lines of two codes that no rule takes yet.
+NEW_RULES = (
+    {"category_parent": "4", "work_program_exact": "04ZZ", "new_category": "4R", "org_scope": "District"},
+    {"category_parent": "11", "work_program_regex": "77.*", "new_category": "11", "org_scope": "District"},
+)
+
+
+def extend_category_rules(spark: SparkSession, folder: str, new: Sequence[Mapping[str, str]] = NEW_RULES) -> DataFrame:
+    """Add rules to the stored ones, and report the lines and money that they move to another category or scope."""
+    r = _run(spark, folder)
+    # The rules of this job start as delivered: a new warehouse folder for each run.
+    store = Warehouse.in_shared_folder(spark, f"fundflow-rules-{uuid.uuid4().hex[:12]}")
+    rules = maintenance.extend_rules(store, r.feeds.category_rules, new, load_start())
+    return comparisons.moved_lines(r.line_per_key, r.rules, ln.active_rules(rules))
+
+
+def rule_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Programmed lines and money per category and scope under the rules of every day on which they changed."""
+    r = _run(spark, folder)
+    return comparisons.rule_change_history(r.line_per_key, r.feeds.category_rules)
+
+
 def check_feed_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and typed column, the counts of unparseable and empty values."""
     f = Feeds.from_folder(spark, folder)

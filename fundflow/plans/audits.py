@@ -24,6 +24,7 @@ from fundflow.plans.lines import (
     awarded_lettings,
 )
 from fundflow.plans.change_orders import file_inventory
+from fundflow.plans.names import only_organisation
 from fundflow.sources.feeds import COST_OVERRUNS, LETTINGS, typed_view
 
 
@@ -272,8 +273,7 @@ def approx_amount_quantiles(detail: DataFrame, accuracy: int = 10000) -> DataFra
 # -- organisations ------------------------------------------------------------
 def impute_missing_mpo(enriched: DataFrame, mpo_lookup: DataFrame) -> DataFrame:
     """Propose an organisation for MPO-scoped lines without one, when their district has one."""
-    cands = mpo_lookup.groupBy(F.lower(F.trim("district")).alias("_d_key")).agg(
-        F.countDistinct("mpo_description").alias("_n"), F.min("mpo_description").alias("_desc"))
+    cands = only_organisation(mpo_lookup)
     lines = enriched.where((F.col("org_scope") == "MPO") & F.col("mpo_description").isNull())
     j = lines.join(cands, F.lower(F.trim(lines["district_division"])) == cands["_d_key"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("int")

@@ -177,17 +177,19 @@ def rule_rank(rules: DataFrame) -> Column:
     return F.when(exact, 3).when(regex, 2).otherwise(1)
 
 
-def rules_by_category(rules: DataFrame) -> DataFrame:
-    """One row per parent category with its rules as a list; patterns are completed to match a whole code."""
+def rules_by_category(rules: DataFrame, *by: str) -> DataFrame:
+    """One row per parent category (and value of ``by``) with its rules as a list; patterns match a whole code."""
     whole = lambda regex: F.concat(F.lit(r"(?i)\A(?:"), regex, F.lit(r")\z"))
     rule = F.struct(
         rule_rank(rules).alias("rank"), (-F.col("rule_position")).alias("age"), "rule_position", "new_category", "org_scope",
         "work_program_exact", whole(F.col("work_program_regex")).alias("work_program_regex"),
         "pid_exact", whole(F.col("pid_regex")).alias("pid_regex"))
     return (rules.where(F.col("category_parent").isNotNull())
-            .groupBy(F.col("category_parent").alias("_parent")).agg(F.collect_set(rule).alias("_rules")))
+            .groupBy(F.col("category_parent").alias("_parent"), *[F.col(c).alias(f"_of_{c}") for c in by]).agg(F.collect_set(rule).alias("_rules")))
 
 
+RULE_CODES = ["funding_category", "work_program_code", "pid_code"]
+
 # Rules of a line's category that have no test or pass one.
 _CANDIDATES = """filter(_rules, r -> r.rank = 1
     OR coalesce(work_program_code = r.work_program_exact, false) OR coalesce(pid_code = r.pid_exact, false)
@@ -217,24 +219,15 @@ def first_lines(lines: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
             .groupBy(*LINE_KEY).agg(F.expr(first).alias("_first"), F.expr(base).alias("_base")))
 
 
-def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, rules: DataFrame,
-                            cfg: Programme = DEFAULT) -> DataFrame:
-    """``classified_lines`` plus the winner's ``_rule_position``, ``_rank`` and
-    ``_tied`` (candidates sharing the winning rank).
+def line_per_key(eligible: DataFrame, actuals: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
+    """One adjusted line per line key: the first by year, then amount (descending), then its other columns.
 
-    The result equals ranking every awarded (adjusted) line of a key by year,
-    then amount (descending), then its other columns, and every applicable
-    rule by rank and position.  All lines of a key share funding category, WP
-    and PID, hence the same rules and the same awards, so the lines are read
-    once and reduced to one row per key first.  In projects with awards, the
-    amounts of a key's base-year lines are all replaced by its best award, so
-    their other columns alone decide which line stays.
+    The lines are read once and reduced to one row per key before awards are
+    joined: all lines of a key share the same awards.  In projects with
+    awards, the amounts of a key's base-year lines are all replaced by its
+    best award, so their other columns alone decide which line stays.
     """
     keys = first_lines(eligible, cfg)
-    by_category = rules_by_category(rules)
-    ruled = keys.join(by_category, keys["funding_category"] == by_category["_parent"], "left").selectExpr(
-        *LINE_KEY, "_first", "_base", f"{_CANDIDATES} AS _candidates")
-
     awards = (actuals.groupBy(F.col("csj").alias("_a_csj"),
                               F.col("funding_line_number").alias("_a_line"),
                               F.col("category").alias("_a_cat"),
@@ -242,28 +235,35 @@ def classified_lines_traced(eligible: DataFrame, actuals: DataFrame, rules: Data
               .agg(F.max(F.coalesce(F.col("new_total"), F.lit(0.0))).alias("_award")))
     # Projects with any award, from the same aggregate (the award join runs once).
     let_projects = awards.select(F.col("_a_csj").alias("_let_csj")).distinct()
-    j = ruled.join(let_projects, F.col("csj") == F.col("_let_csj"), "left")
+    j = keys.join(let_projects, F.col("csj") == F.col("_let_csj"), "left")
     j = j.join(awards, F.expr("csj = _a_csj AND funding_line_number = _a_line AND funding_category = _a_cat "
                               "AND work_program_code = _a_wp"), "left")
-    chosen = j.selectExpr(*LINE_KEY, "_first", "_base", "_award", "array_max(_candidates) AS _rule", "_candidates",
+    chosen = j.selectExpr(*LINE_KEY, "_first", "_base", "_award",
                           f"_let_csj IS NOT NULL AND _first.estimated_fiscal_year = {cfg.base_year} AS _awarded")
     values = {c: f"if(_awarded, _base.`{c}`, _first.`{c}`)" for c in OTHER_COLUMNS}
     values |= {c: f"`{c}`" for c in LINE_KEY} | {"estimated_fiscal_year": "_first.estimated_fiscal_year",
                                                  "authorized_amount": "if(_awarded, coalesce(_award, 0D), _first.authorized_amount)"}
-    return chosen.selectExpr(
-        *[f"{values[c]} AS `{c}`" for c in ADJUSTED_COLUMNS],
+    return chosen.selectExpr(*[f"{values[c]} AS `{c}`" for c in ADJUSTED_COLUMNS])
+
+
+def with_best_rule(lines: DataFrame, rules: DataFrame, *by: str) -> DataFrame:
+    """Adds the refined ``category`` and ``org_scope`` of each row's codes, with the winner's ``_rule_position``,
+    ``_rank`` and ``_tied`` (candidates sharing the winning rank).
+
+    The highest rank wins, then the rule introduced first.  Rows without a
+    rule keep their funding category and have no scope.  Columns in ``by``
+    must be equal in a row and its rules, such as the day they are in force.
+    """
+    same = " AND ".join(["funding_category = _parent", *[f"`{c}` = `_of_{c}`" for c in by]])
+    ruled = lines.join(rules_by_category(rules, *by), F.expr(same), "left")
+    ruled = ruled.selectExpr(*[f"`{c}`" for c in lines.columns], f"{_CANDIDATES} AS _candidates")
+    return ruled.selectExpr("*", "array_max(_candidates) AS _rule").selectExpr(
+        *[f"`{c}`" for c in lines.columns],
         "coalesce(_rule.new_category, funding_category) AS category", "_rule.org_scope AS org_scope",
         "_rule.rule_position AS _rule_position", "_rule.rank AS _rank",
         "coalesce(size(filter(_candidates, r -> r.rank = _rule.rank)), 0) AS _tied")
 
 
-def classified_lines(eligible: DataFrame, actuals: DataFrame, rules: DataFrame,
-                     cfg: Programme = DEFAULT) -> DataFrame:
-    """One row per line key with its refined category and owning scope, by the given (current) rules."""
-    return classified_lines_traced(eligible, actuals, rules, cfg).select(
-        *CLASSIFIED_COLUMNS)
-
-
 # -- organisations, quarantine and labels -------------------------------------
 def repair_target(mpo_lookup: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
     """One row: whether any lookup description matches the repair pattern, and the

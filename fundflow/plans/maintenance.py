@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,29 @@ def publish_reference_tables(store: Warehouse, feeds: Feeds, at: _dt.datetime) -
     return rules
 
 
+def extend_rules(store: Warehouse, category_rules: DataFrame, new: Sequence[Mapping[str, str]],
+                 at: _dt.datetime) -> DataFrame:
+    """Add rules given as literal rows to the stored rules, all of them or none, and return the rules.
+
+    The stored table starts as ``category_rules`` when it is missing.  New
+    rules follow the stored ones in order of introduction; they are active
+    from ``at`` on.  A rule without parent or new category refuses them all.
+    """
+    for number, rule in enumerate(new, 1):
+        missing = [c for c in ("category_parent", "new_category") if not rule.get(c)]
+        unknown = sorted(set(rule) - set(category_rules.columns))
+        if missing or unknown:
+            raise ValueError(f"rule {number} of {len(new)}: missing {missing}, unknown {unknown}; no rule was added")
+    if not store.exists("category_rules"):
+        store.replace("category_rules", category_rules)
+    rules = store.read("category_rules")
+    last = rules.agg(F.max("rule_position")).first()[0] or 0
+    given = [{"is_active": True, "valid_from": at, **rule, "rule_position": last + number} for number, rule in enumerate(new, 1)]
+    added = store.spark.createDataFrame([tuple(rule.get(c) for c in rules.columns) for rule in given], rules.schema)
+    store.append("category_rules", added)
+    return store.read("category_rules")
+
+
 def merge_update_lookup(store: Warehouse, mpo_lookup: DataFrame,
                         project_lines: DataFrame) -> DataFrame:
     """Rewrite the organisation lookup with abbreviations observed on project lines."""

@@ -94,9 +94,13 @@ class Reconciliation:
     def rules(self) -> DataFrame:
         return ln.active_rules(self.feeds.category_rules)
 
+    @cached_property
+    def line_per_key(self) -> DataFrame:
+        return ln.line_per_key(self.eligible, self.actuals, self.cfg)
+
     @cached_property
     def classified_traced(self) -> DataFrame:
-        return ln.classified_lines_traced(self.eligible, self.actuals, self.rules, self.cfg)
+        return ln.with_best_rule(self.line_per_key, self.rules)
 
     @cached_property
     def classified(self) -> DataFrame:

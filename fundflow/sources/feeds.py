@@ -219,18 +219,40 @@ def load_feed(raw: DataFrame, spec: FeedSpec, store: Warehouse, table: str | Non
     return n
 
 
-def split_rejects(raw: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
-    """Typed rows that parsed completely, and the raw rows holding an unparseable value.
+# What a field of each type should have held, as told to those who mend a report.
+EXPECTED = {"double": "number", "int": "whole number", "bigint": "whole number", "date": "date", "timestamp_ntz": "timestamp"}
 
-    For callers that quarantine bad rows instead of failing the whole load.
+
+def failed_fields_sql(spec: FeedSpec) -> str:
+    """List of a row's fields that are set but do not parse: column_name, raw_value (cleaned) and expected."""
+    failures = []
+    for c, t in spec.typed_columns:
+        v = clean_sql(c, spec)
+        failures.append(f"CASE WHEN ({v}) IS NOT NULL AND ({parse_sql(f'({v})', t)}) IS NULL "
+                        f"THEN named_struct('column_name', '{c}', 'raw_value', {v}, 'expected', '{EXPECTED[t]}') END")
+    return f"array_compact(array({', '.join(failures)}))"
+
+
+def load_with_rejects(raw: DataFrame, spec: FeedSpec, store: Warehouse, table: str | None = None) -> dict[str, int]:
+    """Load a report that may hold faulty values; returns how many rows each of two tables then has.
+
+    Rows that parse completely replace the typed ``table``.  A row with any
+    faulty field is set aside whole, as delivered, in ``<table>_rejects``,
+    with the list of its faults in ``failed``.  The report is read and tested
+    once, and both tables change together.
     """
-    bound = clean_fields(bind_by_position(raw, spec), spec)
-    bad = " OR ".join(f"(`{c}` IS NOT NULL AND ({parse_sql(f'`{c}`', t)}) IS NULL)"
-                      for c, t in spec.typed_columns) or "false"
-    flagged = bound.selectExpr("*", f"({bad}) AS _reject")
-    good = flagged.where("NOT _reject").selectExpr(
-        *[f"{parse_sql(f'`{c}`', t)} AS `{c}`" for c, t in spec.columns])
-    return good, flagged.where("_reject").drop("_reject")
+    table, started = table or spec.name, load_start()
+    tested = store.read_parts([store.write(f"{table}_delivered", bind_by_position(raw, spec).selectExpr(
+        "*", f"{failed_fields_sql(spec)} AS failed"))])
+    good = typed_view(tested.where("size(failed) = 0").drop("failed"), spec)
+    sizes = store.replace_all({table: stamp_ingested(good, started), f"{table}_rejects": tested.where("size(failed) > 0")})
+    log.info("loaded %s", ", ".join(f"{n} rows into {name}" for name, n in sizes.items()))
+    return sizes
+
+
+def rejected_fields(rejects: DataFrame, spec: FeedSpec, keys: list[str]) -> DataFrame:
+    """One row per faulty field of the rows set aside, with the cleaned key columns of its row."""
+    return rejects.selectExpr(*[f"{clean_sql(c, spec)} AS `{c}`" for c in keys], "inline(failed)")
 
 
 def stamp_ingested(df: DataFrame, at, column: str = "ingested_at") -> DataFrame:

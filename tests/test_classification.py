@@ -54,7 +54,7 @@ def test_the_most_specific_rule_wins_and_then_the_oldest(spark, small_dir):
     lines = frame(spark, scan_table(spark, small_dir, "project_lines"), [
         dict(csj="A", funding_category=c, work_program_code=w, pid_code=p, estimated_fiscal_year=2027) for c, w, p in EXPECTED])
     none = jobs.actual_amounts(spark, small_dir).limit(0)
-    found = ln.classified_lines_traced(lines, none, ln.active_rules(rules)).collect()
+    found = ln.with_best_rule(ln.line_per_key(lines, none), ln.active_rules(rules)).collect()
     assert len(found) == len(EXPECTED)
     for row in found:
         category, rank, tied = EXPECTED[row.funding_category, row.work_program_code, row.pid_code]

@@ -96,15 +96,3 @@ def test_backfill_columns(spark):
     df = spark.createDataFrame([("a", None), ("b", "kept"), ("c", None)], "k string, x string")
     got = backfill_columns(df, "k", {"x": {"a": "A"}, "y": {"b": "B"}}).collect()
     assert sorted(tuple(r) for r in got) == [("a", "A", ""), ("b", "kept", "B"), ("c", "", "")]
-
-
-def test_split_rejects(spark, small_dir):
-    from helpers import frame
-
-    from fundflow.sources.feeds import TARGET_SHEET, split_rejects
-    from fundflow.sources.tables import scan_table
-    raw = frame(spark, scan_table(spark, small_dir, "target_sheet"),
-                [dict(category="1", carryovers="5"), dict(category="2", carryovers="five")])
-    good, bad = split_rejects(raw, TARGET_SHEET)
-    assert [r.category for r in good.collect()] == ["1"]
-    assert [r.carryovers for r in bad.collect()] == ["five"]
