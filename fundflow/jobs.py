@@ -56,8 +56,7 @@ def _current(spark: SparkSession, folder: str, *steps: str) -> Warehouse:
 def _output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A published output, built from the stored enriched lines that all outputs share."""
     store = _current(spark, folder, "enriched_lines", name)
-    refresh.publish_outputs(store, [name])
-    return refresh.read_output(store, name)
+    return refresh.publish_outputs(store, [name])[name]
 
 
 # -- project lines ------------------------------------------------------------

@@ -35,26 +35,17 @@ OUTPUT_ORDER = {
     "variance_report": ["category", "district_division", "estimated_fiscal_year"],
 }
 OUTPUTS = tuple(OUTPUT_ORDER)
+OUTPUT_COLUMNS = {"project_detail": PROJECT_DETAIL_COLUMNS, "funding_summary": FUNDING_SUMMARY_COLUMNS,
+                  "variance_report": VARIANCE_COLUMNS}
 
 
 def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
-def project_detail(labelled: DataFrame) -> DataFrame:
-    """Accepted lines with label, amounts and delivery method, in report order."""
-    return sort_rows(labelled.select(*PROJECT_DETAIL_COLUMNS), OUTPUT_ORDER["project_detail"])
-
-
-def funding_summary(totals: DataFrame) -> DataFrame:
-    """Programmed, target, carryover, combined and change orders per category, label, year."""
-    return sort_rows(totals.select(*FUNDING_SUMMARY_COLUMNS), OUTPUT_ORDER["funding_summary"])
-
-
-def variance_report(rejected: DataFrame, cfg: Programme = DEFAULT) -> DataFrame:
-    """Unplaced lines with their reason, without the excluded category (or none)."""
-    kept = rejected.where(F.col("category") != cfg.dropped_category)
-    return sort_rows(kept.select(*VARIANCE_COLUMNS), OUTPUT_ORDER["variance_report"])
+def published(name: str, rows: DataFrame) -> DataFrame:
+    """The columns of an output in its order."""
+    return sort_rows(rows.select(*OUTPUT_COLUMNS[name]), OUTPUT_ORDER[name])
 
 
 @dataclass
@@ -177,12 +168,20 @@ class Reconciliation:
     # -- outputs --
     @cached_property
     def project_detail(self) -> DataFrame:
-        return project_detail(self.labelled)
+        """Accepted lines with label, amounts and delivery method."""
+        return published("project_detail", self.labelled)
 
     @cached_property
     def funding_summary(self) -> DataFrame:
-        return funding_summary(self.totals_with_change_orders)
+        """Programmed, target, carryover, combined and change orders per category, label, year."""
+        return published("funding_summary", self.totals_with_change_orders)
+
+    @cached_property
+    def reported_variances(self) -> DataFrame:
+        """Unplaced lines without the excluded category (or none)."""
+        return self.rejected.where(F.col("category") != self.cfg.dropped_category)
 
     @cached_property
     def variance_report(self) -> DataFrame:
-        return variance_report(self.rejected, self.cfg)
+        """Unplaced lines with their reason."""
+        return published("variance_report", self.reported_variances)

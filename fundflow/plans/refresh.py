@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fundflow.config import DEFAULT, Programme
 from fundflow.functions.numbers import exact_sum
 from fundflow.operators.reshape import union_all
-from fundflow.plans.outputs import OUTPUT_ORDER, OUTPUTS, Reconciliation, sort_rows
+from fundflow.plans.outputs import OUTPUT_COLUMNS, OUTPUT_ORDER, OUTPUTS, Reconciliation, sort_rows
 from fundflow.sources.store import Warehouse
 from fundflow.sources.tables import Feeds
 
@@ -45,9 +45,10 @@ STEPS = {
     "classified_lines": Step("classified", (*_AWARDED, "category_rules")),
     "enriched_lines": Step("enriched", _ENRICHED),
     "rejected_lines": Step("rejected", _ENRICHED),
-    "project_detail": Step("project_detail", _ENRICHED),
-    "funding_summary": Step("funding_summary", (*_ENRICHED, "target_sheet", "change_order_files"), "total_authorized_amount"),
-    "variance_report": Step("variance_report", _ENRICHED),
+    # Outputs are sorted when they are read.
+    "project_detail": Step("labelled", _ENRICHED),
+    "funding_summary": Step("totals_with_change_orders", (*_ENRICHED, "target_sheet", "change_order_files"), "total_authorized_amount"),
+    "variance_report": Step("reported_variances", _ENRICHED),
 }
 
 
@@ -69,34 +70,31 @@ def refresh(store: Warehouse, feeds: Feeds, versions: Mapping[str, str], names:
         if name in names:
             rebuilt[name] = stale
         if stale:
-            stored = [store.write(name, getattr(run, step.attribute), wanted)]
+            rows = getattr(run, step.attribute)
+            stored = [store.write(name, rows.select(*OUTPUT_COLUMNS.get(name, rows.columns)), wanted)]
             written += stored
             log.info("%s: %d rows rebuilt", name, stored[0].rows)
-        setattr(run, step.attribute, store.read_parts(stored))
+        if name not in OUTPUTS:
+            setattr(run, step.attribute, store.read_parts(stored))
     if written:
         store.commit(written)
     return rebuilt
 
 
-def read_output(store: Warehouse, name: str) -> DataFrame:
-    """A stored output in its published order."""
-    return sort_rows(store.read(name), OUTPUT_ORDER[name])
-
-
-def publish_outputs(store: Warehouse, names: Iterable[str] = OUTPUTS) -> None:
-    """Point the catalog's view of each stored output, and its restricted twin, at the current rows.
+def publish_outputs(store: Warehouse, names: Iterable[str] = OUTPUTS) -> dict[str, DataFrame]:
+    """Point the catalog's view of each stored output, and its restricted twin, at the current rows; returns these.
 
     Views of the catalog are open to other sessions.  The twin has the same rows under a name of its own, so that
     access can be granted separately.
     """
     current = store.current()
     for name in names:
-        parts = current[name]
-        columns = ", ".join(f"`{c}`" for c in store.read_parts(parts).columns)
         order = ", ".join(f"`{c}` ASC NULLS LAST" for c in OUTPUT_ORDER[name])
-        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{store.path(part)}`" for part in parts)
+        columns = ", ".join(f"`{c}`" for c in OUTPUT_COLUMNS[name])
         for view in (name, f"{name}_secure"):
-            store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM ({rows}) ORDER BY {order}")
+            store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} "
+                            f"FROM parquet.`{store.path(current[name][-1])}` ORDER BY {order}")
+    return {name: sort_rows(store.read_parts(current[name]), OUTPUT_ORDER[name]) for name in names}
 
 
 def report(store: Warehouse, rebuilt: Mapping[str, bool]) -> DataFrame:

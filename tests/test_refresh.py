@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundflow.plans.outputs import OUTPUTS, Reconciliation
-from fundflow.plans.refresh import STEPS, publish_outputs, read_output, refresh, report
+from fundflow.plans.refresh import STEPS, publish_outputs, refresh, report
 from fundflow.sources.store import Warehouse
 from fundflow.sources.tables import Feeds, delivered_versions
 
@@ -37,7 +37,7 @@ def test_a_new_report_refreshes_what_depends_on_it(spark, small_dir, scratch):
     assert {name for name in STEPS if store.version(name) == before[name]} == LINES_ONLY
     assert refresh(store, feeds, versions) == dict.fromkeys(STEPS, False)
 
-    publish_outputs(store)
+    outputs = publish_outputs(store)
     run = Reconciliation(feeds)
     for name in OUTPUTS:
         rows = getattr(run, name)
@@ -45,7 +45,7 @@ def test_a_new_report_refreshes_what_depends_on_it(spark, small_dir, scratch):
             published = spark.newSession().table(view)
             assert published.columns == rows.columns
             assert published.exceptAll(rows).count() == rows.exceptAll(published).count() == 0
-    assert read_output(store, "funding_summary").first() == run.funding_summary.first()
+    assert outputs["funding_summary"].first() == run.funding_summary.first()
     sizes = {row.relation: (row.refreshed, row.rows) for row in report(store, rebuilt).collect()}
     assert sizes == {name: (rebuilt[name], getattr(run, step.attribute).count()) for name, step in STEPS.items()}
 
