@@ -31,8 +31,9 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k")
+    """Where each piece of each document lies in the training sequences, which follow the order of the mix."""
+    order = packing.file_order() if docs.inputFiles() else None
+    return packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k", batch=order)
 
 
 STAGES = [

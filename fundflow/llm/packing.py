@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.shared import stored
@@ -28,8 +28,10 @@ END = 2
 COHORT = 20_000
 
 
-def pieces(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """One row per piece of a document: id, piece, start, length and the CRC-32 of its ids as 32-bit integers."""
+def pieces(
+    docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text", length: int = LENGTH, batch: Column | None = None
+) -> DataFrame:
+    """One row per piece of a document: id, piece, start, length, the CRC-32 of its ids as 32-bit integers, and its batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,11 +43,12 @@ def pieces(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "te
                     rows.append((number, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
             table = np.array(rows, np.int64).reshape(-1, 5)
             columns = [batch.column(0).take(pa.array(table[:, 0])), pa.array(table[:, 1].astype(np.int32)), *map(pa.array, table[:, 2:].T)]
-            yield pa.RecordBatch.from_arrays(columns, [id, "piece", "start", "length", "ids_crc32"])
+            columns.append(batch.column(2).take(pa.array(table[:, 0])))
+            yield pa.RecordBatch.from_arrays(columns, [id, "piece", "start", "length", "ids_crc32", "batch"])
 
-    chosen = docs.select(id, text)
+    chosen = docs.select(id, text, (F.lit(None) if batch is None else batch).cast("long").alias("batch"))
     kind = chosen.schema[0].dataType.simpleString()
-    return chosen.mapInArrow(run, f"`{id}` {kind}, piece int, start long, length long, ids_crc32 long")
+    return chosen.mapInArrow(run, f"`{id}` {kind}, piece int, start long, length long, ids_crc32 long, batch long")
 
 
 @dataclass
@@ -130,43 +133,94 @@ class Bins:
         self.room[source] += taken - sum(given)
 
 
-def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece the number of its sequence and its offset there."""
+def place(lengths: np.ndarray, size: int) -> np.ndarray:
+    """For each piece the number of its sequence."""
     bins = Bins(size)
     bins.best_fit(lengths[lengths < size].tolist())
     bins.search()
     waiting: dict[int, list[int]] = defaultdict(list)
     for piece in np.flatnonzero(lengths < size)[::-1].tolist():
         waiting[int(lengths[piece])].append(piece)
-    sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    used = 0
-    for bin in filter(None, bins.bins):
-        at = 0
+    sequence = np.zeros(len(lengths), np.int64)
+    filled = list(filter(None, bins.bins))
+    for number, bin in enumerate(filled):
         for length in bin:
-            piece = waiting[length].pop()
-            sequence[piece], offset[piece] = used, at
-            at += length
-        used += 1
+            sequence[waiting[length].pop()] = number
     full = np.flatnonzero(lengths == size)
-    sequence[full] = used + np.arange(len(full))
-    return sequence, offset
+    sequence[full] = len(filled) + np.arange(len(full))
+    return sequence
 
 
-def pack(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def separate(sequence: np.ndarray, lengths: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
+    """The sequences of the pieces, after exchanges that part pieces of one document from each other.
+
+    A piece is exchanged with one of another sequence, of about its length, if both then fit and neither meets its own
+    document again; it stays where no such piece exists. There are as many sequences as before.
+    """
+    sequence = sequence.copy()
+    order = np.lexsort((document, sequence))
+    again = order[1:][(sequence[order][1:] == sequence[order][:-1]) & (document[order][1:] == document[order][:-1])]
+    if not len(again):
+        return sequence
+    room = size - np.bincount(sequence, lengths, minlength=sequence.max() + 1).astype(np.int64)
+    held: dict[int, Counter[int]] = defaultdict(Counter)
+    for own, number in zip(document.tolist(), sequence.tolist()):
+        held[number][own] += 1
+    by_length = np.argsort(lengths, kind="stable")
+    place_of = np.argsort(by_length)
+    for piece in again.tolist():
+        own, here = int(document[piece]), int(sequence[piece])
+        first, last = np.searchsorted(lengths, [lengths[piece] - room.max(), lengths[piece] + room[here] + 1], sorter=by_length)
+        places = np.arange(first, last)
+        for other in by_length[places[np.argsort(np.abs(places - place_of[piece]), kind="stable")]].tolist():
+            met, there, more = int(document[other]), int(sequence[other]), int(lengths[other] - lengths[piece])
+            if there != here and -more <= room[there] and not held[here][met] and not held[there][own]:
+                sequence[piece], sequence[other] = there, here
+                room[here], room[there] = room[here] - more, room[there] + more
+                held[here].update({own: -1, met: 1})
+                held[there].update({own: 1, met: -1})
+                break
+    return sequence
+
+
+def _offsets(sequence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where each piece begins, if those of a sequence follow each other without gaps."""
+    order = np.argsort(sequence, kind="stable")
+    before = np.cumsum(lengths[order]) - lengths[order]
+    ordered = sequence[order]
+    offset = np.empty(len(order), np.int64)
+    offset[order] = before - before[np.searchsorted(ordered, ordered)]
+    return offset
+
+
+def file_order() -> Column:
+    """Batches of documents that were written in order and read back from files: by file number, then by row."""
+    number = F.regexp_extract("_metadata.file_name", r"part-([0-9]+)", 1).try_cast("long")
+    return F.coalesce(number, F.lit(0)) * 4096 + F.floor(F.col("_metadata.row_index") / COHORT)
+
+
+def pack(
+    docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text", length: int = LENGTH, batch: Column | None = None
+) -> DataFrame:
     """One row per piece: those of pieces, with its sequence_id and its offset in that sequence.
 
-    A null or empty text is one piece with the end token alone. Repeated rows are packed each. Other columns are left
-    out. vocabulary is that of token_ids; each worker must be able to read it.
+    batch may number groups of documents that are packed together, such as those of file_order: sequence ids then rise
+    with it, so that training can follow the documents' order. Without it, pieces are dealt by a hash. A null or empty
+    text is one piece with the end token alone. Repeated rows are packed each, and apart from each other wherever another
+    piece can take the place. Other columns are left out. vocabulary is that of token_ids; each worker must be able to
+    read it.
     """
-    cut = stored(pieces(docs, vocabulary, id, text, length))
+    cut = stored(pieces(docs, vocabulary, id, text, length, batch))
     cohorts = -(-cut.count() // COHORT) or 1
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), (id, "ascending"), ("piece", "ascending")])
-        sequence, offset = place(table["length"].to_numpy(), length)
-        sequence += table["cohort"][0].as_py() << 32
-        return table.drop_columns("cohort").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
-
-    cohort = F.pmod(F.xxhash64(id, "piece", "ids_crc32"), F.lit(cohorts)).alias("cohort")
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in cut.schema)
+        lengths, document = table["length"].to_numpy(), table[id].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        sequence = separate(place(lengths, length), lengths, document, length)
+        numbers = pa.array(sequence + (table["cohort"][0].as_py() << 32))
+        return table.drop_columns(["cohort", "batch"]).append_column("sequence_id", numbers).append_column("offset", pa.array(_offsets(sequence, lengths)))
+
+    dealt = F.pmod(F.xxhash64(id, "piece", "ids_crc32"), F.lit(cohorts))
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in cut.schema if field.name != "batch")
+    cohort = F.coalesce("batch", dealt).alias("cohort")
     return cut.select("*", cohort).groupBy("cohort").applyInArrow(run, f"{schema}, sequence_id long, offset long")

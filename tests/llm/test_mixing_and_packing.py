@@ -116,3 +116,37 @@ def test_any_two_pieces_can_be_exchanged():
     """Only the last two of twelve pieces, 3 and 5 long, make room for the 9 that fills the sequence."""
     bins = packing.Bins(649, [[64] * 10 + [3, 5], [9]], [1, 640])
     assert bins._best_step(0, 1 << 9) == ((3, 5), 9)
+
+
+def test_repeats_of_a_document_are_kept_apart(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, rng.randrange(5, 300), 5000) for _ in range(200)]
+    uses = documents(spark, texts).union(documents(spark, texts)).union(documents(spark, texts))
+    rows = packing.pack(uses, VOCABULARY).collect()
+    held = defaultdict(list)
+    for row in rows:
+        held[row.sequence_id].append(row)
+    for own in held.values():
+        assert len({row.doc_id for row in own}) == len(own)
+        own.sort(key=lambda row: row.offset)
+        assert [row.offset for row in own] == [sum(row.length for row in own[:at]) for at in range(len(own))]
+        assert sum(row.length for row in own) <= 1024
+    assert len(rows) == 600
+    assert len(held) == packing.place(np.array(sorted((row.length for row in rows), reverse=True)), 1024).max() + 1
+
+
+def test_a_document_alone_is_packed_with_itself():
+    lengths = np.array([300, 300, 300])
+    assert packing.separate(np.zeros(3, np.int64), lengths, np.zeros(3, np.int64), 1024).tolist() == [0, 0, 0]
+
+
+def test_sequences_follow_the_order_of_files(spark, scratch):
+    docs = documents(spark, [f"text {number}" for number in range(3000)]).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{scratch}/ordered")
+    rows = packing.pack(spark.read.parquet(f"{scratch}/ordered"), VOCABULARY, batch=packing.file_order()).collect()
+    batches = defaultdict(list)
+    for row in rows:
+        batches[row.sequence_id >> 32].append(row.doc_id)
+    assert len(batches) == 6
+    in_order = [batches[number] for number in sorted(batches)]
+    assert all(max(one) < min(next) for one, next in zip(in_order, in_order[1:]))
