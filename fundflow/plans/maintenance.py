@@ -102,12 +102,14 @@ def award_rows(lettings: DataFrame) -> DataFrame:
 
 
 def merge_awards(store: Warehouse, table: str, batch: DataFrame) -> int:
-    """Upsert typed award rows into ``table``: new keys are inserted and a key's
-    row is replaced by a newer one.  The store changes only if the write succeeds."""
+    """Upsert typed award rows into ``table``: new keys are inserted and a key's row is replaced by a newer one.
+
+    Returns how many divisions of the table were rewritten; the others keep
+    their files.  The store changes only if the write succeeds.
+    """
     schema = award_rows(batch.sparkSession.createDataFrame([], LETTINGS.schema(False))).schema
     store.ensure(table, schema)
-    merged = latest_awards(store.read(table).unionByName(batch.select(*AWARD_COLUMNS)))
-    return store.replace(table, merged)
+    return store.merge(table, batch.select(*AWARD_COLUMNS), AWARD_KEY, latest_awards)
 
 
 def upsert_awards(store: Warehouse, table: str, lettings: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ write has committed is a one-row entry appended to the store's manifest, and
 readers resolve a table from the manifest.  A failed load therefore leaves
 the previous rows readable, and two loads never interleave their files.
 
+A keyed table is divided by a hash of its key, and each division has its own
+parts, so that a merge rewrites only the divisions that hold a key it touches.
+
 The root must be a folder every executor can reach (the shared folder that
 ``spark.checkpoint.dir`` names on a cluster).
 """
@@ -14,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -103,22 +106,26 @@ class Warehouse:
             found.setdefault(part.table, []).append(part)
         return found
 
+    def parts(self, name: str) -> list[Part]:
+        """The current parts of a table, those of all its divisions if it is keyed."""
+        return [part for table, parts in self.current().items() if table.split("#")[0] == name for part in parts]
+
     def version(self, name: str) -> str:
         """Changes whenever the table's rows are replaced or added to."""
-        return ",".join(part.name for part in self.current().get(name, []))
+        return ",".join(part.name for part in self.parts(name))
 
     # -- tables ---------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return name in self.current()
+        return bool(self.parts(name))
 
     def path(self, part: Part) -> str:
-        return f"{self.root}/{part.table}/{part.name}"
+        return f"{self.root}/{part.table.split('#')[0]}/{part.name}"
 
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
         return self.spark.read.parquet(*[self.path(part) for part in parts])
 
     def read(self, name: str) -> DataFrame:
-        parts = self.current().get(name)
+        parts = self.parts(name)
         if not parts:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
         return self.read_parts(parts)
@@ -142,17 +149,40 @@ class Warehouse:
         """Add rows to the table; returns how many it then has."""
         return self._write(name, df, "append")
 
+    def merge(self, name: str, rows: DataFrame, keys: list[str], best: Callable[[DataFrame], DataFrame],
+              divisions: int = 64) -> int:
+        """Merge rows into a keyed table; returns how many of its divisions were rewritten.
+
+        ``best`` reduces stored and new rows to those that stay, one per key
+        (NULLs equal).  Only divisions with a key among ``rows`` are read and
+        written; they change together.  The number of divisions is fixed by
+        the first merge: choose it so that one division is a few hundred MB.
+        """
+        stored = {part.table: part for part in self.parts(name) if "#" in part.table}
+        divisions = int(next(iter(stored.values())).built_from["divisions"]) if stored else divisions
+        division = F.pmod(F.xxhash64(*keys), F.lit(divisions)).cast("int").alias("_division")
+        touched = [f"{name}#{row[0]}" for row in rows.select(division).distinct().collect()]
+        if not touched:
+            return 0
+        old = [stored[table] for table in touched if table in stored]
+        merged = best(self.read_parts(old).unionByName(rows) if old else rows).select("*", division)
+        part = self.write(name, merged.repartition("_division"), by="_division")
+        sizes = self.spark.read.parquet(self.path(part)).groupBy("_division").count().collect()
+        self.commit([Part(f"{name}#{row['_division']}", f"{part.name}/_division={row['_division']}", row["count"],
+                          {"divisions": str(divisions)}) for row in sizes])
+        return len(sizes)
+
     def publish(self, name: str, view: str | None = None) -> DataFrame:
         """Expose the current version of ``name`` under a stable view name."""
         df = self.read(name)
         df.createOrReplaceTempView(view or name)
         return df
 
-    def write(self, name: str, df: DataFrame, built_from: dict[str, str] | None = None) -> Part:
-        """Write rows to a new part that nobody reads until it is committed."""
+    def write(self, name: str, df: DataFrame, built_from: dict[str, str] | None = None, by: str | None = None) -> Part:
+        """Write rows to a new part that nobody reads until it is committed; ``by`` gives each value its own folder."""
         part = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{part}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=by)
         return Part(name, part, self.spark.read.parquet(path).count(), built_from or {})
 
     def _write(self, name: str, df: DataFrame, action: str) -> int:

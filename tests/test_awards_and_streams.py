@@ -30,6 +30,21 @@ def test_merge_in_any_split_gives_same_store(spark, small_dir, scratch):
     assert keys.where("count > 1").count() == 0
 
 
+def test_a_merge_rewrites_only_the_divisions_of_its_keys(spark, small_dir, scratch):
+    awards = latest_awards(award_rows(scan_table(spark, small_dir, "lettings")))
+    store = Warehouse(spark, scratch)
+    merge_awards(store, "awards", awards)
+    before, rows = {part.table: part for part in store.parts("awards")}, _rows(store.read("awards"))
+    one = awards.where(F.col("timestamp").isNotNull()).limit(1).withColumn("timestamp", F.expr("timestamp + INTERVAL 1 DAY"))
+    newer = spark.createDataFrame(one.collect(), awards.schema)
+    assert merge_awards(store, "awards", newer) == 1
+    after = {part.table: part for part in store.parts("awards")}
+    assert len([table for table in after if after[table] != before[table]]) == 1
+    assert set(_rows(store.read("awards"))) - set(rows) == set(_rows(newer))
+    assert store.read("awards").count() == len(rows)
+    assert merge_awards(store, "awards", newer.limit(0)) == 0
+
+
 def _stage(spark, small_dir, landing):
     files = scan_table(spark, small_dir, "change_order_files")
     order = (files.groupBy("file_path").agg(F.min("landed_at").alias("t"))
