@@ -4,20 +4,14 @@ from fundflow.functions.text import (
     full_match,
     ieq,
     ilike,
-    ilike_any,
-    initial_capital,
     norm_upper,
-    null_tokens_to_null,
 )
 from fundflow.functions.numbers import (
     PLAIN_DECIMAL,
     PLAIN_WHOLE,
     exact_sum,
     is_plain_decimal,
-    parse_date_mdy,
     parse_decimal,
-    parse_timestamp_mdy,
-    parse_whole,
     to_money,
 )
 
@@ -28,14 +22,8 @@ __all__ = [
     "full_match",
     "ieq",
     "ilike",
-    "ilike_any",
-    "initial_capital",
     "is_plain_decimal",
     "norm_upper",
-    "null_tokens_to_null",
-    "parse_date_mdy",
     "parse_decimal",
-    "parse_timestamp_mdy",
-    "parse_whole",
     "to_money",
 ]

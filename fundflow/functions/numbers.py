@@ -41,25 +41,6 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(_matches(c, PLAIN_DECIMAL), c.try_cast("double"))
 
 
-def parse_whole(c: Column | str, type_: str = "bigint") -> Column:
-    """Whole-number text to an integral type; anything else (or overflow) to NULL."""
-    c = _col(c)
-    return F.when(_matches(c, PLAIN_WHOLE), c.try_cast(type_))
-
-
-def parse_date_mdy(c: Column | str) -> Column:
-    """``M/d/yyyy`` text to DATE; invalid dates to NULL."""
-    c = _col(c)
-    return F.when(_matches(c, MDY_DATE), F.to_date(F.try_to_timestamp(c, F.lit("M/d/yyyy"))))
-
-
-def parse_timestamp_mdy(c: Column | str) -> Column:
-    """``M/d/yyyy H:mm`` text to TIMESTAMP_NTZ; invalid values to NULL."""
-    c = _col(c)
-    return F.when(_matches(c, MDY_TIMESTAMP),
-                  F.try_to_timestamp(c, F.lit("M/d/yyyy H:mm")).cast("timestamp_ntz"))
-
-
 def to_money(c: Column | str) -> Column:
     return _col(c).cast(MONEY)
 

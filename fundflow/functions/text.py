@@ -30,15 +30,6 @@ def ilike(c: Column | str, pattern: str) -> Column:
     return _col(c).ilike(pattern)
 
 
-def ilike_any(c: Column | str, patterns: Iterable[str]) -> Column:
-    """True when the value matches any of the LIKE patterns, ignoring case."""
-    cond = None
-    for p in patterns:
-        term = _col(c).ilike(p)
-        cond = term if cond is None else (cond | term)
-    return cond if cond is not None else F.lit(False)
-
-
 def full_match(c: Column | str, pattern: Column | str, ignore_case: bool = True) -> Column:
     """Whole-value regular-expression match.
 
@@ -52,18 +43,6 @@ def full_match(c: Column | str, pattern: Column | str, ignore_case: bool = True)
     return F.regexp_like(_col(c), pat)
 
 
-def initial_capital(c: Column | str) -> Column:
-    """First character upper-cased, the rest lower-cased (one word, no delimiters)."""
-    c = _col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
-
-
-def null_tokens_to_null(c: Column | str, tokens: Iterable[str]) -> Column:
-    """Replace the exact (case-sensitive) null tokens of a text feed by NULL."""
-    c = _col(c)
-    return F.when(~c.isin(list(tokens)), c)
-
-
 def sql_literal(text: str) -> str:
     """A Spark SQL string literal holding ``text``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,4 +1,4 @@
-"""Joins: lookups and full reconciliation of two keyed relations.
+"""Full reconciliation of two keyed relations.
 
 Lookups are left to the planner: a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and adaptive execution
@@ -12,15 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: Column, how: str = "left") -> DataFrame:
-    """Join a fact relation to an already prepared (and possibly broadcast) lookup."""
-    return df.join(dim, on, how)
-
-
 def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str],
               left_measures: Sequence[str], right_measures: Sequence[str],
               fill: float = 0.0) -> DataFrame:

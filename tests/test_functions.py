@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fundflow.functions import full_match, initial_capital, parse_decimal, parse_whole
+from fundflow.functions import full_match, parse_decimal
 from fundflow.operators import (
     drop_marker_rows,
     exclude_values,
@@ -38,8 +38,6 @@ def test_plain_numbers(spark):
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string")
            .select(parse_decimal("v")).collect()]
     assert got == [12.0, -3.5, 7.0, None, None, None, None, None, None, None]
-    assert _one(spark, lambda c: parse_whole(c, "int"), "2026") == 2026
-    assert _one(spark, lambda c: parse_whole(c, "int"), "2026.0") is None
 
 
 def test_full_match_is_whole_and_case_insensitive(spark):
@@ -48,11 +46,6 @@ def test_full_match_is_whole_and_case_insensitive(spark):
     assert got == [True, False, False, None]
 
 
-def test_initial_capital(spark):
-    assert _one(spark, initial_capital, "EL PASO") == "El paso"
-    assert _one(spark, initial_capital, None) is None
-
-
 def test_label_type(spark):
     labels = ["ABC - Austin", " Xyz MPO ", "abc - x", "Rural Statewide", "Carbon Flex", "AB - x"]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in labels], "v string")
