@@ -50,7 +50,10 @@ class Sequences:
 
 
 def hash_bits(size: int) -> int:
-    """Upper bits of the hashes that tell the n-grams of so many bytes of text apart, with less than one pair alike expected."""
+    """Upper bits of the hashes that tell the n-grams of so many bytes of text apart.
+
+    Less than one pair of different n-grams is expected to be alike up to 17 GB of text; beyond, all 64 bits are used.
+    """
     return min(64, max(56, 2 * (size // 4).bit_length()))
 
 

@@ -1,7 +1,7 @@
 """Writes pages to WARC archives in which each payload is stored once, and reads archives back.
 
-Only the headers travel: digests are grouped to find the original of each payload, and every later page with the same
-payload becomes a revisit record that refers to it. Spark's text writer puts two line ends after each record, as the
+Digests are grouped to find the original of each payload, and every later page with the same payload becomes a revisit
+record that refers to it. The originals are joined to the pages, so payloads are shuffled once. Spark's text writer puts two line ends after each record, as the
 format asks, so that each of its gzip files is an archive.
 """
 
