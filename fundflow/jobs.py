@@ -32,7 +32,7 @@ from fundflow.sources.feeds import (
     load_feed,
     typed_view,
 )
-from fundflow.sources.store import Warehouse, load_start, ntz_literal
+from fundflow.sources.store import Warehouse, configured_folder, load_start, ntz_literal
 from fundflow.sources.tables import Feeds, delivered_versions, scan_table
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,13 @@ def _current(spark: SparkSession, folder: str, *steps: str) -> Warehouse:
 
 
 def _output(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A published output, built from the stored enriched lines that all outputs share."""
+    """A published output, built from the stored enriched lines that all outputs share.
+
+    A session that names no shared folder gets the same rows, but nothing is stored or published.
+    """
+    if not configured_folder(spark):
+        log.warning("%s is not published: spark.checkpoint.dir is not set", name)
+        return getattr(_run(spark, folder), name)
     store = _current(spark, folder, "enriched_lines", name)
     return refresh.publish_outputs(store, [name])[name]
 

@@ -48,9 +48,14 @@ class Part:
     built_from: dict[str, str] = field(default_factory=dict)
 
 
+def configured_folder(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, if the session names one."""
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, which the session must name."""
+    folder = configured_folder(spark)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the session")
     return folder.rstrip("/")

@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from fundflow import jobs
 from fundflow.plans.outputs import OUTPUTS, Reconciliation
 from fundflow.plans.refresh import STEPS, publish_outputs, refresh, report
 from fundflow.sources.store import Warehouse
@@ -50,6 +51,14 @@ def test_a_new_report_refreshes_what_depends_on_it(spark, small_dir, scratch):
     assert sizes == {name: (rebuilt[name], getattr(run, step.attribute).count()) for name, step in STEPS.items()}
 
 
+def test_a_session_without_a_shared_folder_gets_the_same_rows(spark, small_dir, monkeypatch):
+    published = jobs.variance_report(spark, small_dir)
+    monkeypatch.setattr(jobs, "configured_folder", lambda session: None)
+    rows = jobs.variance_report(spark, small_dir)
+    assert rows.columns == published.columns
+    assert rows.exceptAll(published).count() == published.exceptAll(rows).count() == 0
+
+
 def test_versions_follow_the_files(spark, small_dir, scratch):
     before = delivered_versions(spark, small_dir)
     assert len(before) == 7 and before == delivered_versions(spark, small_dir)
