@@ -2,19 +2,23 @@
 
 Texts are handled as UTF-8 bytes, in pieces of a few megabytes, so memory stays bounded whatever the batch size. A word
 is known by a 64-bit hash of its bytes: a polynomial over random byte values, so that any span of a text can be hashed
-from two running sums.
+from two running sums. Modulo 2^64 such polynomials collide for certain patterned strings of about a thousand letters,
+so longer spans are hashed one by one with BLAKE2.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 4 << 20
+#: Longer spans are hashed one by one.
+PATTERN_BYTES = 256
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -78,7 +82,11 @@ class Texts:
         """A 64-bit hash of the bytes of each span."""
         running = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * _power(_BASE, len(self.data)), out=running[1:])
-        return mix((running[ends] - running[starts]) * _power(_INVERSE, len(self.data) + 1)[starts])
+        found = mix((running[ends] - running[starts]) * _power(_INVERSE, len(self.data) + 1)[starts])
+        for span in np.flatnonzero(ends - starts > PATTERN_BYTES):
+            digest = blake2b(self.data[starts[span] : ends[span]], digest_size=8).digest()
+            found[span] = int.from_bytes(digest, "little")
+        return found
 
 
 def pieces(column: pa.Array | pa.ChunkedArray, lower: bool) -> Iterator[Texts]:

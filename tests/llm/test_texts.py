@@ -39,6 +39,18 @@ def test_quality_counts_match_plain_loops(spark):
     assert found[len(texts) - 1].kept
 
 
+def test_patterned_strings_are_told_apart(spark):
+    """Thue-Morse strings and their opposites, whose polynomial hashes modulo a power of two are equal."""
+    texts = []
+    for length in (64, 256, 1024, 2048, 4096):
+        pattern = "".join("ab"[number.bit_count() % 2] for number in range(length))
+        opposite = pattern.translate(str.maketrans("ab", "ba"))
+        texts += [f"{pattern}\n{opposite}", f"{pattern}\n{opposite}\n{pattern}"]
+    found = quality.score(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.n_dup_lines for row in found] == [0, 1] * 5
+    assert [row.longest_repeat for row in found] == [0, 1] * 5
+
+
 def test_licence_phrases_match_a_plain_search(spark):
     texts = odd_texts() + [
         "MIT  License, mit-license; mit licenses", "The Apache\nLicense. GNU General Public License", "general public general public license",
