@@ -29,6 +29,25 @@ def test_archives_hold_each_payload_once(spark):
         assert (row.payload_bytes, row.payload_digest) == (len(body), hashlib.sha256(body).hexdigest())
         assert (row.record_type, row.refers_to) == (("revisit", min(same)) if revisit else ("response", None))
         assert row.payload == (None if revisit else body.decode())
+    for row in warc.with_payloads(warc.read(spark, folder)).collect():
+        assert row.payload == by_id[row.page_id]
+
+
+def test_archives_of_pages_named_by_text(spark):
+    names = ["a b>c\r\nd", "é/1", "z", None]
+    folder = new_folder(spark, "archives")
+    warc.write(spark.createDataFrame([(name, None, "same " * 30) for name in names], "page_id string, url string, html string"), folder)
+    found = {row.page_id: row for row in warc.with_payloads(warc.read(spark, folder, id_type="string")).collect()}
+    assert set(found) == set(names)
+    assert {name: row.refers_to for name, row in found.items()} == {name: None if name == names[0] else names[0] for name in names}
+    assert {row.payload for row in found.values()} == {"same " * 30}
+
+
+def test_revisits_refer_to_the_smallest_id(spark):
+    rows = spark.range(50).selectExpr("id", "repeat('x', 200 + int(id / 2)) AS payload")
+    rows = rows.selectExpr("id", "payload", "sha2(payload, 256) AS digest", "200L + int(id / 2) AS bytes")
+    found = warc.resolve_revisits(rows)
+    assert {row.id: row.original for row in found.collect()} == {id: id - 1 if id % 2 else None for id in range(50)}
 
 
 def test_empty_tables_of_pages(spark):
