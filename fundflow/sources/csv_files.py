@@ -7,7 +7,8 @@
 * ``read_landed_lines`` reads landed files whose columns vary (the change-order
   sheets) as rows of (file_path, line_no, line_text, landed_at), the shape the
   change-order parser works on.  Files are selected by a regular expression on
-  their name; gzip files are read transparently.
+  their name; gzip files are read transparently.  ``stream_landed_lines`` is
+  its continuous version.
 """
 
 from __future__ import annotations
@@ -41,20 +42,12 @@ def read_csv_positional(spark: SparkSession, path: str, spec: FeedSpec,
     return reader.csv(path)
 
 
-def read_landed_lines(spark: SparkSession, folder: str, name_pattern: str | None = None) -> DataFrame:
-    """Lines of the files landed in ``folder``, numbered from 1 (the header).
-
-    Each file is read whole and split into lines, so records must not hold
-    line breaks inside quotes.  ``landed_at`` is the file's modification time.
-    ``name_pattern`` keeps only files whose name (after the last ``/``)
-    matches it entirely.
-    """
-    files = (spark.read.option("recursiveFileLookup", True)
-             .text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_name").alias("_name"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"),
-                     F.col("value")))
+def _lines_of(files: DataFrame, name_pattern: str | None) -> DataFrame:
+    """Numbered lines of files read whole; see ``read_landed_lines``."""
+    files = files.select(F.col("_metadata.file_path").alias("file_path"),
+                         F.col("_metadata.file_name").alias("_name"),
+                         F.col("_metadata.file_modification_time").alias("landed_at"),
+                         F.col("value"))
     if name_pattern is not None:
         files = files.where(F.regexp_like("_name", F.lit("\\A(?:" + name_pattern + ")\\z")))
     lines = F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1)
@@ -63,3 +56,29 @@ def read_landed_lines(spark: SparkSession, folder: str, name_pattern: str | None
     return (exploded.where((F.col("line_text") != "") | (F.col("_pos") == 0))
             .select("file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line_text",
                     "landed_at"))
+
+
+def read_landed_lines(spark: SparkSession, folder: str, name_pattern: str | None = None) -> DataFrame:
+    """Lines of the files landed in ``folder``, numbered from 1 (the header).
+
+    Each file is read whole and split into lines, so records must not hold
+    line breaks inside quotes.  ``landed_at`` is the file's modification time.
+    ``name_pattern`` keeps only files whose name (after the last ``/``)
+    matches it entirely.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _lines_of(reader.text(folder, wholetext=True), name_pattern)
+
+
+def stream_landed_lines(spark: SparkSession, folder: str, name_pattern: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the lines that ``read_landed_lines`` gives, for files as they land in ``folder``.
+
+    A file's lines arrive together.  Files must appear complete (written
+    elsewhere and renamed).  A file counts as new however old its
+    modification time is, since copies often keep that of the original.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _lines_of(reader.text(folder, wholetext=True), name_pattern)

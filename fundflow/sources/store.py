@@ -154,6 +154,17 @@ class Warehouse:
         """Add rows to the table; returns how many it then has."""
         return self._write(name, df, "append")
 
+    def append_once(self, name: str, df: DataFrame, load: str) -> bool:
+        """Add the rows of a named load unless the table has them already; returns whether it added them.
+
+        A load that is repeated after a failure thus leaves one copy of its
+        rows.  A full refresh of the table forgets its loads.
+        """
+        if any(part.built_from.get("load") == load for part in self.parts(name)):
+            return False
+        self.commit([self.write(name, df, {"load": load})], "append")
+        return True
+
     def merge(self, name: str, rows: DataFrame, keys: list[str], best: Callable[[DataFrame], DataFrame],
               divisions: int = 64) -> int:
         """Merge rows into a keyed table; returns how many of its divisions were rewritten.

@@ -1,13 +1,15 @@
 """Continuous ingestion with Structured Streaming.
 
-Landed files are read with the file source: a file is picked up only once it
-is complete, and the query's checkpoint records which files each micro-batch
+Sheets are read as they were delivered (CSV text, plain or gzip) with
+``sources.csv_files.stream_landed_lines``, or as stored lines with
+``landed_lines``.  The query's checkpoint records which files each micro-batch
 took, so a restarted query resumes after the last committed batch.  Each
 micro-batch is written by ``foreachBatch`` in a way that is safe to repeat
-(a batch replayed after a failure rewrites the same output), which gives
+(a batch replayed after a failure adds nothing twice), which gives
 exactly-once results.
 
-* ``stream_change_orders`` appends the long rows of every landed sheet.
+* ``stream_change_orders`` appends the long rows of every landed sheet to the
+  stored change-order table.
 * ``refresh_on_arrival`` keeps only the newest sheet by landing time as the
   stored snapshot, and can rebuild downstream outputs after each change.
 * ``stream_latest_awards`` upserts letting rows into the keyed store of awards.
@@ -36,6 +38,14 @@ LANDED_LINES = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+CHANGE_ORDERS_LONG = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("district", T.StringType()),
+    T.StructField("metric_name", T.StringType()),
+    T.StructField("metric_value", T.DoubleType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
+])
+
 
 def landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of landed lines from Parquet files arriving in ``landing``."""
@@ -53,29 +63,21 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     return writer.start()
 
 
-def stream_change_orders(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                         cfg: Programme = DEFAULT, files_per_batch: int | None = None,
-                         once: bool = True) -> StreamingQuery:
-    """Append the long rows of each landed change-order sheet to ``output``.
+def stream_change_orders(lines: DataFrame, checkpoint: str, store: Warehouse,
+                         cfg: Programme = DEFAULT, once: bool = True,
+                         table: str = "change_orders_long") -> StreamingQuery:
+    """Append the long rows of each landed change-order sheet to a stored table.
 
-    A sheet lands as one file, so its header and data lines are in the same
-    micro-batch.  Batch ``n`` is written to ``output/batch=n``; a replayed
-    batch overwrites its own folder, so no sheet is appended twice.
+    ``lines`` streams the sheets' lines.  A sheet lands as one file, so its
+    header and data lines are in the same micro-batch.  Each batch is a named
+    load of the table, so a replayed batch appends nothing twice.
     """
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = co.load_change_orders(batch, load_start(), cfg)
-        rows.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-
-    return _run(landed_lines(spark, landing, files_per_batch), append, checkpoint, once)
+    store.ensure(table, CHANGE_ORDERS_LONG)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append_once(table, co.load_change_orders(batch, load_start(), cfg), f"{checkpoint}#{batch_id}")
 
-def read_appended(spark: SparkSession, output: str) -> DataFrame:
-    """The change-order rows appended so far by ``stream_change_orders``."""
-    schema = T.StructType([
-        T.StructField("file_path", T.StringType()), T.StructField("district", T.StringType()),
-        T.StructField("metric_name", T.StringType()), T.StructField("metric_value", T.DoubleType()),
-        T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("batch", T.LongType())])
-    return spark.read.schema(schema).parquet(output).drop("batch")
+    return _run(lines, append, checkpoint, once)
 
 
 def refresh_on_arrival(spark: SparkSession, landing: str, checkpoint: str, store: Warehouse,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from fundflow.plans import change_orders as co
 from fundflow.plans.maintenance import award_rows, latest_awards, merge_awards
+from fundflow.sources.csv_files import stream_landed_lines
 from fundflow.sources.store import Warehouse
 from fundflow.sources.tables import scan_table
 from fundflow.streaming import ingest
@@ -56,18 +58,50 @@ def _stage(spark, small_dir, landing):
 
 
 def test_stream_survives_restart_without_duplicates(spark, small_dir, scratch):
-    landing, ckpt, out = (os.path.join(scratch, d) for d in ("landing", "ckpt", "out"))
+    landing, ckpt = (os.path.join(scratch, d) for d in ("landing", "ckpt"))
     files = _stage(spark, small_dir, landing)
-    q = ingest.stream_change_orders(spark, landing, ckpt, out, files_per_batch=3)
-    q.awaitTermination()
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
     # A second start with the same checkpoint finds nothing new.
-    q = ingest.stream_change_orders(spark, landing, ckpt, out, files_per_batch=3)
-    q.awaitTermination()
-    got = ingest.read_appended(spark, out).drop("ingested_at")
+    for _ in range(2):
+        lines = ingest.landed_lines(spark, landing, files_per_batch=3)
+        ingest.stream_change_orders(lines, ckpt, store).awaitTermination()
+    got = store.read("change_orders_long").drop("ingested_at")
     expected = co.load_change_orders(files).drop("ingested_at")
     assert _rows(got) == _rows(expected)
 
 
+def test_delivered_sheets_are_appended_once_as_they_land(spark, scratch):
+    """Plain and gzip sheets, one of them with an old modification time, and a batch replayed after a failure."""
+    landing, ckpt = (os.path.join(scratch, d) for d in ("landing", "ckpt"))
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
+    os.makedirs(landing)
+
+    def run():
+        lines = stream_landed_lines(spark, landing, ".*change_orders.*", files_per_batch=1)
+        ingest.stream_change_orders(lines, ckpt, store).awaitTermination()
+        return sorted((os.path.basename(row.file_path), row.district, row.metric_name, row.metric_value)
+                      for row in store.read("change_orders_long").collect())
+
+    with open(f"{landing}/change_orders_2026_02.csv", "w") as sheet:
+        sheet.write("District,1 - Upkeep,8 - Safety\r\nAUSTIN,4,1\r\n")
+    with open(f"{landing}/readme.txt", "w") as other:
+        other.write("District,1 - Upkeep\nAUSTIN,9\n")
+    first = [("change_orders_2026_02.csv", "AUSTIN", "1_Upkeep", 4.0), ("change_orders_2026_02.csv", "AUSTIN", "8_Safety", 1.0)]
+    assert run() == first
+    with gzip.open(f"{landing}/change_orders_2026_01.csv.gz", "wt") as sheet:
+        sheet.write("8 - Safety,district\n2,WACO\n")
+    os.utime(f"{landing}/change_orders_2026_01.csv.gz", (1_000_000_000, 1_000_000_000))
+    both = [("change_orders_2026_01.csv.gz", "WACO", "8_Safety", 2.0), *first]
+    assert run() == both
+    # The last batch was written, but the stream stopped before it noted that.
+    commits = f"{ckpt}/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    assert run() == both
+
+
 def test_refresh_keeps_newest_sheet(spark, small_dir, scratch):
     landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
     files = _stage(spark, small_dir, landing)
