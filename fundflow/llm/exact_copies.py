@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.shared import key_filter, with_filter
+from fundflow.llm.shared import key_filter, stored, with_filter
 
 PREFIX_CHARS = 256
 
@@ -25,16 +25,27 @@ def _repeated(keys: DataFrame) -> DataFrame:
     return key_filter(keys.groupBy("_key").count().where("count > 1").select("_key"))
 
 
-def with_digest(docs: DataFrame, text: str, every: bool = False) -> DataFrame:
+def _length() -> Column:
+    return F.length("_text").cast("string")
+
+
+def _beginning() -> Column:
+    return F.concat_ws(":", _length(), F.xxhash64(F.substring("_text", 1, PREFIX_CHARS)))
+
+
+def possible_copies(docs: DataFrame, text: str) -> DataFrame:
+    """Filter of the lengths with beginnings that several texts share, kept so that later scans can share it."""
+    prepared = docs.select(normalised(F.col(text)).alias("_text"))
+    by_length = _repeated(prepared.select(_length().alias("_key")))
+    same_length = with_filter(prepared, _length(), by_length, "_again")
+    return stored(_repeated(same_length.where("_again").select(_beginning().alias("_key"))))
+
+
+def with_digest(docs: DataFrame, text: str, possible: DataFrame, every: bool = False) -> DataFrame:
     """Adds _again: whether another document may have the same text, and then its _digest; else null, or for every row."""
     prepared = docs.withColumn("_text", normalised(F.col(text)))
-    length = F.length("_text").cast("string")
-    prefix = F.concat_ws(":", length, F.xxhash64(F.substring("_text", 1, PREFIX_CHARS)))
-    by_length = _repeated(prepared.select(length.alias("_key")))
-    same_length = with_filter(prepared, length, by_length, "_again")
-    by_prefix = _repeated(same_length.where("_again").select(prefix.alias("_key")))
     digest = F.sha2(F.col("_text").cast("binary"), 256)
-    refined = with_filter(prepared, prefix, by_prefix, "_again")
+    refined = with_filter(prepared, _beginning(), possible, "_again")
     return refined.withColumn("_digest", digest if every else F.when(F.col("_again"), digest)).drop("_text")
 
 
@@ -45,7 +56,15 @@ def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", every_d
     any other; of rows that repeat the same id and text, one stays. The digest is null where a text certainly has no
     copy, unless every_digest asks for all. Other columns are left out.
     """
-    digests = with_digest(docs.select(F.col(id).alias("_id"), F.col(text).alias("_source")), "_source", every_digest)
+    return _groups(with_digest(_narrow(docs, id, text), "_source", possible_copies(docs, text), every_digest), id)
+
+
+def _narrow(docs: DataFrame, id: str, text: str) -> DataFrame:
+    return docs.select(F.col(id).alias("_id"), F.col(text).alias("_source"))
+
+
+def _groups(digests: DataFrame, id: str) -> DataFrame:
+    """The result of find_copies from the rows of with_digest."""
     alone = F.concat(F.lit("alone:"), F.xxhash64("_id").cast("string"))
     rows = (
         digests.withColumn("_group", F.when(F.col("_again"), F.col("_digest")).otherwise(alone))
@@ -71,12 +90,14 @@ def keep_first(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataF
 
     Follows find_copies. Where rows repeat the same id and text, any one of them stays.
     """
-    found = find_copies(docs, id, text).where(F.col("digest").isNotNull())
+    possible = possible_copies(docs, text)
+    suspects = with_digest(_narrow(docs, id, text), "_source", possible).where("_again")
+    found = _groups(suspects, id)
     verdicts = found.groupBy(F.col(id).alias("_id"), F.col("digest").alias("_of")).agg(
         F.max("kept").alias("_stays"), F.count(F.lit(1)).alias("_rows")
     ).where("not _stays or _rows > 1")
     rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_own"), F.col(text).alias("_source"))
-    marked = with_digest(rows, "_source").join(
+    marked = with_digest(rows, "_source", possible).join(
         verdicts, (F.col("_digest") == F.col("_of")) & F.col("_own").eqNullSafe(F.col("_id")), "left"
     )
     single = marked.where("_stays is null").select("_row.*")
