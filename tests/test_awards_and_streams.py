@@ -5,9 +5,13 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
+from helpers import frame
 from pyspark.sql import functions as F
 
 from fundflow.plans import change_orders as co
+from fundflow.plans import lines as ln
+from fundflow.plans.audits import letting_adjustments
 from fundflow.plans.maintenance import award_rows, latest_awards, merge_awards
 from fundflow.sources.csv_files import stream_landed_lines
 from fundflow.sources.store import Warehouse
@@ -130,3 +134,37 @@ def test_award_stream_resumes_after_restart(spark, small_dir, scratch):
     lettings.where(part == 2).coalesce(1).write.parquet(f"{landing}/00002")
     ingest.stream_latest_awards(spark, landing, ckpt, store, files_per_batch=1).awaitTermination()
     assert _rows(store.read("awards")) == _rows(latest_awards(award_rows(lettings)))
+
+
+def _awards(spark, folder, amounts, charges, times: int = 1):
+    """Lettings and overrun charges of one line, each of them repeated."""
+    lettings = frame(spark, scan_table(spark, folder, "lettings"), [
+        dict(let_year="2026", csj="A", funding_line_no="1", category="1", work_program="10", actual_let_date="1/5/2026", funding_amount=a) for a in amounts])
+    overruns = frame(spark, scan_table(spark, folder, "cost_overruns"), [
+        dict(control_section_job_csj="A", funding_line_number="1", funding_category="1", work_program_code="10",
+             force_account_waterfall=force, incentive_disincentive_waterfall=incentive) for force, incentive in charges])
+    repeated = lambda rows: rows.crossJoin(spark.range(times)).drop("id")
+    return repeated(lettings), repeated(overruns)
+
+
+@pytest.mark.parametrize("amounts, charges", [
+    (["10.25", "7"], [("1", "2"), ("-3", "0.5")]), (["10", None], [("-20", "1"), ("1", None)]), ([None], [("1", "2")]), (["-5"], [("1", "2"), ("2", "2")])])
+def test_awards_by_key_follow_from_all_pairs(spark, small_dir, amounts, charges):
+    feeds = _awards(spark, small_dir, amounts, charges)
+    totals = [row.new_total or 0.0 for row in ln.actual_amounts(*feeds).collect()]
+    assert len(totals) == len(amounts) * len(charges)
+    assert [row.new_total for row in ln.best_awards(*feeds).collect()] == [max(totals)]
+    assert [(row.awards, float(row.awarded)) for row in ln.award_sums(*feeds).collect()] == [(len(totals), sum(totals))]
+
+
+def test_repeated_awards_are_not_multiplied_out(spark, small_dir):
+    """200,000 lettings and as many charges of one line make 40 billion pairs."""
+    times = 200_000
+    feeds = _awards(spark, small_dir, ["10"], [("1", "2")], times)
+    lines = frame(spark, scan_table(spark, small_dir, "project_lines"), [
+        dict(csj="A", funding_line_number=line, funding_category="1", work_program_code="10", estimated_fiscal_year=2026, authorized_amount=4.0)
+        for line in ("1", "2")])
+    [row] = letting_adjustments(lines, ln.award_sums(*feeds)).collect()
+    pairs = times * times
+    assert tuple(row) == ("A", pairs + 1, 4.0 * pairs + 4.0, 13.0 * pairs, 9.0 * pairs - 4.0)
+    assert [row.new_total for row in ln.best_awards(*feeds).collect()] == [13.0]

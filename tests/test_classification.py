@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
-from helpers import frame
+from helpers import bag, frame
 
 from fundflow import jobs
 from fundflow.config import DEFAULT
@@ -62,6 +63,22 @@ def test_the_most_specific_rule_wins_and_then_the_oldest(spark, small_dir):
         assert row.org_scope == ("District" if category else None)
 
 
+def test_lines_without_descriptions_are_the_same_lines(spark, small_dir):
+    """Lines of equal keys differ in places, amounts and descriptions; some of their projects have awards."""
+    lines = frame(spark, scan_table(spark, small_dir, "project_lines"), [
+        dict(csj=csj, funding_line_number="1", funding_category="1", work_program_code="10", estimated_fiscal_year=year, authorized_amount=amount,
+             district_division_abbr=place, district_division="D" if n % 2 else None, mpo_description="M" if n % 3 else None,
+             project_id=f"P{(7 * n) % 5}", project_description=f"text {(5 * n) % 7}")
+        for csj in "ABC" for n, (year, amount, place) in enumerate(itertools.product((2026, 2027, None), (5.0, 8.0, None), ("X", "Y", None)))
+        if csj != "C" or year != 2026])
+    awards = spark.createDataFrame([("A", "1", "1", "10", 3.0), ("B", "2", "1", "10", 4.0), ("C", "1", "1", "10", 4.0)],
+                                   "csj string, funding_line_number string, category string, work_program string, new_total double")
+    whole, short = ln.line_per_key(lines, awards), ln.line_per_key(lines, awards, places_only=True)
+    assert set(whole.columns) - set(short.columns) >= {"project_description", "project_id", "orig_authorized_amount"}
+    assert bag(whole.select(*short.columns).collect()) == bag(short.collect())
+    assert {(row.csj, row.authorized_amount) for row in short.collect()} == {("A", 3.0), ("B", 0.0), ("C", 8.0)}
+
+
 def test_targets_are_reported_under_the_scopes_of_their_category(spark, small_dir):
     """Labels of every shape in categories with one scope, with two and with none."""
     scopes = [("A", "District"), ("A", "MPO"), ("9", "Division"), ("10CR", "Statewide"), ("A", "District")]
