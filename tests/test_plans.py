@@ -53,6 +53,15 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     assert "GreaterThanOrEqual(estimated_fiscal_year,2026)" in plan
 
 
+@pytest.mark.parametrize("step", [
+    lambda steps: steps.programmed, lambda steps: steps.balanced, lambda steps: steps.enriched_amounts,
+    lambda steps: top_projects_per_label(steps.labelled_amounts)])
+def test_sums_read_no_descriptions(spark, small_dir, step):
+    plan = _plan(step(_steps(spark, small_dir)))
+    assert "authorized_amount" in plan
+    assert "project_description" not in plan
+
+
 def test_only_the_output_is_globally_sorted(spark, small_dir):
     plan = _plan(jobs.funding_summary(spark, small_dir))
     assert plan.count("rangepartitioning") == 1
