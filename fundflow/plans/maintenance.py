@@ -154,7 +154,7 @@ def rebuild_outputs(spark: SparkSession, folder: str, store: Warehouse,
     feeds = replace(Feeds.from_folder(spark, folder), **{name: store.read(name) for name in loaded})
     versions = delivered_versions(spark, folder) | {name: store.version(name) for name in loaded}
     versions["change_order_files"] = store.version(snapshot_table)
-    refresh(store, feeds, versions, ("enriched_lines", *OUTPUTS), cfg, store.read(snapshot_table))
+    refresh(store, feeds, versions, ("eligible_lines", "enriched_lines", *OUTPUTS), cfg, store.read(snapshot_table))
     publish_outputs(store)
     current = store.current()
     return {name: current[name][-1].rows for name in OUTPUTS}

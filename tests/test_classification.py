@@ -77,6 +77,7 @@ def test_lines_without_descriptions_are_the_same_lines(spark, small_dir):
     assert set(whole.columns) - set(short.columns) >= {"project_description", "project_id", "orig_authorized_amount"}
     assert bag(whole.select(*short.columns).collect()) == bag(short.collect())
     assert {(row.csj, row.authorized_amount) for row in short.collect()} == {("A", 3.0), ("B", 0.0), ("C", 8.0)}
+    assert bag(ln.line_per_key(lines, awards, stored=True).select(*whole.columns).collect()) == bag(whole.collect())
 
 
 def test_targets_are_reported_under_the_scopes_of_their_category(spark, small_dir):

@@ -41,6 +41,21 @@ def test_rules_are_broadcast_and_lines_reduced_before_the_shuffle(spark, small_d
     assert "partial_min(struct(" in plan
 
 
+def test_whole_lines_are_shuffled_once_however_many_awards(spark, small_dir):
+    steps = _steps(spark, small_dir)
+    steps.stored_lines = True
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many awards
+    try:
+        plan = _plan(steps.line_per_key)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(shuffled) > 1
+    assert [columns for columns in shuffled if "_first" in columns] == []
+    assert len([columns for columns in shuffled if "min#" in columns]) == 1
+
+
 @pytest.mark.parametrize("output, scans", [("project_detail", 1), ("variance_report", 1), ("funding_summary", 2)])
 def test_project_lines_are_read_once_or_twice(spark, small_dir, output, scans):
     plan = _plan(getattr(_steps(spark, small_dir), output))
