@@ -56,6 +56,17 @@ def test_whole_lines_are_shuffled_once_however_many_awards(spark, small_dir):
     assert len([columns for columns in shuffled if "min#" in columns]) == 1
 
 
+def test_adjusted_lines_are_shuffled_once_however_many_awards(spark, small_dir):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many awards
+    try:
+        plan = _plan(_steps(spark, small_dir).adjusted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len([columns for columns in shuffled if "project_description" in columns]) == 1
+
+
 @pytest.mark.parametrize("output, scans", [("project_detail", 1), ("variance_report", 1), ("funding_summary", 2)])
 def test_project_lines_are_read_once_or_twice(spark, small_dir, output, scans):
     plan = _plan(getattr(_steps(spark, small_dir), output))
