@@ -51,6 +51,16 @@ def test_a_new_report_refreshes_what_depends_on_it(spark, small_dir, scratch):
     assert sizes == {name: (rebuilt[name], getattr(run, step.attribute).count()) for name, step in STEPS.items()}
 
 
+def test_the_summary_alone_stores_no_enriched_lines(spark, small_dir, scratch, monkeypatch):
+    store = Warehouse(spark, scratch)
+    monkeypatch.setattr(jobs, "_warehouse", lambda session: store)
+    summed = jobs.funding_summary(spark, small_dir)
+    assert set(store.current()) == {"eligible_lines", "funding_summary"}
+    whole = Reconciliation(Feeds.from_folder(spark, small_dir))
+    whole.enriched_amounts = whole.enriched
+    assert summed.collect() == whole.funding_summary.collect()
+
+
 def test_a_session_without_a_shared_folder_gets_the_same_rows(spark, small_dir, monkeypatch):
     published = jobs.variance_report(spark, small_dir)
     monkeypatch.setattr(jobs, "configured_folder", lambda session: None)
