@@ -60,14 +60,15 @@ def repaired_lines(classified: DataFrame, repairs: DataFrame, mpo_lookup: DataFr
 
     A misspelt name takes its proposal in ``repairs``.  A line that needs an
     organisation and has none takes the only one of its district, if there is
-    just one.
+    just one.  Both lists hold names alone, so they are sent to the lines;
+    whole lines are never shuffled by their few names.
     """
     proposals = repairs.where(F.col("proposed_description").isNotNull()).select(
         F.col("mpo_description").alias("_misspelt"), F.col("proposed_description").alias("_right"))
     single = only_organisation(mpo_lookup).where(F.col("_n") == 1)
     missing = F.col("mpo_description").isNull() & (F.col("org_scope") == "MPO")
-    lines = (classified.join(proposals, F.col("mpo_description") == F.col("_misspelt"), "left")
-             .join(single, missing & (_compared(F.col("district_division")) == F.col("_d_key")), "left"))
+    lines = (classified.join(F.broadcast(proposals), F.col("mpo_description") == F.col("_misspelt"), "left")
+             .join(F.broadcast(single), missing & (_compared(F.col("district_division")) == F.col("_d_key")), "left"))
     repaired = F.coalesce("_right", "mpo_description", "_desc")
     return lines.select(*[repaired.alias(c) if c == "mpo_description" else F.col(c) for c in classified.columns],
                         F.col("mpo_description").alias("delivered_mpo_description"))

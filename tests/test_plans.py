@@ -10,6 +10,7 @@ import pytest
 
 from fundflow import jobs
 from fundflow.plans.audits import top_projects_per_label
+from fundflow.plans.names import repair_mpo_names, repaired_lines
 from fundflow.plans.outputs import Reconciliation
 from fundflow.sources.tables import Feeds
 
@@ -67,6 +68,20 @@ def test_adjusted_lines_are_shuffled_once_however_many_awards(spark, small_dir):
     assert len([columns for columns in shuffled if "project_description" in columns]) == 1
 
 
+def test_lines_are_not_shuffled_to_repair_their_names(spark, small_dir):
+    steps = _steps(spark, small_dir)
+    stored = spark.createDataFrame([], steps.classified.schema)
+    repairs = repair_mpo_names(steps.eligible, steps.feeds.mpo_lookup)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the number of names were unknown
+    try:
+        plan = _plan(repaired_lines(stored, repairs, steps.feeds.mpo_lookup))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and [columns for columns in shuffled if "project_description" in columns] == []
+
+
 @pytest.mark.parametrize("output, scans", [("project_detail", 1), ("variance_report", 1), ("funding_summary", 2)])
 def test_project_lines_are_read_once_or_twice(spark, small_dir, output, scans):
     plan = _plan(getattr(_steps(spark, small_dir), output))
